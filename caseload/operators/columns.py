@@ -32,8 +32,8 @@ def numeric_verdicts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             numeric = coding.is_decimal_number(column)
         else:
             numeric = filled if isinstance(rows.schema[column].dataType, NumericType) else "false"
-        counts[f"{column}_filled"] = f"count_if({filled})"
-        counts[f"{column}_numeric"] = f"count_if({numeric})"
+        counts[f"{column}_filled"] = f"count(IF({filled}, 1, NULL))"
+        counts[f"{column}_numeric"] = f"count(IF({numeric}, 1, NULL))"
     counted = [(literal(column), f"{column}_filled", f"{column}_numeric") for column in columns]
     return (
         rows.agg(*named(counts))

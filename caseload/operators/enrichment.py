@@ -11,7 +11,7 @@ from caseload.operators.climate import monthly_climate
 from caseload.operators.cohort import code_cases
 from caseload.operators.counties import by_code
 from caseload.operators.lookup import MAX_BROADCAST_ROWS, Lookup
-from caseload.runtime import concurrently
+from caseload.runtime import concurrently, end_compiled_stage
 from caseload.schema import STATION_MEASURES, STATION_TABLES
 
 _COUNTY_TABLE = "counties"
@@ -46,7 +46,7 @@ class Exposures:
 
     def enrich(self, cases: DataFrame) -> DataFrame:
         """Code a table or stream of cases and add the five exposures, null where unknown."""
-        return self.density.attach(self.climate.attach(code_cases(cases)))
+        return self.density.attach(self.climate.attach(code_cases(end_compiled_stage(cases))))
 
 
 def cases_by_place(cases: DataFrame) -> DataFrame:

@@ -8,41 +8,75 @@ from pyspark.sql import functions as F
 from caseload.functions.gaps import is_filled
 from caseload.functions.sql_text import literal, literals, named, stack
 from caseload.operators.ordering import over
-from caseload.operators.outcomes import MORTALITY, count_answer
 from caseload.schema import OUTCOME
 
 
+def tally(cases: DataFrame, by: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """Per group, its `cases` and each flag's exact answers as `<flag>_yes` and `<flag>_no`.
+
+    Tallies add up, so one scan can feed several reports. This takes streams too.
+    """
+    answers = {
+        f"{flag}_{answer.lower()}": f"count_if({flag} = '{answer}')"
+        for flag in flags
+        for answer in ("Yes", "No")
+    }
+    return cases.groupBy(*by).agg(*named({"cases": "count(*)", **answers}))
+
+
+def known_rate(flag: str) -> str:
+    """In a tally: the share of 'Yes' among the answers 'Yes' and 'No'; null if there are none."""
+    return f"try_divide({flag}_yes, {flag}_yes + {flag}_no)"
+
+
 def share_where(condition: str) -> str:
-    """Aggregate: the share of all rows that meet the condition; null without rows."""
-    return f"try_divide(count_if({condition}), count(*))"
+    """Aggregate over a tally: the share of all cases in the groups that meet the condition."""
+    return f"sum(IF({condition}, cases, 0)) / sum(cases)"
 
 
-def headline_figures(cohort: DataFrame) -> DataFrame:
-    """One row with the cohort's size, make-up, hospitalisation and mortality."""
+def headline_figures(tallied: DataFrame) -> DataFrame:
+    """Size, make-up, hospitalisation and mortality, from a tally by race and sex."""
     figures = {
-        "cases": "count(*)",
+        "cases": "coalesce(sum(cases), 0)",
         "white_share": share_where("race_ethnicity_combined = 'White, Non-Hispanic'"),
         "male_share": share_where("sex = 'Male'"),
-        "hospitalised_share": share_where("hosp_yn = 'Yes'"),
-        "deaths": count_answer(OUTCOME),
-        "survivors": count_answer(OUTCOME, "No"),
-        "mortality": MORTALITY,
+        "hospitalised_share": "sum(hosp_yn_yes) / sum(cases)",
+        "deaths": f"coalesce(sum({OUTCOME}_yes), 0)",
+        "survivors": f"coalesce(sum({OUTCOME}_no), 0)",
     }
-    return cohort.agg(*named(figures))
+    return tallied.agg(*named(figures)).selectExpr(
+        "*", "try_divide(deaths, deaths + survivors) AS mortality"
+    )
 
 
 def crosstab(
-    cases: DataFrame, down: str, across: str, headings: Mapping[str, str], others: str
+    tallied: DataFrame, down: str, across: str, headings: Mapping[str, str], others: str
 ) -> DataFrame:
-    """Count cases by two columns, as a wide table in which a cell without cases is null.
+    """A tally by two columns as a wide table, in which a cell without cases is null.
 
     `headings` maps result columns to values of `across`; all other values count under `others`.
     Cases with a null in either column are left out.
     """
     cells = {name: f"{across} = {literal(value)}" for name, value in headings.items()}
     cells[others] = f"{across} NOT IN ({literals(headings.values())})"
-    counts = {name: f"nullif(count_if({test}), 0)" for name, test in cells.items()}
-    return cases.dropna(subset=[down, across]).groupBy(down).agg(*named(counts))
+    counts = {name: f"sum(IF({test}, cases, NULL))" for name, test in cells.items()}
+    return tallied.dropna(subset=[down, across]).groupBy(down).agg(*named(counts))
+
+
+def flag_frequencies(tallied: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Rank the flags of a tally by the percentage of all cases with 'Yes'; ties go by name."""
+    by_flag = stack([(literal(flag), f"{flag}_yes") for flag in flags], ["flag", "yes_cases"])
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ["cases", *(f"{f}_yes" for f in flags)]}
+    return (
+        tallied.agg(*named(totals))
+        .selectExpr("cases", by_flag)
+        .selectExpr(
+            "flag",
+            "yes_cases",
+            "try_divide(100D * yes_cases, cases) AS yes_percent",
+            "row_number() OVER (ORDER BY yes_cases DESC, flag) AS frequency_rank",
+        )
+    )
 
 
 def category_shares(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,18 +102,3 @@ def compare_selection(cases: DataFrame, columns: Sequence[str], is_kept: str) ->
         for side in ("kept", "dropped")
     )
     return counts.where(is_filled(counts, "category")).selectExpr("*", *shares)
-
-
-def flag_frequencies(cases: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Rank flags by the percentage of all cases that answer 'Yes'; ties go by name."""
-    counts = {"cases": "count(*)", **{flag: count_answer(flag) for flag in flags}}
-    return (
-        cases.agg(*named(counts))
-        .selectExpr("cases", stack([(literal(flag), flag) for flag in flags], ["flag", "yes_cases"]))
-        .selectExpr(
-            "flag",
-            "yes_cases",
-            "try_divide(100D * yes_cases, cases) AS yes_percent",
-            "row_number() OVER (ORDER BY yes_cases DESC, flag) AS frequency_rank",
-        )
-    )

@@ -19,6 +19,7 @@ from caseload.runtime import local_frame
 
 _PATTERN_LETTERS = {"null": "N", "unknown": "U", "missing": "M"}
 _FILLED_LETTER = "."
+_DIGITS_PER_NUMBER = 31
 
 
 def nullify_gaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,17 +87,29 @@ def completeness(rows: DataFrame, columns: Sequence[str], by: dict[str, str]) ->
 
 
 def pattern_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the rows by `gap_pattern`, which has N, U or M for each gap and a point otherwise."""
+    """Count the rows by `gap_pattern`, which has N, U or M for each gap and a point otherwise.
 
-    def letter(column: str) -> str:
+    Rows are grouped by numbers with one base-4 digit per column; only the groups are spelt out.
+    """
+
+    def digit(column: str, place_value: int) -> str:
         branches = " ".join(
-            f"WHEN {gaps.has_gap_kind(rows, column, kind)} THEN '{mark}'"
-            for kind, mark in _PATTERN_LETTERS.items()
+            f"WHEN {gaps.has_gap_kind(rows, column, kind)} THEN {code * place_value}L"
+            for code, kind in enumerate(_PATTERN_LETTERS, start=1)
         )
-        return f"CASE {branches} ELSE '{_FILLED_LETTER}' END"
-
-    pattern = f"concat({', '.join(map(letter, columns))}) AS gap_pattern"
-    return rows.selectExpr(pattern).groupBy("gap_pattern").agg(F.expr("count(*) AS cases"))
+        return f"CASE {branches} ELSE 0L END"
+
+    letters = _FILLED_LETTER + "".join(_PATTERN_LETTERS.values())
+    numbers, spelt = {}, []
+    for start in range(0, len(columns), _DIGITS_PER_NUMBER):
+        name, own = f"digits_{start}", columns[start : start + _DIGITS_PER_NUMBER]
+        numbers[name] = " | ".join(digit(column, 4**n) for n, column in enumerate(reversed(own)))
+        spelt.append(f"translate(lpad(conv({name}, 10, 4), {len(own)}, '0'), '0123', '{letters}')")
+    return (
+        rows.groupBy(named(numbers))
+        .agg(F.expr("count(*) AS cases"))
+        .selectExpr(f"concat({', '.join(spelt)}) AS gap_pattern", "cases")
+    )
 
 
 def ranked_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

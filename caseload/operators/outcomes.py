@@ -7,21 +7,9 @@ from pyspark.sql import DataFrame
 from caseload.functions import coding
 from caseload.functions.sql_text import literal, named, stack
 from caseload.operators.cohort import labelled
+from caseload.operators.frequencies import known_rate, tally
 from caseload.schema import CLIMATE_COLUMNS, OUTCOME
 
-
-def count_answer(flag: str, answer: str = "Yes") -> str:
-    """Aggregate: the cases with exactly this answer."""
-    return f"count_if({flag} = {literal(answer)})"
-
-
-def known_rate(flag: str) -> str:
-    """Aggregate: the share of 'Yes' among the cases that answer 'Yes' or 'No'; null if none do."""
-    return f"try_divide({count_answer(flag)}, {count_answer(flag)} + {count_answer(flag, 'No')})"
-
-
-MORTALITY = known_rate(OUTCOME)
-
 _COURSE_FLAGS = {
     "hospitalised": "hosp_yn",
     "intensive_care": "icu_yn",
@@ -32,12 +20,12 @@ _COURSE_FLAGS = {
 
 def outcome_rates(cases: DataFrame) -> DataFrame:
     """One row per stage of illness, with its answers counted and its rate over the known ones."""
-    measures, rows = {"cases": "count(*)"}, []
-    for flag in _COURSE_FLAGS.values():
-        yes, no, rate = f"{flag}_yes", f"{flag}_no", f"{flag}_rate"
-        measures |= {yes: count_answer(flag), no: count_answer(flag, "No"), rate: known_rate(flag)}
-        rows.append((literal(flag), yes, no, f"cases - {yes} - {no}", rate))
-    return cases.agg(*named(measures)).selectExpr(
+    flags = list(_COURSE_FLAGS.values())
+    rows = [
+        (literal(f), f"{f}_yes", f"{f}_no", f"cases - {f}_yes - {f}_no", known_rate(f))
+        for f in flags
+    ]
+    return tally(cases, [], flags).selectExpr(
         stack(rows, ["outcome", "yes_cases", "no_cases", "open_cases", "rate"])
     )
 
@@ -46,8 +34,11 @@ def course_of_illness(
     cases: DataFrame, by: Sequence[str], stages: Sequence[str] = tuple(_COURSE_FLAGS)
 ) -> DataFrame:
     """Per group: its cases, those that reached each stage, and mortality. Takes streams too."""
-    reached = {stage: count_answer(_COURSE_FLAGS[stage]) for stage in stages}
-    return cases.groupBy(*by).agg(*named({"cases": "count(*)", **reached, "mortality": MORTALITY}))
+    reached = (f"{_COURSE_FLAGS[stage]}_yes AS {stage}" for stage in stages)
+    flags = sorted({OUTCOME, *(_COURSE_FLAGS[stage] for stage in stages)})
+    return tally(cases, by, flags).selectExpr(
+        *by, "cases", *reached, f"{known_rate(OUTCOME)} AS mortality"
+    )
 
 
 def monthly_mortality(cases: DataFrame, climate: DataFrame) -> DataFrame:
@@ -68,10 +59,7 @@ def monthly_mortality(cases: DataFrame, climate: DataFrame) -> DataFrame:
 
 def risk_ratios(cases: DataFrame, flags: Sequence[str], stratum: str) -> DataFrame:
     """Per stratum and flag, mortality with the flag divided by mortality without it."""
-    answers = {
-        f"{flag}_{answer}": count_answer(flag, answer) for flag in flags for answer in ("Yes", "No")
-    }
-    by_flag = [(literal(flag), f"{flag}_Yes", f"{flag}_No") for flag in flags]
+    by_flag = [(literal(flag), f"{flag}_yes", f"{flag}_no") for flag in flags]
     cells = {
         "exposed": "sum(yes_cases)",
         "exposed_deaths": f"sum(IF({OUTCOME} = 'Yes', yes_cases, 0))",
@@ -80,9 +68,7 @@ def risk_ratios(cases: DataFrame, flags: Sequence[str], stratum: str) -> DataFra
     }
     risks = "try_divide(exposed_deaths, exposed), try_divide(unexposed_deaths, unexposed)"
     return (
-        labelled(cases)
-        .groupBy(stratum, OUTCOME)
-        .agg(*named(answers))
+        tally(labelled(cases), [stratum, OUTCOME], flags)
         .selectExpr(stratum, OUTCOME, stack(by_flag, ["flag", "yes_cases", "no_cases"]))
         .groupBy(stratum, "flag")
         .agg(*named(cells))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators import cohort, frequencies, outcomes
 from caseload.plans.inputs import read_cohort, read_confirmed, read_register
-from caseload.runtime import cached
 from caseload.schema import OUTCOME, PREDICTOR_FLAGS, SYMPTOM_FLAGS
 from caseload.sources.workspace import Workspace
 
@@ -18,8 +17,9 @@ _RACE = "race_ethnicity_combined"
 _COMPLAINTS = (*SYMPTOM_FLAGS, "medcond_yn")
 
 
-def _race_by_sex(cases: DataFrame) -> DataFrame:
-    return frequencies.crosstab(cases, _RACE, "sex", {"female": "Female", "male": "Male"}, "other_sex")
+def _race_by_sex(tallied: DataFrame) -> DataFrame:
+    headings = {"female": "Female", "male": "Male"}
+    return frequencies.crosstab(tallied, _RACE, "sex", headings, others="other_sex")
 
 
 def coded_cohort(
@@ -44,19 +44,20 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the cohort in one row, stored with the race-by-sex and symptom tables."""
-    described = read_cohort(spark, data_dir).selectExpr(_RACE, "sex", "hosp_yn", OUTCOME, *_COMPLAINTS)
-    with cached(described) as cases:
-        tables = Workspace(spark, out_dir).write_all(
-            headline=frequencies.headline_figures(cases),
-            race_by_sex=_race_by_sex(cases),
-            symptoms=frequencies.flag_frequencies(cases, _COMPLAINTS).orderBy("frequency_rank"),
-        )
+    workspace, flags = Workspace(spark, out_dir), ["hosp_yn", OUTCOME, *_COMPLAINTS]
+    counted = frequencies.tally(read_cohort(spark, data_dir), [_RACE, "sex"], flags)
+    tallied = workspace.write("tally", counted)
+    tables = workspace.write_all(
+        headline=frequencies.headline_figures(tallied),
+        race_by_sex=_race_by_sex(tallied),
+        symptoms=frequencies.flag_frequencies(tallied, _COMPLAINTS).orderBy("frequency_rank"),
+    )
     return tables["headline"]
 
 
 def race_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cohort by race group and sex, as a wide table with null for an empty cell."""
-    return _race_by_sex(read_cohort(spark, data_dir))
+    return _race_by_sex(frequencies.tally(read_cohort(spark, data_dir), [_RACE, "sex"]))
 
 
 def group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symptom_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the symptoms, and earlier conditions, by how many cohort cases report them."""
-    return frequencies.flag_frequencies(read_cohort(spark, data_dir), _COMPLAINTS)
+    tallied = frequencies.tally(read_cohort(spark, data_dir), [], _COMPLAINTS)
+    return frequencies.flag_frequencies(tallied, _COMPLAINTS)
 
 
 def known_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:

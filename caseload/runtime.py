@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from caseload.schema import ddl
 
+_MORE_THAN_ANY_SCAN = 1 << 24
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
@@ -50,6 +52,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def end_compiled_stage(rows: DataFrame) -> DataFrame:
+    """Have Spark generate separate code for the steps before and after this point.
+
+    A wide filter and a wide projection fuse into one method of over 8,000 bytes, which the JVM
+    interprets instead of compiling, at a quarter of the speed. Coalescing to more partitions than
+    there are moves no row, but it is a step that Spark does not fuse across.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_SCAN)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

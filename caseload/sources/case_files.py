@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caseload.functions.sql_text import literal, literals, named
+from caseload.functions.sql_text import literal, named
 from caseload.runtime import cached
 from caseload.schema import CASE_FIELDS, ddl
 from caseload.sources.lines import BYTE_ORDER_MARK, HEADER_TEXT, mark_headers
@@ -22,16 +23,20 @@ HEADER = ",".join(CASE_FIELDS)
 VERDICTS = ("empty", "malformed", "bad_code", "accepted")
 
 _CODE_FIELD = "county_fips_code"
-# Possessive quantifiers keep the match linear and its stack flat on very long notes.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_CODE = "|".join([r"[0-9]{1,18}(?:\.0)?", *NULL_TOKENS])
 _IS_HEADER_OK = f"{HEADER_TEXT} = {literal(HEADER)}"
 
+# Possessive quantifiers keep a match linear, and its stack flat, on very long notes.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?>[^",][^,]*+|{_QUOTED}|)'
+_NULL = "|".join(filter(None, NULL_TOKENS))
+_CODE = rf"[0-9]{{1,18}}(?:\.0)?|{_NULL}|"
+# Any other quoted field is captured and put back, so that no token is found inside one.
+_NULL_FIELD = rf'(?<![^,])(?:(?:{_NULL}|"(?:{_NULL})")(?![^,])|({_QUOTED}))'
 
-def _is_record_with(code_pattern: str) -> str:
-    before = CASE_FIELDS.index(_CODE_FIELD)
-    after = len(CASE_FIELDS) - before - 1
-    pattern = rf"^(?:{_FIELD},){{{before}}}(?:{code_pattern})(?:,{_FIELD}){{{after}}}\z"
+
+def _is_record_with(code: str) -> str:
+    fields = (f"(?:{code})" if field == _CODE_FIELD else _FIELD for field in CASE_FIELDS)
+    pattern = rf"^{','.join(fields)}\z"
     return f"line_text RLIKE {literal(pattern)}"
 
 
@@ -49,16 +54,14 @@ def with_verdict(lines: DataFrame) -> DataFrame:
 
 def accepted_records(judged: DataFrame) -> DataFrame:
     """`file_name` and the typed fields of every accepted line."""
-
-    def typed(field: str) -> str:
-        text = f"IF(record.{field} IN ({literals(NULL_TOKENS)}), NULL, record.{field})"
-        return f"bigint(substring_index({text}, '.', 1))" if field == _CODE_FIELD else text
-
+    nulls_emptied = f"regexp_replace(line_text, {literal(_NULL_FIELD)}, '$1')"
     layout = literal(ddl(dict.fromkeys(CASE_FIELDS, "string")))
+    record = f"""from_csv({nulls_emptied}, {layout}, map('escape', '"'))"""
+    # As a generator, the record is parsed once; as a projection, once more per later filter.
     return (
         judged.where("NOT is_header AND verdict = 'accepted'")
-        .selectExpr("file_name", f"""from_csv(line_text, {layout}, map('escape', '"')) AS record""")
-        .selectExpr("file_name", *(f"{typed(field)} AS {field}" for field in CASE_FIELDS))
+        .selectExpr("file_name", f"inline(array({record}))")
+        .withColumn(_CODE_FIELD, F.expr(f"bigint(substring_index({_CODE_FIELD}, '.', 1))"))
     )
 
 
