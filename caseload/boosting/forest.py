@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,14 @@ import numpy as np
 MAX_DEPTH = 15
 MAX_NODES = 1_000_000
 
+# Trees ask the same few questions again and again, so a batch keeps the answers to so many.
+REMEMBERED_TESTS = 512
+
+# What a split asks: the feature's position, the threshold, and whether null goes left.
+Test = tuple[int, float, bool]
+# Tells for each case of a batch whether a test sends it left.
+Decide = Callable[[Test], np.ndarray]
+
 
 class Node(NamedTuple):
     """A leaf that adds `value` to the log-odds, or a split on the feature at a position.
@@ -31,32 +39,43 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.feature < 0
 
+    @property
+    def test(self) -> Test:
+        return self.feature, self.threshold, self.missing_left
+
 
 # The nodes of a tree: the root comes first, and every node before its children.
-Tree = Sequence[Node]
+Tree = tuple[Node, ...]
+
 
+def decide_by_value(columns: np.ndarray) -> Decide:
+    """The decisions for a batch that has one row of `columns` per feature and NaN for null."""
 
-def goes_left(columns: np.ndarray, node: Node) -> np.ndarray:
-    """A split's decision for each case; `columns` has one row per feature and NaN for null."""
-    values = columns[node.feature]
-    return ~(values >= node.threshold) if node.missing_left else values < node.threshold
+    @lru_cache(REMEMBERED_TESTS)
+    def goes_left(test: Test) -> np.ndarray:
+        feature, threshold, missing_left = test
+        return ~(columns[feature] >= threshold) if missing_left else columns[feature] < threshold
 
+    return goes_left
 
-def reached_leaves(tree: Tree, cases: int, decide: Callable[[Node], np.ndarray]) -> np.ndarray:
+
+def _leaves_below(tree: Tree, number: int, decide: Decide, number_type: type) -> np.ndarray:
+    node = tree[number]
+    if node.is_leaf:
+        return number_type(number)
+    left = _leaves_below(tree, node.left, decide, number_type)
+    right = _leaves_below(tree, node.right, decide, number_type)
+    # This is np.where without branches, many times faster on unpredictable decisions.
+    return right ^ (left ^ right) * decide(node.test).view(np.uint8)
+
+
+def reached_leaves(tree: Tree, cases: int, decide: Decide) -> np.ndarray:
     """The number of the leaf in which each case ends."""
-    leaves = np.zeros(cases, np.uint16)
-    arrived = {0: np.ones(cases, bool)}
-    for number, node in enumerate(tree):
-        here = arrived.pop(number)
-        if node.is_leaf:
-            leaves += here * np.uint16(number)
-        else:
-            arrived[node.left] = here & decide(node)
-            arrived[node.right] = here ^ arrived[node.left]
-    return leaves
-
-
-def tree_output(tree: Tree, cases: int, decide: Callable[[Node], np.ndarray]) -> np.ndarray:
+    number_type = np.min_scalar_type(len(tree)).type
+    return np.broadcast_to(_leaves_below(tree, 0, decide, number_type), cases)
+
+
+def tree_output(tree: Tree, cases: int, decide: Decide) -> np.ndarray:
     """The log-odds that a tree adds for each case."""
     return np.array([node.value for node in tree]).take(reached_leaves(tree, cases, decide))
 
@@ -69,7 +88,7 @@ class Forest(NamedTuple):
 
     def outputs(self, columns: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds for a batch of cases."""
-        decide = partial(goes_left, columns)
+        decide = decide_by_value(columns)
         return (tree_output(tree, columns.shape[1], decide) for tree in self.trees)
 
     def margins(self, columns: np.ndarray) -> np.ndarray:

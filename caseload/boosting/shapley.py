@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caseload.boosting.batches import as_list_column, enlarge, feature_columns
-from caseload.boosting.forest import Forest, Node, Tree, goes_left
+from caseload.boosting.forest import Decide, Forest, Test, Tree, decide_by_value
 from caseload.errors import ModelError
 from caseload.schema import ddl
 
@@ -35,7 +35,8 @@ _LEAVES_PER_BRANCH = 16
 
 
 class _Step(NamedTuple):
-    split: Node
+    feature: int
+    test: Test
     went_left: bool
     cover_share: float
 
@@ -48,9 +49,8 @@ def _leaf_paths(
         yield node.value, path
         return
     cover = tree[node.left].cover + tree[node.right].cover
-    split = node._replace(cover=0.0, left=-1, right=-1)
     for child in (node.left, node.right):
-        step = _Step(split, child == node.left, tree[child].cover / cover)
+        step = _Step(node.feature, node.test, child == node.left, tree[child].cover / cover)
         yield from _leaf_paths(tree, child, (*path, step))
 
 
@@ -70,36 +70,36 @@ class _Branch:
     """
 
     def __init__(self, leaves: Sequence[tuple[float, tuple[_Step, ...]]]):
-        self.splits = list(dict.fromkeys(step.split for _, path in leaves for step in path))
-        players = [list(dict.fromkeys(step.split.feature for step in path)) for _, path in leaves]
+        self.tests = list(dict.fromkeys(step.test for _, path in leaves for step in path))
+        players = [list(dict.fromkeys(step.feature for step in path)) for _, path in leaves]
         shape = (len(leaves), max(map(len, players)), 1)
         self.values = np.array([value for value, _ in leaves]).reshape(-1, 1, 1)
         self.features = np.full(shape[:2], -1)
-        self.tested_bits, self.left_bits = np.zeros((2, *shape), np.int64)
+        self.left_bits, self.right_bits = np.zeros((2, *shape), np.int64)
         self.shares = np.ones(shape)
         for leaf, (_, path) in enumerate(leaves):
             for step in path:
-                at = leaf, players[leaf].index(step.split.feature)
-                bit = 1 << self.splits.index(step.split)
-                contradicts = self.tested_bits[at] & bit & (self.left_bits[at] ^ bit * step.went_left)
-                self.features[at] = step.split.feature
-                self.tested_bits[at] |= bit
-                # No case passes the same test both ways; -1 matches no combination of decisions.
-                self.left_bits[at] |= -1 if contradicts else bit * step.went_left
+                at = leaf, players[leaf].index(step.feature)
+                turns = self.left_bits if step.went_left else self.right_bits
+                turns[at] |= 1 << self.tests.index(step.test)
+                self.features[at] = step.feature
                 self.shares[at] *= step.cover_share
         points, weights = np.polynomial.legendre.leggauss(math.ceil(shape[1] / 2))
         self.quadrature = list(zip((points + 1) / 2, weights / 2, strict=True))
 
-    def add_attributions(self, columns: np.ndarray, phi: np.ndarray) -> None:
-        decisions = sum(goes_left(columns, s) * (1 << bit) for bit, s in enumerate(self.splits))
+    def add_attributions(self, decide: Decide, phi: np.ndarray) -> None:
+        bit_type = np.min_scalar_type(1 << len(self.tests)).type
+        decisions = sum(decide(test) * bit_type(1 << n) for n, test in enumerate(self.tests))
         combination_of_case, combinations = pd.factorize(decisions)
-        surplus = ((combinations & self.tested_bits) == self.left_bits) - self.shares
+        lefts = combinations.astype(np.int64)
+        passes = ((~lefts & self.left_bits) | (lefts & self.right_bits)) == 0
+        surplus = passes - self.shares
         integral = 0.0
         for point, weight in self.quadrature:
             factors = self.shares + point * surplus
             integral += weight * factors.prod(axis=1, keepdims=True) / factors
         attributions = self.values * surplus * integral
-        for feature in {split.feature for split in self.splits}:
+        for feature in {feature for feature, _, _ in self.tests}:
             phi[feature] += sum(attributions[self.features == feature]).take(combination_of_case)
 
 
@@ -122,8 +122,9 @@ def explain(rows: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
         for batch in enlarge(batches, _BATCH_CASES):
             columns = feature_columns(batch, len(forest.feature_names))
             margins, phi = forest.margins(columns), np.zeros(columns.shape)
+            decide = decide_by_value(columns)
             for branch in branches:
-                branch.add_attributions(columns, phi)
+                branch.add_attributions(decide, phi)
             if not np.all(np.abs(base + phi.sum(axis=0) - margins) <= ADDITIVITY_TOLERANCE):
                 raise ModelError("the attributions of a case do not add up to its margin")
             results = [*batch.select(keep).columns, pa.array(margins), as_list_column(phi)]
