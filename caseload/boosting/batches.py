@@ -1,9 +1,34 @@
-"""Arrow batches as the arrays that the tree routines work on."""
+"""Hand the `features` arrays of a DataFrame to NumPy, one Arrow batch at a time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from caseload.schema import ddl
+
+
+def map_features(
+    rows: DataFrame,
+    keep: Sequence[str],
+    added: Mapping[str, str],
+    compute: Callable[[np.ndarray], Sequence[pa.Array | np.ndarray]],
+    least_cases: int = 1,
+) -> DataFrame:
+    """The columns in `keep`, and the `added` ones that `compute` makes of `feature_columns`.
+
+    This needs no shuffle and takes streams. `least_cases` asks for batches of at least that size.
+    """
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in enlarge(batches, least_cases):
+            columns = [*batch.select(keep).columns, *compute(feature_columns(batch))]
+            yield pa.record_batch(columns, names=[*keep, *added])
+
+    types = dict(rows.dtypes)
+    needed = rows.selectExpr(*dict.fromkeys([*keep, "features"]))
+    return needed.mapInArrow(extend, ddl({**{column: types[column] for column in keep}, **added}))
 
 
 def enlarge(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -13,19 +38,26 @@ def enlarge(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         waiting.append(batch)
         waiting_rows += len(batch)
         if waiting_rows >= rows:
-            yield pa.concat_batches(waiting)
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
             waiting, waiting_rows = [], 0
     if waiting_rows:
         yield pa.concat_batches(waiting)
 
 
-def feature_columns(batch: pa.RecordBatch, feature_count: int) -> np.ndarray:
+def feature_columns(batch: pa.RecordBatch) -> np.ndarray:
     """The `features` arrays of a batch as a matrix with one row per feature and NaN for null."""
     values = batch["features"].flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(batch), feature_count).T)
+    return np.ascontiguousarray(values.reshape(len(batch), -1).T)
 
 
 def as_list_column(columns: np.ndarray) -> pa.ListArray:
     """The reverse of `feature_columns`: one array of doubles per case."""
     width, cases = columns.shape
     return pa.ListArray.from_arrays(np.arange(cases + 1, dtype=np.int32) * width, columns.T.ravel())
+
+
+def as_binary_column(columns: np.ndarray) -> pa.BinaryArray:
+    """A matrix of bytes with one column per case as one binary value per case."""
+    width, cases = columns.shape
+    content = pa.py_buffer(columns.T.tobytes())
+    return pa.Array.from_buffers(pa.binary(width), cases, [None, content]).cast(pa.binary())

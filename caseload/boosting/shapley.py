@@ -15,6 +15,8 @@ on a case only through the splits' decisions, and is evaluated once per combinat
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +24,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caseload.boosting.batches import as_list_column, enlarge, feature_columns
+from caseload.boosting.batches import as_list_column, map_features
 from caseload.boosting.forest import Decide, Forest, Test, Tree, decide_by_value
 from caseload.errors import ModelError
-from caseload.schema import ddl
 
 ADDITIVITY_TOLERANCE = 1e-8
 
@@ -103,11 +104,30 @@ class _Branch:
             phi[feature] += sum(attributions[self.features == feature]).take(combination_of_case)
 
 
-def _branches(forest: Forest) -> Iterator[_Branch]:
-    for tree in forest.trees:
-        leaves = [leaf for leaf in _leaf_paths(tree) if leaf[1]]
-        for start in range(0, len(leaves), _LEAVES_PER_BRANCH):
-            yield _Branch(leaves[start : start + _LEAVES_PER_BRANCH])
+class _Explainer:
+    """Gives the margins and attributions of a batch. Each task lays out the branches once."""
+
+    def __init__(self, forest: Forest):
+        self._forest = forest
+        self._base = base_value(forest)
+
+    @cached_property
+    def _branches(self) -> list[_Branch]:
+        split_trees = (tree for tree in self._forest.trees if not tree[0].is_leaf)
+        return [
+            _Branch(leaves)
+            for tree in split_trees
+            for leaves in batched(_leaf_paths(tree), _LEAVES_PER_BRANCH)
+        ]
+
+    def __call__(self, columns: np.ndarray) -> list[pa.Array]:
+        margins, phi = self._forest.margins(columns), np.zeros(columns.shape)
+        decide = decide_by_value(columns)
+        for branch in self._branches:
+            branch.add_attributions(decide, phi)
+        if not np.all(np.abs(self._base + phi.sum(axis=0) - margins) <= ADDITIVITY_TOLERANCE):
+            raise ModelError("the attributions of a case do not add up to its margin")
+        return [pa.array(margins), as_list_column(phi)]
 
 
 def explain(rows: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
@@ -115,22 +135,5 @@ def explain(rows: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
 
     The job fails if, for any case, base value and attributions do not add up to the margin.
     """
-    base = base_value(forest)
-
-    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branches = list(_branches(forest))
-        for batch in enlarge(batches, _BATCH_CASES):
-            columns = feature_columns(batch, len(forest.feature_names))
-            margins, phi = forest.margins(columns), np.zeros(columns.shape)
-            decide = decide_by_value(columns)
-            for branch in branches:
-                branch.add_attributions(decide, phi)
-            if not np.all(np.abs(base + phi.sum(axis=0) - margins) <= ADDITIVITY_TOLERANCE):
-                raise ModelError("the attributions of a case do not add up to its margin")
-            results = [*batch.select(keep).columns, pa.array(margins), as_list_column(phi)]
-            yield pa.record_batch(results, names=[*keep, "margin", "phi"])
-
-    types = dict(rows.dtypes)
-    result_types = {**{c: types[c] for c in keep}, "margin": "double", "phi": "array<double>"}
-    needed = rows.selectExpr(*dict.fromkeys([*keep, "features"]))
-    return needed.mapInArrow(attribute, ddl(result_types))
+    added = {"margin": "double", "phi": "array<double>"}
+    return map_features(rows, keep, added, _Explainer(forest), _BATCH_CASES)

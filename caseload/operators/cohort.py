@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from caseload.functions import coding, gaps
 from caseload.functions.sql_text import literal, literals, named, stack
-from caseload.schema import CONFIRMED_STATUS, FLAGS, OUTCOME, STUDY_COLUMNS, UNSTUDIED_FIELDS
-from caseload.sources.tables import require_columns
+from caseload.schema import (
+    CONFIRMED_STATUS,
+    FLAGS,
+    OUTCOME,
+    STUDY_COLUMNS,
+    UNSTUDIED_FIELDS,
+    require_columns,
+)
 
 # Territories whose cases lie outside the study area.
 EXCLUDED_STATES = ("VI",)

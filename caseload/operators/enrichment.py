@@ -35,7 +35,9 @@ class Exposures:
         climate = monthly_climate(readings).withColumnsRenamed(
             {"state": "res_state", "month_no": "date_month"}
         )
-        density = by_code(counties).selectExpr("fips AS county_fips_code", "pop_sqmi AS pop_density")
+        density = by_code(counties).selectExpr(
+            "fips AS county_fips_code", "pop_sqmi AS pop_density"
+        )
         return cls(
             *concurrently(
                 readings.sparkSession,

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseload.functions.sql_text import literals, named, stack
-from caseload.operators.ordering import over
+from caseload.functions.sql_text import literals, named, over, stack
 from caseload.schema import EXPOSURES, OUTCOME
 
 
@@ -24,7 +23,7 @@ def _cases_by_value(enriched: DataFrame) -> DataFrame:
 
 
 def mortality_by_decile(enriched: DataFrame) -> DataFrame:
-    """Mortality in each tenth of each exposure. Equal values share a tenth, so some may be absent."""
+    """Mortality by tenth of each exposure. Equal values share a tenth, so some may be absent."""
     smaller = f"sum(cases) {over(['measure'], 'value')} - cases"
     decile = f"int(10 * ({smaller}) DIV sum(cases) {over(['measure'])}) + 1 AS decile"
     summary = {

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.errors import DataError, ModelError
 from caseload.functions.sql_text import literal, named
 from caseload.functions.statistics import correlation
-from caseload.runtime import local_frame
+from caseload.runtime import end_compiled_stage, local_frame
 from caseload.schema import EXPOSURES, OUTCOME, PREDICTOR_FLAGS
 
 NUMERIC_FEATURES = ("sex", *PREDICTOR_FLAGS, *EXPOSURES)
@@ -71,7 +71,8 @@ def feature_list(spark: SparkSession, feature_names: Sequence[str]) -> DataFrame
 def name_positions(by_position: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Name the rows of a per-`position` summary; a feature without a row gets one of nulls."""
     numbered = by_position.selectExpr("position + 1 AS feature_no", "* EXCEPT (position)")
-    return feature_list(by_position.sparkSession, feature_names).join(numbered, "feature_no", "left")
+    every_feature = feature_list(by_position.sparkSession, feature_names)
+    return every_feature.join(numbered, "feature_no", "left")
 
 
 def describe_features(model_rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -85,7 +86,8 @@ def describe_features(model_rows: DataFrame, feature_names: Sequence[str]) -> Da
         "death_correlation": correlation("value", OUTCOME),
     }
     described = (
-        model_rows.selectExpr(OUTCOME, "posexplode(features) AS (position, value)")
+        end_compiled_stage(model_rows)
+        .selectExpr(OUTCOME, "posexplode(features) AS (position, value)")
         .groupBy("position")
         .agg(*named(statistics))
     )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.gaps import is_filled
-from caseload.functions.sql_text import literal, literals, named, stack
-from caseload.operators.ordering import over
+from caseload.functions.sql_text import literal, literals, named, over, stack
 from caseload.schema import OUTCOME
 
 

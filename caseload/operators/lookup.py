@@ -45,8 +45,17 @@ class Lookup:
         if self.is_small:
             joined = facts.join(F.broadcast(self.rows), list(self.keys), how)
         else:
-            salted = facts.selectExpr("*", f"int(pmod(xxhash64(*), {_SALTS})) AS _salt")
-            copies = self.rows.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-            joined = salted.join(copies, [*self.keys, "_salt"], how)
+            joined = salted_join(facts, self.rows, self.keys, how)
         added = [column for column in self.rows.columns if column not in self.keys]
         return joined.selectExpr(*facts.columns, *added)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A 'left' or 'inner' join in which the facts of one key are spread over many tasks.
+
+    A fact's salt comes from the partition it is in. That parts even identical rows, and a retried
+    task gives its rows the same salt again.
+    """
+    salted = facts.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseload.functions import statistics
-from caseload.functions.sql_text import named, stack
-from caseload.operators.ordering import over
+from caseload.functions.sql_text import named, over, stack
 from caseload.schema import OUTCOME
 
 PREDICTS_DEATH = "probability > 0.5D"

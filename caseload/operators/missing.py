@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions import gaps
-from caseload.functions.sql_text import literal, literals, named, stack
+from caseload.functions.sql_text import literal, literals, named, over, stack
 from caseload.functions.statistics import indicator_correlation
-from caseload.operators.ordering import over
+from caseload.operators.lookup import salted_join
 from caseload.runtime import local_frame
 
 _PATTERN_LETTERS = {"null": "N", "unknown": "U", "missing": "M"}
@@ -116,7 +116,7 @@ def ranked_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every gap pattern with its share and frequency rank; ties share a rank.
 
     Patterns can be as many as rows, so only their distinct frequencies are ranked: n rows allow
-    no more than sqrt(2n) of those.
+    no more than sqrt(2n) of those. Most patterns occur once, hence the salted join.
     """
     patterns = pattern_counts(rows, columns)
     frequencies = (
@@ -128,7 +128,7 @@ def ranked_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"sum(ties) {over((), 'cases DESC')} - ties + 1 AS frequency_rank",
         )
     )
-    return patterns.join(frequencies, "cases").selectExpr(
+    return salted_join(patterns, frequencies, ["cases"], "inner").selectExpr(
         "gap_pattern",
         f"length(replace(gap_pattern, '{_FILLED_LETTER}')) AS gap_count",
         "cases",
@@ -182,8 +182,8 @@ def _co_occurrence(rows: DataFrame, columns: Sequence[str], kinds: dict[str, str
             cases = batch["cases"].to_numpy()
             product += ((matrix.T * cases) @ matrix).astype(np.int64)
             all_rows += int(cases.sum())
-        ones = product.diagonal()
-        sums = [np.full(len(firsts), all_rows), ones[firsts], ones[seconds], product[firsts, seconds]]
+        ones, both = product.diagonal(), product[firsts, seconds]
+        sums = [np.full(len(firsts), all_rows), ones[firsts], ones[seconds], both]
         yield pa.record_batch([firsts, seconds, *sums], names=["a", "b", *counts])
 
     # A pattern without cases makes sure that a task runs, and all pairs appear, on empty input.

@@ -46,10 +46,9 @@ def monthly_mortality(cases: DataFrame, climate: DataFrame) -> DataFrame:
 
     The join follows the aggregation, so it meets one row per state and month, not the cases.
     """
-    dated = cases.selectExpr("*", f"{coding.year_month('cdc_case_earliest_dt')} AS case_month")
-    months = course_of_illness(
-        dated.where("case_month IS NOT NULL"), ["res_state", "case_month"], ["hospitalised", "deaths"]
-    )
+    month = coding.year_month("cdc_case_earliest_dt")
+    dated = cases.selectExpr("*", f"{month} AS case_month").where("case_month IS NOT NULL")
+    months = course_of_illness(dated, ["res_state", "case_month"], ["hospitalised", "deaths"])
     return (
         months.selectExpr("*", "res_state AS state", "int(right(case_month, 2)) AS month_no")
         .join(climate, ["state", "month_no"], "left")

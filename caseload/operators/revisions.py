@@ -38,12 +38,14 @@ def open_ledger(register: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_ledger(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ledger after the revisions. Cases that were never revised skip the aggregation."""
-    contenders = ledger.where("revision_id IS NOT NULL").unionByName(revisions)
+def ledger_updates(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The new ledger row of every case that the revisions name.
+
+    Only rows of earlier revisions can hold their ground, so the rest of the ledger is not read.
+    """
     revised_ids = revisions.select("case_id").distinct()
-    untouched = ledger.where("revision_id IS NULL").join(revised_ids, "case_id", "left_anti")
-    return deciding_revisions(contenders).unionByName(untouched)
+    standing = ledger.where("revision_id IS NOT NULL").join(revised_ids, "case_id", "left_semi")
+    return deciding_revisions(revisions.unionByName(standing))
 
 
 def current_cases(ledger: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
 def apply_changes(stage: DataFrame, changes: DataFrame) -> DataFrame:
     """The table of complete cases after its `stage_changes`."""
     unchanged = stage.join(changes.select("case_id"), "case_id", "left_anti")
-    return unchanged.unionByName(changes.where("change_type != 'delete'").selectExpr(*stage.columns))
+    entering = changes.where("change_type != 'delete'").selectExpr(*stage.columns)
+    return unchanged.unionByName(entering)
 
 
 def latest_status(revisions: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.errors import DataError
-from caseload.functions.sql_text import literal, named, stack
+from caseload.functions.sql_text import literal, named, over, stack
 from caseload.operators.lookup import Lookup
-from caseload.operators.ordering import over
 from caseload.runtime import parallelism
 from caseload.schema import OUTCOME
 

@@ -79,7 +79,8 @@ def known_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mortality_by_risk_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the course of illness by age, sex and earlier conditions."""
-    return outcomes.course_of_illness(read_cohort(spark, data_dir), ["age_group", "sex", "medcond_yn"])
+    risk_group = ["age_group", "sex", "medcond_yn"]
+    return outcomes.course_of_illness(read_cohort(spark, data_dir), risk_group)
 
 
 def flag_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

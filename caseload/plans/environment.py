@@ -22,7 +22,9 @@ def climate_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, data_dir)
 
 
-def state_month_climate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def state_month_climate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build and store the lookup of mean temperature, wind and humidity by state and month."""
     lookup = climate.monthly_climate(read_readings(spark, data_dir))
     return Workspace(spark, out_dir).write("state_month_climate", lookup)

@@ -1,40 +1,59 @@
 """Load delivered files into typed tables. Unreadable lines are set aside, never lost."""
 
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.errors import DataError
+from caseload.functions.sql_text import literal
+from caseload.operators.climate import station_readings
 from caseload.operators.counties import by_code
 from caseload.plans import stages
 from caseload.plans.inputs import read_counties
 from caseload.runtime import concurrently
-from caseload.sources import case_files, climate_files
+from caseload.sources import case_files
+from caseload.sources.climate_files import parse_station_lines
 from caseload.sources.county_file import read_county_file
 from caseload.sources.folders import fingerprint
-from caseload.sources.lines import from_line_table, scan_files
-from caseload.sources.tables import read_table, table_path
+from caseload.sources.lines import numbered, scan_files
+from caseload.sources.tables import create_table, read_table, table_path
 from caseload.sources.workspace import Workspace
 
 CASE_RECORDS = "case_records"
 STATION_READINGS = "station_readings"
 
 
-def _write_case_records(workspace: Workspace, case_dir: str, strict: bool) -> DataFrame:
+@contextmanager
+def _accepted_cases(workspace: Workspace, case_dir: str, strict: bool) -> Iterator[DataFrame]:
+    """The readable records of the case files, once everything else has been reported."""
     with case_files.open_delivery(scan_files(workspace.spark, case_dir)) as delivery:
         concurrently(
             workspace.spark,
             partial(workspace.report, "bad_headers", delivery.bad_headers, "wrong headers", strict),
             partial(workspace.report, "rejected_case_lines", delivery.rejected, "unreadable lines"),
         )
-        return workspace.write(CASE_RECORDS, delivery.records)
+        yield delivery.records
 
 
-def _write_station_readings(workspace: Workspace, climate_dir: str) -> DataFrame:
-    paths = [f"{climate_dir}/{name}" for name in climate_files.FILE_NAMES]
-    with climate_files.open_station_files(scan_files(workspace.spark, paths)) as files:
+@contextmanager
+def _accepted_stations(workspace: Workspace, climate_dir: str) -> Iterator[dict[str, DataFrame]]:
+    """The station files as wide tables, once their unreadable lines have been reported."""
+    with numbered(scan_files(workspace.spark, climate_dir)) as lines:
+        files = parse_station_lines(lines)
         workspace.report("rejected_station_lines", files.rejected, "unreadable lines")
-        return workspace.write(STATION_READINGS, files.readings)
+        yield files.tables
+
+
+def _write_case_records(workspace: Workspace, case_dir: str, strict: bool) -> DataFrame:
+    with _accepted_cases(workspace, case_dir, strict) as records:
+        return workspace.write(CASE_RECORDS, records.drop("line_id"))
+
+
+def _write_station_readings(workspace: Workspace, climate_dir: str) -> DataFrame:
+    with _accepted_stations(workspace, climate_dir) as tables:
+        return workspace.write(STATION_READINGS, station_readings(tables))
 
 
 def _write_county_lookup(workspace: Workspace, counties: DataFrame, strict: bool) -> DataFrame:
@@ -46,7 +65,7 @@ def _write_county_lookup(workspace: Workspace, counties: DataFrame, strict: bool
 
 def case_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every case file that has been landed in `case_file_lines`."""
-    return case_files.audit(from_line_table(read_table(spark, data_dir, "case_file_lines")))
+    return case_files.audit(read_table(spark, data_dir, "case_file_lines"))
 
 
 def load_case_files(
@@ -54,18 +73,20 @@ def load_case_files(
 ) -> DataFrame:
     """Load a folder of comma-separated case files as the table `case_records`.
 
-    Unreadable lines go to `rejected_case_lines` with their file and the reason. A file with an
-    unexpected header is reported, and fails the job in strict mode.
+    Unreadable lines go to `rejected_case_lines` with their file, line number and the reason. A
+    file with an unexpected header is reported, and fails the job in strict mode.
     """
-    return _write_case_records(Workspace(spark, out_dir), str(case_dir), strict)
+    return _write_case_records(Workspace(spark, out_dir), case_dir, strict)
 
 
-def load_climate_files(spark: SparkSession, climate_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_climate_files(
+    spark: SparkSession, climate_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load a folder with temperature.csv, wind.csv and humidity.csv as `station_readings`.
 
     Unreadable lines go to `rejected_station_lines`. An absent column label fails the job.
     """
-    return _write_station_readings(Workspace(spark, out_dir), str(climate_dir))
+    return _write_station_readings(Workspace(spark, out_dir), climate_dir)
 
 
 def load_county_dimension(
@@ -79,13 +100,45 @@ def load_county_dimension(
 
 
 def load_county_file(
-    spark: SparkSession, path: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, county_file: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Store the published, comma-separated county file as a lookup with one row per code."""
-    counties = read_county_file(spark, str(path))
+    counties = read_county_file(spark, county_file)
     return _write_county_lookup(Workspace(spark, out_dir), counties, strict)
 
 
+def import_study_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    case_dir: str,
+    climate_dir: str,
+    county_file: str,
+    strict: bool = False,
+) -> DataFrame:
+    """Make a new data folder, the input of the other jobs, from raw case, station and county files.
+
+    A case's id is the number of its line, counted through the files in the order of their paths.
+    Findings go to the subfolder `import`. Existing tables are never overwritten. The result has
+    one row per table, with its size.
+    """
+    workspace = Workspace(spark, f"{data_dir}/import")
+    counties = read_county_file(spark, county_file)
+    with (
+        _accepted_stations(workspace, climate_dir) as stations,
+        _accepted_cases(workspace, case_dir, strict) as records,
+    ):
+        register = records.withColumnRenamed("line_id", "case_id")
+        tables = {"case_reports": register, **stations, "counties": counties}
+        creations = (partial(create_table, data_dir, *table) for table in tables.items())
+        stored = dict(zip(tables, concurrently(spark, *creations), strict=True))
+    sizes = (
+        rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS table_rows")
+        for name, rows in stored.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def prepare_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +152,6 @@ def prepare_from_files(
 
     Run again on the same `out_dir`, the job keeps every stage whose inputs have not changed.
     """
-    case_dir, climate_dir = str(case_dir), str(climate_dir)
     counties, workspace = read_counties(spark, data_dir), Workspace(spark, out_dir)
     for_cases = workspace.depending_on(fingerprint(spark, case_dir), strict)
     for_climate = workspace.depending_on(fingerprint(spark, climate_dir))
@@ -109,7 +161,8 @@ def prepare_from_files(
 
     def complete_cases() -> DataFrame:
         records = for_cases.stage(CASE_RECORDS, _write_case_records, case_dir, strict)
-        return for_cases.stage(stages.COMPLETE_CASES, stages.write_complete_cases, records.drop("file_name"))
+        register = records.drop("file_name")
+        return for_cases.stage(stages.COMPLETE_CASES, stages.write_complete_cases, register)
 
     complete, readings = concurrently(
         spark,

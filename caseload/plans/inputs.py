@@ -1,6 +1,7 @@
 """The starting points that many jobs share."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,28 @@ from caseload.operators.enrichment import Exposures
 from caseload.operators.metrics import usable_predictions
 from caseload.runtime import concurrently
 from caseload.schema import STATION_TABLES
-from caseload.sources.tables import read_table
+from caseload.sources.folders import fingerprint
+from caseload.sources.tables import read_table, table_path
+
+
+class Sources(NamedTuple):
+    """All that the study is made from."""
+
+    register: DataFrame
+    readings: DataFrame
+    counties: DataFrame
+
+
+def read_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The register and its lookups; every schema is checked before any of them is used."""
+    readers = (read_register, read_readings, read_counties)
+    return Sources(*concurrently(spark, *(partial(read, spark, data_dir) for read in readers)))
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str) -> list[str]:
+    """The state of the files behind `read_sources`, to tell whether stored work still applies."""
+    tables = ("case_reports", *STATION_TABLES, "counties")
+    return [fingerprint(spark, table_path(data_dir, name)) for name in tables]
 
 
 def read_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,21 @@ LEDGER = "register"
 STAGE_CHANGES = "stage_changes"
 
 
-def merge_case_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_case_revisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the revisions into the stored register and return the cases that remain.
 
     The first run stores the register. Later runs may bring any revisions, old or repeated ones
-    too. Until a merge has finished, readers see the table as it was.
+    too. A merge writes only the revised cases, and until it has finished, readers see the table
+    as it was.
     """
     ledger = Workspace(spark, out_dir).table(LEDGER)
     feed = read_table(spark, data_dir, "case_revisions")
     if not ledger.exists():
         ledger.replace(revisions.open_ledger(read_register(spark, data_dir)))
-    return revisions.current_cases(ledger.replace(revisions.merge_into_ledger(ledger.read(), feed)))
+    ledger.upsert(revisions.ledger_updates(ledger.read(), feed), ledger.next_number(), ["case_id"])
+    return revisions.current_cases(ledger.read())
 
 
 def refresh_complete_case_stage(

@@ -13,7 +13,7 @@ from caseload.errors import DataError
 from caseload.functions.coding import yes_no
 from caseload.operators import cohort, enrichment, features
 from caseload.operators.counties import code_problems
-from caseload.operators.sampling import DEFAULT_SEED, with_split
+from caseload.operators.sampling import DEFAULT_SEED, class_sizes, with_split
 from caseload.plans import inputs
 from caseload.runtime import cached, concurrently
 from caseload.schema import OUTCOME
@@ -77,8 +77,8 @@ def write_enriched_cases(
 
 def report_county_codes(workspace: Workspace, counties: DataFrame) -> DataFrame:
     """Store and return the repeated and null county codes."""
-    workspace.report("county_code_problems", code_problems(counties), "repeated or null county codes")
-    return workspace.read("county_code_problems")
+    problems = code_problems(counties)
+    return workspace.report("county_code_problems", problems, "repeated or null county codes")
 
 
 def write_model_table(workspace: Workspace, enriched: DataFrame, *extra_columns: str) -> ModelTable:
@@ -101,12 +101,16 @@ def write_split(workspace: Workspace, split_rows: DataFrame) -> DataFrame:
     return workspace.write(SPLIT, split_rows.selectExpr("case_id", OUTCOME, "split_name"))
 
 
-def complete_case_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def complete_case_stage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Reduce the register to its confirmed, fully answered cases and store them."""
     return write_complete_cases(Workspace(spark, out_dir), inputs.read_register(spark, data_dir))
 
 
-def export_complete_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_complete_cases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the complete cases as CSV files for tools that read no Parquet, and read them back."""
     export = Workspace(spark, out_dir).table("complete_cases_csv", file_format="csv")
     return export.replace(cohort.complete_cases(inputs.read_register(spark, data_dir)))
@@ -116,14 +120,13 @@ def enriched_case_stage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Give every cohort case its state's climate for the month and its county's density."""
-    readers = (inputs.read_register, inputs.read_readings, inputs.read_counties)
-    register, readings, counties = concurrently(spark, *(partial(r, spark, data_dir) for r in readers))
+    register, readings, counties = inputs.read_sources(spark, data_dir)
     complete = cohort.complete_cases(register)
     return write_enriched_cases(Workspace(spark, out_dir), complete, readings, counties, strict)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the model's table: outcome and features, with race and age one-hot encoded."""
+    """Build and store the model's table: outcome and features, race and age one-hot encoded."""
     enriched = inputs.read_enriched_outcomes(spark, data_dir)
     return write_model_table(Workspace(spark, out_dir), enriched).rows
 
@@ -145,3 +148,14 @@ def split_assign(
     cases = cohort.labelled(inputs.read_cohort(spark, data_dir))
     with cached(cases.selectExpr("case_id", f"{yes_no(OUTCOME)} AS {OUTCOME}")) as outcomes:
         return write_split(Workspace(spark, out_dir), with_split(outcomes, "case_id", seed))
+
+
+def split_balance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Count deaths and survivors in train, validation and test.
+
+    The split is not stratified and deaths are rare, so look here before trusting a test F1.
+    """
+    sizes = class_sizes(split_assign(spark, data_dir, out_dir, seed=seed), ["split_name"])
+    return sizes.selectExpr("*", "deaths / (deaths + survivors) AS mortality")

@@ -12,6 +12,8 @@ from caseload.plans.shared_sql import (
 
 COMPLETE_CASE_STAGE = f"WITH {CONFIRMED} FROM confirmed WHERE {IS_COMPLETE}"
 
+EXPORT_COMPLETE_CASES = COMPLETE_CASE_STAGE
+
 ENRICHED_CASE_STAGE = f"WITH {ENRICHED} SELECT case_id, {ENRICHED_COLUMNS} FROM looked_up"
 
 _NUMERIC_NAMES = ", ".join(f"({place}, '{name}')" for place, name in enumerate(NUMERIC_FEATURES))

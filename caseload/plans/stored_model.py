@@ -71,9 +71,11 @@ def subgroup_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "sex": "sex_as_written",
     }
     forest, cases = _read_model_and_cases(spark, data_dir)
-    scored = score_enriched(cases.where(f"{OUTCOME} IS NOT NULL"), forest, [OUTCOME, *groups.values()])
+    labelled = cases.where(f"{OUTCOME} IS NOT NULL")
+    scored = score_enriched(labelled, forest, [OUTCOME, *groups.values()])
+    stored = Workspace(spark, out_dir).write("subgroup_scores", scored)
     by = ["column_name", "category"]
-    memberships = Workspace(spark, out_dir).write("subgroup_scores", scored).selectExpr(
+    memberships = stored.selectExpr(
         OUTCOME, "margin", stack([(literal(name), column) for name, column in groups.items()], by)
     )
     return roc.scorecard(memberships, by, "margin", PREDICTS_DEATH).drop("accuracy")
@@ -94,7 +96,7 @@ def shapley_values(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def shapley_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the model's expected margin, where attributions start, and the cohort's distance to it."""
+    """Give the model's expected margin, where attributions start, beside the cohort's mean."""
     forest, cases = _read_model_and_cases(spark, data_dir)
     base = literal(shapley.base_value(forest))
     return score_enriched(cases, forest, []).selectExpr(
@@ -136,7 +138,9 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.spread_by_band(_explain(cases, forest, "features"), names, means)
 
 
-def shapley_dependence(spark: SparkSession, data_dir: str, *, feature: str = "avg_temp") -> DataFrame:
+def shapley_dependence(
+    spark: SparkSession, data_dir: str, *, feature: str = "avg_temp"
+) -> DataFrame:
     """Pair each case's value of one feature with the attribution that the feature gets."""
     forest, cases = _read_model_and_cases(spark, data_dir)
     part = _trees_using(forest, feature)
@@ -161,5 +165,6 @@ def shapley_top_reasons(spark: SparkSession, data_dir: str, *, reasons: int = 3)
     forest, cases = _read_model_and_cases(spark, data_dir)
     keep = ["case_id", "features"]
     scored = scoring.score(encode(cases, forest.feature_names, ["case_id"]), forest, keep)
-    explained = scoring.with_probability(shapley.explain(scored.where(PREDICTS_DEATH), forest, keep))
+    at_risk = scored.where(PREDICTS_DEATH)
+    explained = scoring.with_probability(shapley.explain(at_risk, forest, keep))
     return attribution.top_reasons(explained, forest.feature_names, reasons, ["probability"])

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.sql_text import literal, named
-from caseload.runtime import cached
 from caseload.schema import CASE_FIELDS, ddl
-from caseload.sources.lines import BYTE_ORDER_MARK, HEADER_TEXT, mark_headers
+from caseload.sources.lines import BYTE_ORDER_MARK, HEADER_TEXT, IS_HEADER, numbered
 
 # The ways in which the delivering systems write a null.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -53,39 +52,42 @@ def with_verdict(lines: DataFrame) -> DataFrame:
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:
-    """`file_name` and the typed fields of every accepted line."""
+    """`line_id`, `file_name` and the typed fields of every accepted line."""
     nulls_emptied = f"regexp_replace(line_text, {literal(_NULL_FIELD)}, '$1')"
     layout = literal(ddl(dict.fromkeys(CASE_FIELDS, "string")))
     record = f"""from_csv({nulls_emptied}, {layout}, map('escape', '"'))"""
     # As a generator, the record is parsed once; as a projection, once more per later filter.
     return (
-        judged.where("NOT is_header AND verdict = 'accepted'")
-        .selectExpr("file_name", f"inline(array({record}))")
+        judged.where(f"NOT {IS_HEADER} AND verdict = 'accepted'")
+        .selectExpr("line_id", "file_name", f"inline(array({record}))")
         .withColumn(_CODE_FIELD, F.expr(f"bigint(substring_index({_CODE_FIELD}, '.', 1))"))
     )
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
-    """The unreadable lines as delivered, with their file and the `reason`."""
-    return judged.where("NOT is_header AND verdict IN ('malformed', 'bad_code')").selectExpr(
-        "file_name", "verdict AS reason", "line_text"
+    """The unreadable lines as delivered, with their place and the `reason`."""
+    return judged.where(f"NOT {IS_HEADER} AND verdict IN ('malformed', 'bad_code')").selectExpr(
+        "file_name", "line_no", "verdict AS reason", "line_text"
     )
 
 
 def unexpected_headers(lines: DataFrame) -> DataFrame:
     """The files whose first line is not the list of fields, a byte-order mark aside."""
-    return lines.where(f"is_header AND NOT {_IS_HEADER_OK}").selectExpr(
-        "file_name", "'bad_header' AS reason", "line_text"
+    return lines.where(f"{IS_HEADER} AND NOT {_IS_HEADER_OK}").selectExpr(
+        "file_name", "line_no", "'bad_header' AS reason", "line_text"
     )
 
 
 def audit(lines: DataFrame) -> DataFrame:
-    """One row per file: the state of its header and its other lines counted by verdict."""
+    """One row per file of numbered lines: its header's state and its other lines by verdict."""
     findings = {
-        "has_bom": f"bool_or(is_header AND startswith(line_text, {literal(BYTE_ORDER_MARK)}))",
-        "header_ok": f"bool_or(is_header AND {_IS_HEADER_OK})",
-        "body_lines": "count_if(NOT is_header)",
-        **{f"{v}_lines": f"count_if(NOT is_header AND verdict = '{v}')" for v in VERDICTS},
+        "has_bom": f"bool_or({IS_HEADER} AND startswith(line_text, {literal(BYTE_ORDER_MARK)}))",
+        "header_ok": f"bool_or({IS_HEADER} AND {_IS_HEADER_OK})",
+        "body_lines": f"count_if(NOT {IS_HEADER})",
+        **{
+            f"{verdict}_lines": f"count_if(NOT {IS_HEADER} AND verdict = '{verdict}')"
+            for verdict in VERDICTS
+        },
     }
     return with_verdict(lines).groupBy("file_name").agg(*named(findings))
 
@@ -99,8 +101,7 @@ class Delivery(NamedTuple):
 
 
 @contextmanager
-def open_delivery(ordered_lines: DataFrame) -> Iterator[Delivery]:
+def open_delivery(scanned: DataFrame) -> Iterator[Delivery]:
     """Sort out scanned lines. Within the block, the files are read and judged only once."""
-    with cached(with_verdict(ordered_lines)) as held:
-        judged = mark_headers(held)
-        yield Delivery(accepted_records(judged), rejected_records(judged), unexpected_headers(judged))
+    with numbered(with_verdict(scanned)) as lines:
+        yield Delivery(accepted_records(lines), rejected_records(lines), unexpected_headers(lines))

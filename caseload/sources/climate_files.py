@@ -1,108 +1,110 @@
-"""Parse the wide, semicolon-separated station files into one row per reading.
+"""Parse the wide, semicolon-separated station files into the station tables.
 
 Columns are found by the labels in each file's header, so their order is free. The files know no
 quoting and nothing is trimmed.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from caseload.errors import SchemaError
-from caseload.functions.sql_text import literal, stack
-from caseload.runtime import cached
-from caseload.schema import MONTHS, WHOLE_YEAR
-from caseload.sources.lines import HEADER_TEXT, mark_headers
+from caseload.functions.sql_text import literal, literals, named
+from caseload.schema import MONTHS, PERIOD_COLUMNS, TABLE_TYPES, WHOLE_YEAR
+from caseload.sources.lines import HEADER_TEXT, IS_HEADER
 
 _SEPARATOR = ";"
 _STATION_LABELS = ("STATION", "NAME", "STATE", "YRS")
 
-# File -> measure -> the label of a month's column and the label of the annual column.
-_VALUE_LABELS = {
-    "temperature.csv": {"temperature": ("{month}.00", "ANN")},
-    "wind.csv": {"wind_speed": ("{month}", "ANN")},
-    "humidity.csv": {
-        "humidity_morning": ("{month}-M", "ANNUAL-M"),
-        "humidity_afternoon": ("{month}-A", "ANNUAL-A"),
-    },
+_FILE_NAMES = {
+    "station_temperature": "temperature.csv",
+    "station_wind": "wind.csv",
+    "station_humidity": "humidity.csv",
 }
-FILE_NAMES = tuple(_VALUE_LABELS)
 
-_INTEGER = literal(r"^[+-]?[0-9]+\z")
-_PLAIN_DECIMAL = literal(r"^-?[0-9]+(?:\.[0-9]+)?\z")
+# Table -> suffix of its columns -> the file's label for a month and its label for the year.
+_READING_LABELS = {
+    "station_temperature": {"": ("{month}.00", "ANN")},
+    "station_wind": {"": ("{month}", "ANN")},
+    "station_humidity": {"_m": ("{month}-M", "ANNUAL-M"), "_a": ("{month}-A", "ANNUAL-A")},
+}
+
+_INTEGER = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 class StationFiles(NamedTuple):
-    """What the station files hold: readings, and lines to be put in quarantine."""
+    """What the station files hold: the wide tables by name, and lines to be put in quarantine."""
 
-    readings: DataFrame
+    tables: dict[str, DataFrame]
     rejected: DataFrame
 
 
-def _value_columns(file_name: str) -> dict[str, tuple[str, int]]:
-    columns = {}
-    for measure, (monthly, annual) in _VALUE_LABELS[file_name].items():
-        columns |= {monthly.format(month=month): (measure, month) for month in MONTHS}
-        columns[annual] = (measure, WHOLE_YEAR)
-    return columns
+def parse_station_lines(lines: DataFrame) -> StationFiles:
+    """Parse numbered lines; fails if one of the three files, or one of its labels, is absent."""
+    headers, tables, rejected = _headers(lines), {}, []
+    for table, file_name in _FILE_NAMES.items():
+        if file_name not in headers:
+            raise SchemaError(f"there is no {file_name} with a header")
+        judged = _parse_file(lines, table, headers[file_name].split(_SEPARATOR))
+        tables[table] = judged.where("reason IS NULL").selectExpr(*TABLE_TYPES[table])
+        rejected.append(
+            judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+        )
+    return StationFiles(tables, reduce(DataFrame.union, rejected))
+
+
+def _headers(lines: DataFrame) -> dict[str, str]:
+    files = (
+        lines.where(f"{IS_HEADER} AND file_name IN ({literals(_FILE_NAMES.values())})")
+        .groupBy("file_name")
+        .agg(*named({"header": f"min({HEADER_TEXT})", "other_header": f"max({HEADER_TEXT})"}))
+        .collect()
+    )
+    for file in files:
+        if file.header != file.other_header:
+            raise SchemaError(f"the parts of {file.file_name} have different headers")
+    return {file.file_name: file.header for file in files}
+
 
+def _reading_labels(table: str) -> dict[str, str]:
+    """Each reading column of a station table, with its label in the file."""
+    labels = {}
+    for suffix, (monthly, annual) in _READING_LABELS[table].items():
+        labels |= {PERIOD_COLUMNS[month] + suffix: monthly.format(month=month) for month in MONTHS}
+        labels[PERIOD_COLUMNS[WHOLE_YEAR] + suffix] = annual
+    return labels
 
-def _parse_file(lines: DataFrame, file_name: str, header: str) -> StationFiles:
-    labels, values = header.split(_SEPARATOR), _value_columns(file_name)
-    absent = [label for label in (*_STATION_LABELS, *values) if label not in labels]
+
+def _parse_file(lines: DataFrame, table: str, labels: list[str]) -> DataFrame:
+    """The body lines of one file with the table's columns and, if unreadable, a `reason`."""
+    file_name, readings = _FILE_NAMES[table], _reading_labels(table)
+    absent = [label for label in (*_STATION_LABELS, *readings.values()) if label not in labels]
     if absent:
         raise SchemaError(f"{file_name} lacks the columns {', '.join(absent)}")
 
-    def cell(label: str) -> str:
+    def text(label: str) -> str:
         return f"get(cells, {labels.index(label)})"
 
-    station = cell("STATION")
-    judged = (
-        lines.where(f"file_name = {literal(file_name)} AND NOT is_header AND line_text != ''")
+    def number(label: str, pattern: str, type_name: str) -> str:
+        cell = text(label)
+        return f"try_cast(IF({cell} RLIKE {literal(pattern)}, {cell}, NULL) AS {type_name})"
+
+    columns = {
+        "station_id": number("STATION", _INTEGER, "BIGINT"),
+        "station_name": f"nullif({text('NAME')}, '')",
+        "state": f"nullif({text('STATE')}, '')",
+        "record_years": number("YRS", _INTEGER, "INT"),
+        **{column: number(label, _PLAIN_DECIMAL, "DOUBLE") for column, label in readings.items()},
+    }
+    return (
+        lines.where(f"file_name = {literal(file_name)} AND NOT {IS_HEADER} AND line_text != ''")
         .selectExpr("*", f"split(line_text, '{_SEPARATOR}') AS cells")
-        .selectExpr(
-            "*", f"IF({station} RLIKE {_INTEGER}, try_cast({station} AS BIGINT), NULL) AS station_id"
-        )
+        .selectExpr("*", *(f"{value} AS {column}" for column, value in columns.items()))
         .selectExpr(
             "*",
             f"CASE WHEN size(cells) != {len(labels)} THEN 'malformed' "
             "WHEN station_id IS NULL THEN 'bad_station' END AS reason",
         )
     )
-    cells = [(literal(name), str(month), cell(label)) for label, (name, month) in values.items()]
-    readings = (
-        judged.where("reason IS NULL")
-        .selectExpr(
-            "station_id",
-            f"nullif({cell('STATE')}, '') AS state",
-            stack(cells, ["measure", "month_no", "text"]),
-        )
-        .selectExpr(
-            "* EXCEPT (text)", f"IF(text RLIKE {_PLAIN_DECIMAL}, double(text), NULL) AS reading"
-        )
-    )
-    rejected = judged.where("reason IS NOT NULL").selectExpr("file_name", "reason", "line_text")
-    return StationFiles(readings, rejected)
-
-
-def parse_station_lines(lines: DataFrame) -> StationFiles:
-    """Parse lines whose headers are marked; fails if a file lacks its header or a label."""
-    headers = dict(
-        lines.where("is_header")
-        .where(lines.file_name.isin(*FILE_NAMES))
-        .dropDuplicates(["file_name"])
-        .selectExpr("file_name", HEADER_TEXT)
-        .collect()
-    )
-    files = [_parse_file(lines, name, headers.get(name, "")) for name in FILE_NAMES]
-    return StationFiles(*(reduce(DataFrame.union, frames) for frames in zip(*files)))
-
-
-@contextmanager
-def open_station_files(ordered_lines: DataFrame) -> Iterator[StationFiles]:
-    """Sort out scanned lines. Within the block, the files are read only once."""
-    with cached(ordered_lines) as held:
-        yield parse_station_lines(mark_headers(held))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.functions.coding import nan_as_null
-from caseload.schema import TABLE_TYPES
-from caseload.sources.tables import require_columns
+from caseload.schema import TABLE_TYPES, require_columns
 
 # Column of the county table -> its label in the published file.
 FILE_LABELS = {
@@ -24,7 +23,7 @@ def read_county_file(spark: SparkSession, path: str) -> DataFrame:
     Columns go by label and further ones are ignored. A number that cannot be read, such as 'NA',
     becomes null; a code may have leading zeros.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    text = spark.read.csv(str(path), header=True, escape='"', multiLine=True, enforceSchema=False)
     require_columns(text, FILE_LABELS.values(), path)
 
     def typed(column: str, type_name: str) -> str:

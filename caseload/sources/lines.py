@@ -1,58 +1,84 @@
-"""Read delivered text files line by line, keeping track of which line opens each file.
+"""Read delivered text files as numbered lines.
 
 Spark's CSV source cannot account for every line: it skips blank ones, takes whatever comes first
 as the header and repairs broken quotes. So files are read as text. They stay splittable, and a
-large delivery is read by many tasks.
+large one is read by many tasks.
+
+A sender may also export a file in parallel, as a folder `file_name=<name>` whose parts each begin
+with the header. The parts then go under that name.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.sql_text import literal
+from caseload.functions.sql_text import literal, named, over
 from caseload.operators.lookup import Lookup
+from caseload.runtime import cached
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+IS_HEADER = "(line_no = 1)"
 HEADER_TEXT = f"regexp_replace(line_text, {literal('^' + BYTE_ORDER_MARK)}, '')"
 
+_SPLIT = ["file_path", "split_start"]
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give the rows of a batch or streaming text scan their file and the start of their split."""
-    return text.selectExpr(
-        "_metadata.file_path",
-        # The name comes percent-encoded, but with '+' left as it is.
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, a glob pattern or a folder and its subfolders, for `numbered`."""
+    return _located(spark.read.text(str(path), recursiveFileLookup=True))
 
 
-def order_lines(located: DataFrame) -> DataFrame:
-    """Add `read_order`, which rises along the lines of a split. Cache the result before use."""
-    return located.withColumn("read_order", F.monotonically_increasing_id())
+def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """`scan_files` as a stream. A micro-batch holds whole files."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _located(reader.text(str(path), recursiveFileLookup=True))
 
 
-def scan_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The lines of a file, a folder or a glob pattern, prepared for `mark_headers`."""
-    return order_lines(locate_lines(spark.read.text(path)))
+@contextmanager
+def numbered(scanned: DataFrame) -> Iterator[DataFrame]:
+    """Give scanned lines their `file_name`, their `line_no` in the file and a `line_id`.
+
+    The id counts through all files in the order of their paths. No line is sorted: each task
+    counts along its own splits, and learns from a table with one row per split where these begin.
+    Within the block the lines are cached, so every action sees the same splits.
+    """
+    with cached(scanned.withColumn("read_order", F.monotonically_increasing_id())) as lines:
+        kept = [column for column in scanned.columns if column not in _SPLIT]
+        placed = Lookup.measure(_split_offsets(lines), _SPLIT).attach(lines)
+        yield placed.selectExpr(
+            "read_order + id_offset AS line_id",
+            "file_name",
+            "read_order + no_offset AS line_no",
+            *kept,
+        )
 
 
-def mark_headers(ordered: DataFrame) -> DataFrame:
-    """Replace the columns of `order_lines` by `is_header`, true for the first line of a file."""
-    openings = (
-        ordered.where("split_start = 0")
-        .groupBy("file_path")
-        .agg(F.expr("min(read_order) AS opening"))
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """Per split, the name of its file and what turns a `read_order` into line number and id."""
+    parted_name = _decoded(_decoded("regexp_extract(file_path, '/file_name=([^/]+)/[^/]+$')"))
+    own_name = _decoded("substring_index(file_path, '/', -1)")
     return (
-        Lookup.measure(openings, ["file_path"])
-        .attach(ordered)
+        lines.groupBy(*_SPLIT)
+        .agg(*named({"lines": "count(*)", "last_read": "max(read_order)"}))
         .selectExpr(
-            "* EXCEPT (file_path, split_start, read_order, opening)",
-            "read_order <=> opening AS is_header",
+            *_SPLIT,
+            f"coalesce(nullif({parted_name}, ''), {own_name}) AS file_name",
+            f"sum(lines) {over(['file_path'], 'split_start')} - last_read AS no_offset",
+            f"sum(lines) {over([], 'file_path, split_start')} - last_read AS id_offset",
         )
     )
 
 
-def from_line_table(lines: DataFrame) -> DataFrame:
-    """Lines that were landed in a table with their `line_no`, in the layout of `mark_headers`."""
-    return lines.selectExpr("file_name", "line_text", "line_no = 1 AS is_header")
+def _decoded(text: str) -> str:
+    """Undo percent-encoding. In a path, unlike in a form, a plus sign stands for itself."""
+    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -63,12 +63,8 @@ class OutputTable:
         schema, keys = StructType.fromJson(manifest["schema"]), manifest["keys"]
         if not keys or len(parts) == 1:
             return self._load(schema, [part.path for part in parts])
-        batches = [
-            self._load(schema, [part.path]).withColumn("_batch", F.lit(part.number))
-            for part in parts[1:]
-        ]
-        changes = keep_greatest(reduce(DataFrame.union, batches), keys, ["_batch"]).drop("_batch")
-        return replace_keys(self._load(schema, [parts[0].path]), changes, keys)
+        base, *batches = (self._load(schema, [part.path]) for part in parts)
+        return replace_keys(base, _latest_rows(batches, keys), keys)
 
     def details(self) -> dict[str, Any]:
         """What the last finished write noted about its rows."""
@@ -84,8 +80,11 @@ class OutputTable:
 
         `check` sees the written rows before anyone else; if it raises, the table stays as it was.
         """
-        number = max((part.number for part in self._live_parts()), default=-1) + 1
-        return self._write(rows, number, _SNAPSHOT, details=details, check=check)
+        return self._write(rows, self.next_number(), _SNAPSHOT, details=details, check=check)
+
+    def next_number(self) -> int:
+        """The number that follows those of all finished writes."""
+        return max((part.number for part in self._live_parts()), default=-1) + 1
 
     def has_batch(self, number: int) -> bool:
         """Whether the batch is in the table, by itself or within a later snapshot."""
@@ -100,14 +99,28 @@ class OutputTable:
             self._write(rows, number, _BATCH)
 
     def upsert(self, rows: DataFrame, number: int, keys: Sequence[str]) -> None:
-        """Like `append`, but the rows take the place of earlier ones with the same key."""
+        """Like `append`, but the rows, one per key, take the place of earlier ones."""
         if not self.has_batch(number):
             self._write(rows, number, _BATCH, keys=keys)
         parts = self._live_parts()
         if len(parts) > _BATCHES_PER_SNAPSHOT:
             self._write(self.read(), parts[-1].number, _SNAPSHOT, keys=keys)
 
-    def _write(self, rows, number, kind, *, keys=(), details=None, check=None) -> DataFrame:
+    def superseded_folders(self) -> list[str]:
+        """The subfolders that new readers no longer need, for the owner to archive or remove."""
+        live = self._live_parts()
+        return [part.path for part in self._finished_parts() if part not in live]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        number: int,
+        kind: str,
+        *,
+        keys: Sequence[str] = (),
+        details: Mapping[str, Any] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).save(path)
         written = self._load(rows.schema, [path])
@@ -121,13 +134,16 @@ class OutputTable:
         reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         return reader.schema(schema).load(paths)
 
-    def _live_parts(self) -> list[_Part]:
+    def _finished_parts(self) -> list[_Part]:
         parts = []
         for manifest in folders.matching_paths(self.spark, f"{self.path}/*-*-*/{_MANIFEST}"):
             path = manifest.removesuffix(f"/{_MANIFEST}")
             number, kind, _ = path.rpartition("/")[2].split("-")
             parts.append(_Part(int(number), kind, path))
-        parts.sort(key=lambda part: (part.number, part.kind == _SNAPSHOT))
+        return sorted(parts, key=lambda part: (part.number, part.kind == _SNAPSHOT))
+
+    def _live_parts(self) -> list[_Part]:
+        parts = self._finished_parts()
         snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOT]
         return parts[max(snapshots, default=0) :]
 
@@ -135,3 +151,11 @@ class OutputTable:
         if not parts:
             raise FileNotFoundError(f"no finished table in {self.path}")
         return json.loads(folders.read_text(self.spark, f"{parts[-1].path}/{_MANIFEST}"))
+
+
+def _latest_rows(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last batch that has one."""
+    if len(batches) == 1:
+        return batches[0]
+    numbered = (rows.withColumn("_batch", F.lit(number)) for number, rows in enumerate(batches))
+    return keep_greatest(reduce(DataFrame.union, numbered), keys, ["_batch"]).drop("_batch")

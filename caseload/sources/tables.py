@@ -1,19 +1,8 @@
-"""Read the Parquet tables of a data folder, checked against their declared layout."""
-
-from collections.abc import Iterable, Mapping
+"""The Parquet tables of a data folder, checked against their declared layout."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.errors import SchemaError
-from caseload.schema import TABLE_TYPES
-
-# Declared type -> other stored types that are converted to it.
-_ALSO_ACCEPTED = {
-    "int": {"tinyint", "smallint"},
-    "bigint": {"tinyint", "smallint", "int"},
-    "double": {"float"},
-    "timestamp_ntz": {"timestamp"},
-}
+from caseload.schema import TABLE_TYPES, conform
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,30 +10,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
-    """Fail if the frame lacks any of the columns."""
-    present = set(frame.columns)
-    absent = [column for column in columns if column not in present]
-    if absent:
-        raise SchemaError(f"{what} lacks the columns {', '.join(absent)}")
-
-
-def conform(frame: DataFrame, types: Mapping[str, str], what: str) -> DataFrame:
-    """Select the declared columns with their declared types; fail if one is absent or unfit."""
-    require_columns(frame, types, what)
-    stored = dict(frame.dtypes)
-    unfit = [
-        f"{column} is {stored[column]}, not {declared}"
-        for column, declared in types.items()
-        if stored[column] != declared and stored[column] not in _ALSO_ACCEPTED.get(declared, ())
-    ]
-    if unfit:
-        raise SchemaError(f"in {what}, {'; '.join(unfit)}")
-    if frame.dtypes == list(types.items()):
-        return frame
-    return frame.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in types.items()))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table.
 
@@ -54,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLE_TYPES[name], name)
 
 
+def create_table(data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write a table that does not exist yet and return it as read back."""
+    conform(rows, TABLE_TYPES[name], name).write.parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -78,11 +78,14 @@ class Workspace:
             produce(self, *arguments)
         return self.read(name)
 
-    def report(self, name: str, findings: DataFrame, problem: str, strict: bool = False) -> None:
-        """Store findings about the data and warn if there are any; in strict mode, fail."""
-        count = self.write(name, findings).count()
-        if count:
+    def report(
+        self, name: str, findings: DataFrame, problem: str, strict: bool = False
+    ) -> DataFrame:
+        """Store and return findings about the data. Warn if there are any; in strict mode, fail."""
+        stored = self.write(name, findings)
+        if count := stored.count():
             complain(f"{problem}: {count} listed in {self.path(name)}", strict)
+        return stored
 
 
 def complain(message: str, strict: bool) -> None:

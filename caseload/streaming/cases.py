@@ -11,7 +11,7 @@ from caseload.plans.stored_model import PREDICTS_DEATH, score_enriched
 from caseload.runtime import cached, concurrently, local_frame
 from caseload.schema import CASE_TYPES, EXPOSURES, OUTCOME
 from caseload.sources.case_files import open_delivery
-from caseload.sources.lines import locate_lines, order_lines
+from caseload.sources.lines import watch_files
 from caseload.sources.tables import stream_table
 from caseload.sources.workspace import Workspace
 from caseload.streaming.sinks import CATCH_UP, Pace, append_rows, read_result, run_batches
@@ -42,17 +42,15 @@ def watch_case_files(
     workspace = Workspace(spark, out_dir)
 
     def write_batch(lines: DataFrame, number: int) -> None:
-        with open_delivery(order_lines(lines)) as delivery:
+        with open_delivery(lines) as delivery:
             tables = {
-                DELIVERED_CASES: cohort.complete_cases(delivery.records),
+                DELIVERED_CASES: cohort.complete_cases(delivery.records.drop("line_id")),
                 QUARANTINE: delivery.rejected.union(delivery.bad_headers),
             }
             _append_all(workspace, number, tables)
 
-    reader = spark.readStream
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    run_batches(locate_lines(reader.text(str(case_dir))), workspace, DELIVERED_CASES, write_batch, pace)
+    arriving = watch_files(spark, case_dir, pace.files_per_batch)
+    run_batches(arriving, workspace, DELIVERED_CASES, write_batch, pace)
     no_records = local_frame(spark, [], {"file_name": "string", **CASE_TYPES})
     return read_result(workspace, DELIVERED_CASES, cohort.confirmed_cases(no_records))
 
@@ -65,7 +63,8 @@ def stream_enriched_cases(
     A case whose state or county has no lookup row is kept, and is listed in `unmatched_cases`.
     """
     workspace = Workspace(spark, out_dir)
-    readings, counties = inputs.read_readings(spark, data_dir), inputs.read_counties(spark, data_dir)
+    readings = inputs.read_readings(spark, data_dir)
+    counties = inputs.read_counties(spark, data_dir)
     exposures, known, arriving = concurrently(
         spark,
         partial(enrichment.Exposures.prepare, readings, counties),
@@ -95,6 +94,7 @@ def stream_high_risk_cases(
         partial(inputs.read_exposures, spark, data_dir),
         partial(_arriving_cohort, spark, data_dir, pace),
     )
-    scored = score_enriched(exposures.enrich(arriving), forest, ["case_id", "res_state", "age_group"])
+    shown = ["case_id", "res_state", "age_group"]
+    scored = score_enriched(exposures.enrich(arriving), forest, shown)
     flagged = with_probability(scored.where(PREDICTS_DEATH)).drop("margin")
     return append_rows(flagged, Workspace(spark, out_dir), HIGH_RISK_CASES, pace)

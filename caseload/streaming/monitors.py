@@ -16,7 +16,7 @@ from caseload.operators.revisions import latest_status
 from caseload.schema import OUTCOME, STUDY_COLUMNS
 from caseload.sources.tables import stream_table
 from caseload.sources.workspace import Workspace
-from caseload.streaming.sinks import CATCH_UP, Pace, upsert_groups
+from caseload.streaming.sinks import CATCH_UP, STATE_ON_DISK, Pace, upsert_groups
 
 _STATUS_FIELDS = ("withdrawn", "current_status", "hosp_yn", "icu_yn", OUTCOME)
 
@@ -69,5 +69,5 @@ def stream_case_revisions(
 ) -> DataFrame:
     """Keep each revised case's latest status and outcome, from a feed with repeats and delays."""
     feed = stream_table(spark, data_dir, "case_revisions", pace.files_per_batch)
-    latest = latest_status(feed, _STATUS_FIELDS)
-    return upsert_groups(latest, Workspace(spark, out_dir), "case_status", ["case_id"], pace)
+    latest, workspace = latest_status(feed, _STATUS_FIELDS), Workspace(spark, out_dir)
+    return upsert_groups(latest, workspace, "case_status", ["case_id"], pace, STATE_ON_DISK)

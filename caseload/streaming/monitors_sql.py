@@ -8,23 +8,23 @@ from caseload.schema import STUDY_COLUMNS
 
 _STATE = "nullif(nullif(res_state, 'Unknown'), 'Missing')"
 
-WEEKLY_OUTCOMES = f"""WITH {CONFIRMED}
+STREAM_WEEKLY_OUTCOMES = f"""WITH {CONFIRMED}
 SELECT {_STATE} AS res_state, date_trunc('week', {CASE_DAY})::DATE AS week_start,
     count(*) AS cases, {YES.format("hosp_yn")} AS hospitalised, {YES.format("death_yn")} AS deaths,
     {MORTALITY} AS mortality
 FROM confirmed WHERE {CASE_DAY} IS NOT NULL GROUP BY 1, 2"""
 
 _BY_STATE = f"SELECT {_STATE} AS reporting_state, {KIND_COUNTS} FROM confirmed GROUP BY ALL"
-MISSING_PROFILE = f"""WITH {CONFIRMED}
+STREAM_MISSING_PROFILE = f"""WITH {CONFIRMED}
 SELECT *, (null_cells + unknown_cells + missing_cells) / total_rows AS gap_share
 FROM ({each(_BY_STATE, STUDY_COLUMNS, UNION)})"""
 
-DAILY_METRICS = f"""WITH {USABLE}
+STREAM_DAILY_METRICS = f"""WITH {USABLE}
 SELECT trial_id, holdout, scored_at::DATE AS scored_on, {AT_HALF},
     (tp + tn) / count(*) AS accuracy, {F1} AS f1
 FROM usable GROUP BY 1, 2, 3"""
 
-CASE_REVISIONS = f"""WITH {DECIDING},
+STREAM_CASE_REVISIONS = f"""WITH {DECIDING},
 counted AS (
     SELECT case_id, count(DISTINCT revision_id) AS revisions FROM case_revisions GROUP BY ALL)
 SELECT case_id, revision_id, withdrawn, current_status, hosp_yn, icu_yn, death_yn, revisions

@@ -5,13 +5,22 @@ unfinished one under the same number. The tables take each number once, so after
 resumes without losing or doubling rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from caseload.runtime import default_settings
 from caseload.sources.workspace import Workspace
 
+# For state that grows with the input and would outgrow the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,16 +44,21 @@ def run_batches(
     write_batch: Callable[[DataFrame, int], None],
     pace: Pace,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand every micro-batch and its number to `write_batch`, and wait for the stream to end."""
+    """Hand every micro-batch and its number to `write_batch`, and wait for the stream to end.
+
+    `settings` hold for this stream alone, and only where the session has none of its own.
+    """
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    with default_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -64,7 +78,12 @@ def append_rows(stream: DataFrame, workspace: Workspace, name: str, pace: Pace)
 
 
 def upsert_groups(
-    aggregate: DataFrame, workspace: Workspace, name: str, keys: Sequence[str], pace: Pace
+    aggregate: DataFrame,
+    workspace: Workspace,
+    name: str,
+    keys: Sequence[str],
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Keep a table current with a streaming aggregate, writing only the groups that changed."""
     table = workspace.table(name)
@@ -75,5 +94,5 @@ def upsert_groups(
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, number, keys)
 
-    run_batches(aggregate, workspace, name, write_batch, pace, "update")
+    run_batches(aggregate, workspace, name, write_batch, pace, "update", settings)
     return read_result(workspace, name, aggregate)

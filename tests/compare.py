@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            if path.stem in statement:
+                # Told nothing, DuckDB concludes from a file's statistics that it holds no NaN.
+                files = path / "*.parquet" if path.is_dir() else path
+                scan = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         return connection.sql(statement).to_arrow_table()
 
 
