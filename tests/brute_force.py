@@ -43,7 +43,7 @@ def margin(forest: Forest, case: Sequence) -> float:
 
 def shapley_values(forest: Forest, case: Sequence) -> list[float]:
     players = range(len(case))
-    coalitions = (set(some) for size in range(len(case) + 1) for some in combinations(players, size))
+    coalitions = (some for size in range(len(case) + 1) for some in combinations(players, size))
     worths = {frozenset(coalition): worth(forest, case, coalition) for coalition in coalitions}
     return [
         sum(

@@ -43,8 +43,9 @@ def test_the_model_predicts_held_out_deaths(finished_study):
     tests = finished_study.read("test_predictions").toPandas()
     sets = {row.test_set: row for row in finished_study.read(modelling.EVALUATION).collect()}
     for name, rows in (("test", tests), ("balanced", tests[tests.in_balanced])):
+        is_right = rows.death_yn == (rows.probability > 0.5)
         assert sets[name].cases == len(rows)
-        assert sets[name].accuracy == pytest.approx((rows.death_yn == (rows.probability > 0.5)).mean())
+        assert sets[name].accuracy == pytest.approx(is_right.mean())
         assert sets[name].auc == pytest.approx(pairwise_auc(rows.death_yn, rows.probability))
     assert sets["balanced"].cases == 2 * tests.death_yn.sum()
     assert sets["test"].auc >= 0.85 and sets["balanced"].f1 > sets["test"].f1 >= 0.25

@@ -27,7 +27,8 @@ def random_tree(chance: random.Random, depth: int) -> tuple[Node, ...]:
         if own == depth or (own > 1 and chance.random() < 0.15):
             nodes.append(Node(cover, chance.uniform(-1, 1)))
         else:
-            test = chance.randrange(len(NAMES) - 1), chance.choice([1.0, 1.5]), chance.random() < 0.5
+            feature = chance.randrange(len(NAMES) - 1)
+            test = feature, chance.choice([1.0, 1.5]), chance.random() < 0.5
             nodes.append(Node(cover, 0.0, *test, len(depths), len(depths) + 1))
             depths += [own + 1] * 2
     return tuple(nodes)

@@ -89,4 +89,7 @@ def test_arriving_cases_without_a_lookup_row_are_kept_and_listed(spark, tmp_path
     data_dir = write_data_folder(tmp_path, **{**awkward.all_tables(), "case_reports": reports})
     assert cases.stream_enriched_cases(spark, data_dir, tmp_path / "out").count() == 3
     unmatched = Workspace(spark, tmp_path / "out").read(cases.UNMATCHED_CASES)
-    assert values(unmatched, *unmatched.columns) == [(2, "counties", "9"), (3, "station_wind", "NH")]
+    assert values(unmatched, *unmatched.columns) == [
+        (2, "counties", "9"),
+        (3, "station_wind", "NH"),
+    ]
