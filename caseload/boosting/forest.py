@@ -59,20 +59,27 @@ def decide_by_value(columns: np.ndarray) -> Decide:
     return goes_left
 
 
-def _leaves_below(tree: Tree, number: int, decide: Decide, number_type: type) -> np.ndarray:
+def _labels_below(tree: Tree, number: int, labels: np.ndarray, decide: Decide) -> np.ndarray:
     node = tree[number]
     if node.is_leaf:
-        return number_type(number)
-    left = _leaves_below(tree, node.left, decide, number_type)
-    right = _leaves_below(tree, node.right, decide, number_type)
+        return labels[number]
+    left = _labels_below(tree, node.left, labels, decide)
+    right = _labels_below(tree, node.right, labels, decide)
+    if left.ndim == right.ndim == 0 and left == right:
+        return left
     # This is np.where without branches, many times faster on unpredictable decisions.
     return right ^ (left ^ right) * decide(node.test).view(np.uint8)
 
 
+def reached_labels(tree: Tree, labels: np.ndarray, cases: int, decide: Decide) -> np.ndarray:
+    """For each case, the entry of `labels` at its leaf. Small unsigned labels are the fastest."""
+    return np.broadcast_to(_labels_below(tree, 0, labels, decide), cases)
+
+
 def reached_leaves(tree: Tree, cases: int, decide: Decide) -> np.ndarray:
     """The number of the leaf in which each case ends."""
-    number_type = np.min_scalar_type(len(tree)).type
-    return np.broadcast_to(_leaves_below(tree, 0, decide, number_type), cases)
+    numbers = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))
+    return reached_labels(tree, numbers, cases, decide)
 
 
 def tree_output(tree: Tree, cases: int, decide: Decide) -> np.ndarray:

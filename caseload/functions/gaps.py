@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from caseload.functions.sql_text import literal, literals
+from caseload.functions.sql_text import literal
 
 GAP_WORDS = {"unknown": "Unknown", "missing": "Missing"}
 GAP_KINDS = ("null", *GAP_WORDS)
@@ -29,21 +29,27 @@ def has_gap_kind(frame: DataFrame, column: str, kind: str) -> str:
 
 def is_filled(frame: DataFrame, column: str) -> str:
     """True where the cell holds no gap of any kind; never null."""
-    if not is_text(frame, column):
-        return f"({column} IS NOT NULL)"
-    return f"({column} IS NOT NULL AND {column} NOT IN ({literals(GAP_WORDS.values())}))"
+    return f"({column} IS NOT NULL AND {_is_answer(frame, column)})"
 
 
 def gap_as_null(frame: DataFrame, column: str) -> str:
     """The cell, with every kind of gap turned into null."""
-    return f"IF({is_filled(frame, column)}, {column}, NULL)"
+    return f"IF({_is_answer(frame, column)}, {column}, NULL)"
 
 
 def is_complete(frame: DataFrame, columns: Iterable[str]) -> str:
-    """True where none of the columns holds a gap."""
+    """True where none of the columns holds a gap; never null."""
     return f"({' AND '.join(is_filled(frame, column) for column in columns)})"
 
 
 def filled_cells(frame: DataFrame, columns: Iterable[str]) -> str:
     """How many of the columns hold no gap in this row."""
-    return f"({' + '.join(f'int{is_filled(frame, column)}' for column in columns)})"
+    ones = (f"IF({_is_answer(frame, column)}, 1, 0)" for column in columns)
+    return f"({' + '.join(ones)})"
+
+
+def _is_answer(frame: DataFrame, column: str) -> str:
+    """`is_filled`, except that null text gives null. NOT IN would generate much longer code."""
+    if not is_text(frame, column):
+        return f"{column} IS NOT NULL"
+    return " AND ".join(f"{column} != {literal(word)}" for word in GAP_WORDS.values())

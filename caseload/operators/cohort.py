@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions import coding, gaps
 from caseload.functions.sql_text import literal, literals, named, stack
+from caseload.runtime import end_compiled_stage
 from caseload.schema import (
     CONFIRMED_STATUS,
     FLAGS,
@@ -75,7 +76,8 @@ def with_month(cases: DataFrame) -> DataFrame:
 def code_cases(cases: DataFrame) -> DataFrame:
     """Code the flags and sex as 0/1 and add the month. Stray spellings become null."""
     codes = {"sex": coding.male_female("sex"), **{flag: coding.yes_no(flag) for flag in FLAGS}}
-    return with_month(cases.withColumns({name: F.expr(code) for name, code in codes.items()}))
+    columns = (f"{codes[name]} AS {name}" if name in codes else name for name in cases.columns)
+    return with_month(end_compiled_stage(cases).selectExpr(*columns))
 
 
 def first_cases(cases: DataFrame, count: int) -> DataFrame:

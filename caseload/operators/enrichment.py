@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.functions.sql_text import literal, literals, named, stack
+from caseload.functions.sql_text import literal, named, stack
 from caseload.operators.climate import monthly_climate
 from caseload.operators.cohort import code_cases
 from caseload.operators.counties import by_code
 from caseload.operators.lookup import MAX_BROADCAST_ROWS, Lookup
-from caseload.runtime import concurrently, end_compiled_stage
+from caseload.runtime import concurrently
 from caseload.schema import STATION_MEASURES, STATION_TABLES
 
 _COUNTY_TABLE = "counties"
@@ -48,15 +48,7 @@ class Exposures:
 
     def enrich(self, cases: DataFrame) -> DataFrame:
         """Code a table or stream of cases and add the five exposures, null where unknown."""
-        return self.density.attach(self.climate.attach(code_cases(end_compiled_stage(cases))))
-
-
-def cases_by_place(cases: DataFrame) -> DataFrame:
-    """`cases` and `first_case_id` per state and county; the id is null if cases have none."""
-    first_id = "min(case_id)" if "case_id" in cases.columns else "bigint(NULL)"
-    return cases.groupBy("res_state", "county_fips_code").agg(
-        *named({"cases": "count(*)", "first_case_id": first_id})
-    )
+        return self.density.attach(self.climate.attach(code_cases(cases)))
 
 
 def known_keys(readings: DataFrame, counties: DataFrame) -> DataFrame:
@@ -73,9 +65,16 @@ def wanted_keys(cases: DataFrame) -> DataFrame:
     return cases.selectExpr("*", stack(lookups, ["lookup_table", "lookup_key"]))
 
 
-def unmatched_keys(places: DataFrame, known: DataFrame) -> DataFrame:
-    """The keys of `cases_by_place` that are not among `known_keys`, with their cases."""
+def unmatched_keys(cases: DataFrame, known: DataFrame) -> DataFrame:
+    """The cases' keys that are not among `known_keys`, with their `cases` and `first_case_id`.
+
+    Cases are counted by place before anything is looked up. The id is null if they have none.
+    """
     keys = ["lookup_table", "lookup_key"]
+    first_id = "min(case_id)" if "case_id" in cases.columns else "bigint(NULL)"
+    places = cases.groupBy("res_state", "county_fips_code").agg(
+        *named({"cases": "count(*)", "first_case_id": first_id})
+    )
     return (
         wanted_keys(places)
         .groupBy(*keys)

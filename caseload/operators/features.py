@@ -59,7 +59,14 @@ def feature_value(feature: str) -> str:
 def encode(enriched: DataFrame, feature_names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns in `keep`, and the named features as the array `features`."""
     values = ", ".join(map(feature_value, feature_names))
-    return enriched.selectExpr(*keep, f"CAST(array({values}) AS ARRAY<DOUBLE>) AS features")
+    features = f"CAST(array({values}) AS ARRAY<DOUBLE>) AS features"
+    return end_compiled_stage(enriched).selectExpr(*keep, features)
+
+
+def feature_cells(encoded: DataFrame, *keep: str) -> DataFrame:
+    """One row per case and entry of `features`, with its `position` and `value`."""
+    # The plain form would make Spark build every array twice, first to see if it is empty.
+    return encoded.selectExpr(*keep, "posexplode_outer(features) AS (position, value)")
 
 
 def feature_list(spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
@@ -85,12 +92,7 @@ def describe_features(model_rows: DataFrame, feature_names: Sequence[str]) -> Da
         "max_value": "max(value)",
         "death_correlation": correlation("value", OUTCOME),
     }
-    described = (
-        end_compiled_stage(model_rows)
-        .selectExpr(OUTCOME, "posexplode(features) AS (position, value)")
-        .groupBy("position")
-        .agg(*named(statistics))
-    )
+    described = feature_cells(model_rows, OUTCOME).groupBy("position").agg(*named(statistics))
     return (
         name_positions(described, feature_names)
         .fillna(0, ["null_cases"])

@@ -71,7 +71,7 @@ def county_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the states and county codes of the cohort on which a strict enrichment would fail."""
     known = enrichment.known_keys(read_readings(spark, data_dir), read_counties(spark, data_dir))
-    return enrichment.unmatched_keys(enrichment.cases_by_place(read_cohort(spark, data_dir)), known)
+    return enrichment.unmatched_keys(read_cohort(spark, data_dir), known)
 
 
 def mortality_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:

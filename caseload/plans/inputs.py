@@ -1,7 +1,8 @@
 """The starting points that many jobs share."""
 
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,16 @@ class Sources(NamedTuple):
     counties: DataFrame
 
 
+def read_together(
+    spark: SparkSession, data_dir: str, *readers: Callable[[SparkSession, str], Any]
+) -> list[Any]:
+    """Call several of this module's readers side by side; each waits for small Spark jobs."""
+    return concurrently(spark, *(partial(read, spark, data_dir) for read in readers))
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The register and its lookups; every schema is checked before any of them is used."""
-    readers = (read_register, read_readings, read_counties)
-    return Sources(*concurrently(spark, *(partial(read, spark, data_dir) for read in readers)))
+    return Sources(*read_together(spark, data_dir, read_register, read_readings, read_counties))
 
 
 def source_fingerprints(spark: SparkSession, data_dir: str) -> list[str]:
@@ -64,14 +71,12 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_exposures(spark: SparkSession, data_dir: str) -> Exposures:
     """The climate and density lookups."""
-    return Exposures.prepare(read_readings(spark, data_dir), read_counties(spark, data_dir))
+    return Exposures.prepare(*read_together(spark, data_dir, read_readings, read_counties))
 
 
 def read_enriched_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort cases with a known outcome, coded and enriched."""
-    exposures, cases = concurrently(
-        spark, partial(read_exposures, spark, data_dir), partial(read_cohort, spark, data_dir)
-    )
+    exposures, cases = read_together(spark, data_dir, read_exposures, read_cohort)
     return exposures.enrich(cohort.labelled(cases))
 
 

@@ -7,7 +7,8 @@ delivered files can chain them. The jobs below run a single step on a data folde
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from caseload.errors import DataError
 from caseload.functions.coding import yes_no
@@ -50,29 +51,31 @@ def write_enriched_cases(
 ) -> DataFrame:
     """Store the complete cases of the study area, coded and with their climate and density.
 
-    Unusable county codes and keys without a lookup row are reported first; the latter fail the
-    step in strict mode. The stage is published only if the joins neither lost nor added a case.
+    Unusable county codes and keys without a lookup row are reported; the latter fail the step in
+    strict mode. The stage is published only if the joins neither lost nor added a case. The input
+    is scanned once: it is counted on the way, and the checks read the written rows.
     """
-    cases = cohort.in_study_area(complete)
-
-    def check_keys() -> int:
-        with cached(enrichment.cases_by_place(cases)) as places:
-            unmatched = enrichment.unmatched_keys(places, enrichment.known_keys(readings, counties))
-            workspace.report("unmatched_keys", unmatched, "keys without a lookup row", strict)
-            return places.selectExpr("coalesce(sum(cases), 0)").first()[0]
-
-    expected, exposures, _ = concurrently(
+    exposures, _ = concurrently(
         workspace.spark,
-        check_keys,
         partial(enrichment.Exposures.prepare, readings, counties),
         partial(report_county_codes, workspace, counties),
     )
+    cases, offered = cohort.in_study_area(complete), Observation()
+
+    def check(written: DataFrame) -> None:
+        _require_same_count(cases, offered, written.count())
+        unmatched = enrichment.unmatched_keys(written, enrichment.known_keys(readings, counties))
+        workspace.report("unmatched_keys", unmatched, "keys without a lookup row", strict)
+
+    counted = cases.observe(offered, F.expr("count(*) AS cases"))
+    return workspace.write(ENRICHED_CASES, exposures.enrich(counted), check)
 
-    def check_count(written: DataFrame) -> None:
-        if (found := written.count()) != expected:
-            raise DataError(f"enrichment turned {expected} cases into {found}")
 
-    return workspace.write(ENRICHED_CASES, exposures.enrich(cases), check_count)
+def _require_same_count(cases: DataFrame, offered: Observation, found: int) -> None:
+    """A task that runs twice can be observed twice, so only a recount proves a difference."""
+    is_as_observed = found > 0 and found == offered.get["cases"]
+    if not is_as_observed and found != (expected := cases.count()):
+        raise DataError(f"enrichment turned {expected} cases into {found}")
 
 
 def report_county_codes(workspace: Workspace, counties: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def _trees_using(forest: Forest, feature: str) -> Forest:
     return forest.with_features([feature]).splitting_on(feature)
 
 
+def _rank_partners(cases: DataFrame, forest: Forest, feature: str) -> DataFrame:
+    explained, thresholds = _explain(cases, forest, "features"), forest.thresholds(feature)
+    return attribution.interaction_partners(explained, forest.feature_names, feature, thresholds)
+
+
 def score_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every cohort case with the stored model and store the scores."""
     forest, cases = _read_model_and_cases(spark, data_dir)
@@ -153,11 +158,22 @@ def shapley_dependence_partner(
 ) -> DataFrame:
     """Rank the features that interact with one feature; the first colours its dependence chart."""
     forest, cases = _read_model_and_cases(spark, data_dir)
+    return _rank_partners(cases, _trees_using(forest, feature), feature)
+
+
+def shapley_dependence_chart(
+    spark: SparkSession, data_dir: str, *, feature: str = "avg_temp"
+) -> DataFrame:
+    """Give the dependence chart of one feature at a size that can be drawn.
+
+    Cases with the same value of the feature and of its strongest partner become one point, with
+    the range of their attributions. A feature that interacts with none is its own partner.
+    """
+    forest, cases = _read_model_and_cases(spark, data_dir)
     part = _trees_using(forest, feature)
-    explained = _explain(cases, part, "features")
-    return attribution.interaction_partners(
-        explained, part.feature_names, feature, part.thresholds(feature)
-    )
+    chosen = _rank_partners(cases, part, feature).where("is_chosen").first()
+    partner, explained = chosen.partner if chosen else feature, _explain(cases, part, "features")
+    return attribution.dependence_spread(explained, part.feature_names, feature, partner)
 
 
 def shapley_top_reasons(spark: SparkSession, data_dir: str, *, reasons: int = 3) -> DataFrame:

@@ -38,16 +38,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a block, apply those of the settings that the session has not made itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within a block, and put the earlier ones back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def local_frame(

@@ -87,20 +87,21 @@ def _parse_file(lines: DataFrame, table: str, labels: list[str]) -> DataFrame:
     def text(label: str) -> str:
         return f"get(cells, {labels.index(label)})"
 
-    def number(label: str, pattern: str, type_name: str) -> str:
-        cell = text(label)
+    def number(cell: str, pattern: str, type_name: str) -> str:
         return f"try_cast(IF({cell} RLIKE {literal(pattern)}, {cell}, NULL) AS {type_name})"
 
+    decimals = f"transform(cells, cell -> {number('cell', _PLAIN_DECIMAL, 'DOUBLE')})"
     columns = {
-        "station_id": number("STATION", _INTEGER, "BIGINT"),
+        "station_id": number(text("STATION"), _INTEGER, "BIGINT"),
         "station_name": f"nullif({text('NAME')}, '')",
         "state": f"nullif({text('STATE')}, '')",
-        "record_years": number("YRS", _INTEGER, "INT"),
-        **{column: number(label, _PLAIN_DECIMAL, "DOUBLE") for column, label in readings.items()},
+        "record_years": number(text("YRS"), _INTEGER, "INT"),
+        **{column: f"get(decimals, {labels.index(label)})" for column, label in readings.items()},
     }
     return (
         lines.where(f"file_name = {literal(file_name)} AND NOT {IS_HEADER} AND line_text != ''")
         .selectExpr("*", f"split(line_text, '{_SEPARATOR}') AS cells")
+        .selectExpr("*", f"{decimals} AS decimals")
         .selectExpr("*", *(f"{value} AS {column}" for column, value in columns.items()))
         .selectExpr(
             "*",

@@ -64,7 +64,10 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
-    """Per split, the name of its file and what turns a `read_order` into line number and id."""
+    """Per split, the name of its file and what turns a `read_order` into line number and id.
+
+    The windows see one row per split, which is 128 MB of text by default.
+    """
     parted_name = _decoded(_decoded("regexp_extract(file_path, '/file_name=([^/]+)/[^/]+$')"))
     own_name = _decoded("substring_index(file_path, '/', -1)")
     return (

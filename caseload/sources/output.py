@@ -45,7 +45,7 @@ class _Part(NamedTuple):
 
 
 class OutputTable:
-    """A folder with one writer at a time and any number of readers."""
+    """A folder that one job writes at a time and that any number of jobs read."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
@@ -88,10 +88,9 @@ class OutputTable:
 
     def has_batch(self, number: int) -> bool:
         """Whether the batch is in the table, by itself or within a later snapshot."""
-        return any(
-            number == part.number or (part.kind == _SNAPSHOT and number < part.number)
-            for part in self._live_parts()
-        )
+        snapshots = self._finished_parts(f"*-{_SNAPSHOT}-*")
+        is_folded = any(number <= snapshot.number for snapshot in snapshots)
+        return is_folded or bool(self._finished_parts(f"{number:010d}-{_BATCH}-*"))
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a numbered batch of rows, unless that batch has been added before."""
@@ -134,9 +133,9 @@ class OutputTable:
         reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         return reader.schema(schema).load(paths)
 
-    def _finished_parts(self) -> list[_Part]:
+    def _finished_parts(self, pattern: str = "*-*-*") -> list[_Part]:
         parts = []
-        for manifest in folders.matching_paths(self.spark, f"{self.path}/*-*-*/{_MANIFEST}"):
+        for manifest in folders.matching_paths(self.spark, f"{self.path}/{pattern}/{_MANIFEST}"):
             path = manifest.removesuffix(f"/{_MANIFEST}")
             number, kind, _ = path.rpartition("/")[2].split("-")
             parts.append(_Part(int(number), kind, path))

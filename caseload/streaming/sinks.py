@@ -5,14 +5,18 @@ unfinished one under the same number. The tables take each number once, so after
 resumes without losing or doubling rows.
 """
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from caseload.runtime import default_settings
+from caseload.runtime import temporary_settings
 from caseload.sources.workspace import Workspace
 
+# For state of a few thousand groups. Spark saves every partition in every batch, even an empty one.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 # For state that grows with the input and would outgrow the executors' heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +25,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, and must not pick up those of another.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -48,7 +55,7 @@ def run_batches(
 ) -> None:
     """Hand every micro-batch and its number to `write_batch`, and wait for the stream to end.
 
-    `settings` hold for this stream alone, and only where the session has none of its own.
+    `settings` hold for this stream alone; the session has its own back once the stream has started.
     """
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
     writer = (
@@ -57,7 +64,7 @@ def run_batches(
         .foreachBatch(write_batch)
         .trigger(**trigger)
     )
-    with default_settings(stream.sparkSession, settings or {}):
+    with _STARTING, temporary_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -83,7 +90,7 @@ def upsert_groups(
     name: str,
     keys: Sequence[str],
     pace: Pace,
-    settings: Mapping[str, str] | None = None,
+    settings: Mapping[str, str] = SMALL_STATE,
 ) -> DataFrame:
     """Keep a table current with a streaming aggregate, writing only the groups that changed."""
     table = workspace.table(name)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from caseload.errors import DataError, SchemaError
 from caseload.plans import ingest, stages
-from caseload.runtime import default_settings
+from caseload.runtime import temporary_settings
 from caseload.schema import CASE_FIELDS
 from caseload.sources.case_files import NULL_TOKENS
 from caseload.sources.lines import numbered, scan_files
@@ -53,7 +53,7 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
         ("z.csv.gz", 1, "packed"),
     ]
     with (
-        default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}),
+        temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}),
         numbered(scan_files(spark, tmp_path)) as lines,
     ):
         assert lines.rdd.getNumPartitions() > 5

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, as run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from caseload.cli import find_jobs
@@ -13,6 +15,7 @@ from caseload.plans import (
     stages_sql,
     stored_model_sql,
 )
+from caseload.runtime import concurrently
 from caseload.streaming import cases_sql, monitors_sql
 from tests.compare import assert_matches_sql
 
@@ -40,8 +43,15 @@ STATEMENTS = {
 }
 
 
+def compare(spark, name: str, data_dir: str) -> None:
+    try:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    except Exception as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    folders = (sample_dir, awkward_dir, empty_dir)
+    concurrently(spark, *(partial(compare, spark, name, data_dir) for data_dir in folders))

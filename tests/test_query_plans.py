@@ -6,13 +6,13 @@ import re
 
 import pytest
 
-from caseload.plans import cohort, holdout, inputs, quality
-from caseload.runtime import default_settings
+from caseload.plans import cohort, holdout, inputs, quality, stages, stored_model
+from caseload.runtime import temporary_settings
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -45,7 +45,7 @@ def test_a_profile_takes_one_scan_and_aggregates_before_it_shuffles(spark, sampl
 
 
 def test_enrichment_moves_no_case(spark, sample_dir):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = steps_of(inputs.read_enriched_outcomes(spark, sample_dir))
     assert steps.count("BroadcastHashJoin") == 2 and "Exchange" not in steps
 
@@ -55,3 +55,18 @@ def test_scores_are_only_sorted_within_ranges(spark, sample_dir, job):
     windows = re.findall(r"windowspecdefinition\((.*?), specified", plan_of(job(spark, sample_dir)))
     over_scores = [window for window in windows if "probability" in window]
     assert over_scores and all(window.startswith("value_range") for window in over_scores)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cohort.coded_cohort,
+        quality.retention_curve,
+        stages.feature_statistics,
+        stored_model.shapley_importance,
+    ],
+)
+def test_wide_plans_stay_within_what_the_jvm_compiles(spark, awkward_dir, job):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(spark, awkward_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -138,6 +139,22 @@ def test_the_stored_model_pairs_temperature_with_admission(spark, awkward_dir):
     assert values(partners.where("is_chosen"), "partner") == ["hosp_yn"]
 
 
+def test_the_chart_merges_the_cases_that_share_a_point(spark, awkward_dir):
+    each = stored_model.shapley_values(spark, awkward_dir).collect()
+    admitted = {row.case_id: row.feature_value for row in each if row.feature == "hosp_yn"}
+    points = defaultdict(list)
+    for row in each:
+        if row.feature == "avg_temp":
+            points[row.feature_value, admitted[row.case_id]].append(row.phi)
+
+    chart = stored_model.shapley_dependence_chart(spark, awkward_dir).collect()
+    assert len(chart) == len(points)
+    for row in chart:
+        phi = points[row.feature_value, row.partner_value]
+        found = row.cases, row.min_phi, row.mean_phi, row.max_phi
+        assert found == pytest.approx((len(phi), min(phi), np.mean(phi), max(phi)))
+
+
 def test_an_unused_feature_gets_nothing(spark, awkward_dir):
     dependence = stored_model.shapley_dependence(spark, awkward_dir, feature="avg_wind")
     assert set(values(dependence, "phi")) == {0}
