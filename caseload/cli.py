@@ -93,16 +93,17 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the top of its result. Returns 1 if the data made it fail."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    try:
+        arguments = job_arguments(options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caseload").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("caseload").config("spark.ui.enabled", "false")
-    for setting in options.conf:
-        key, _, value = setting.partition("=")
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    spark = _start_session(options.conf)
     try:
-        result = options.job(spark, **job_arguments(options))
+        result = options.job(spark, **arguments)
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -113,6 +114,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _start_session(settings: Sequence[str]) -> SparkSession:
+    builder = SparkSession.builder.appName("caseload").config("spark.ui.enabled", "false")
+    for setting in settings:
+        key, _, value = setting.partition("=")
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 

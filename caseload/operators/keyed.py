@@ -1,7 +1,9 @@
 """Keep one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,21 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null integer key within each Arrow batch.
+
+    On a stream, `dropDuplicates` shuffles every copy. Put before it, this keeps a flood of copies
+    from all landing in one task.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, places = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(places)
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `unwanted`. Null is a key like any other."""
     unwanted_keys = unwanted.selectExpr(*(f"{key} AS _unwanted_{key}" for key in keys))

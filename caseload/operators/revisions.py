@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from caseload.functions import gaps
 from caseload.functions.sql_text import named
 from caseload.operators.cohort import IS_CONFIRMED
-from caseload.operators.keyed import keep_greatest
+from caseload.operators.keyed import drop_nearby_copies, keep_greatest
+from caseload.runtime import end_compiled_stage
 from caseload.schema import CASE_FIELDS, STUDY_COLUMNS
 
 _PRECEDENCE = ("revised_at", "revision_id")
@@ -39,13 +40,18 @@ def open_ledger(register: DataFrame) -> DataFrame:
 
 
 def ledger_updates(ledger: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The new ledger row of every case that the revisions name.
+    """The revisions that take the place of a case's ledger row, or add one.
 
-    Only rows of earlier revisions can hold their ground, so the rest of the ledger is not read.
+    Only an earlier merge can hold a newer version, so the rest of the ledger is not read.
     """
-    revised_ids = revisions.select("case_id").distinct()
-    standing = ledger.where("revision_id IS NOT NULL").join(revised_ids, "case_id", "left_semi")
-    return deciding_revisions(revisions.unionByName(standing))
+    rank = f"struct({', '.join(_PRECEDENCE)})"
+    merged = ledger.where("revision_id IS NOT NULL").selectExpr("case_id", f"{rank} AS standing")
+    return (
+        deciding_revisions(revisions)
+        .join(merged, "case_id", "left")
+        .where(f"standing IS NULL OR {rank} > standing")
+        .selectExpr(*ledger.columns)
+    )
 
 
 def current_cases(ledger: DataFrame) -> DataFrame:
@@ -56,8 +62,8 @@ def current_cases(ledger: DataFrame) -> DataFrame:
 def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that revisions bring to a table of complete cases."""
     qualifies = f"NOT withdrawn AND {IS_CONFIRMED} AND {gaps.is_complete(revisions, STUDY_COLUMNS)}"
-    versions = revisions.selectExpr(
-        "case_id", *_PRECEDENCE, f"IF({qualifies}, {_ANSWERS}, NULL) AS revised"
+    versions = end_compiled_stage(revisions.selectExpr("*", f"{qualifies} AS is_fit")).selectExpr(
+        "case_id", *_PRECEDENCE, f"IF(is_fit, {_ANSWERS}, NULL) AS revised"
     )
     return (
         deciding_revisions(versions)
@@ -90,7 +96,7 @@ def latest_status(revisions: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     kept = ", ".join([*_PRECEDENCE, *fields])
     return (
-        revisions.selectExpr("case_id", *_PRECEDENCE, *fields)
+        drop_nearby_copies(revisions.selectExpr("case_id", *_PRECEDENCE, *fields), "revision_id")
         .dropDuplicates(["revision_id"])
         .groupBy("case_id")
         .agg(*named({"latest": f"max(struct({kept}))", "revisions": "count(*)"}))

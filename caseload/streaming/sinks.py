@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from caseload.errors import DataError
 from caseload.runtime import temporary_settings
+from caseload.sources.folders import matching_paths
 from caseload.sources.workspace import Workspace
 
 # For state of a few thousand groups. Spark saves every partition in every batch, even an empty one.
@@ -57,10 +59,13 @@ def run_batches(
 
     `settings` hold for this stream alone; the session has its own back once the stream has started.
     """
+    checkpoint = workspace.path(f"checkpoints/{name}")
+    if not matching_paths(workspace.spark, checkpoint) and workspace.table(name).exists():
+        raise DataError(f"{checkpoint} is gone, so new batches would be taken for old ones")
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(**trigger)
     )

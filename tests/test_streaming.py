@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caseload.errors import DataError
 from caseload.sources.output import OutputTable
 from caseload.sources.workspace import Workspace
 from caseload.streaming import cases, cases_sql, monitors, monitors_sql
@@ -16,6 +17,7 @@ from tests.tables import (
     add_rows,
     case,
     case_line,
+    revision,
     values,
     write_data_folder,
     write_files,
@@ -93,3 +95,17 @@ def test_arriving_cases_without_a_lookup_row_are_kept_and_listed(spark, tmp_path
         (2, "counties", "9"),
         (3, "station_wind", "NH"),
     ]
+
+
+def test_a_flood_of_copies_counts_as_one_revision(spark, tmp_path):
+    feed = [revision(2, 1, 9, death_yn="Yes")] * 25_000 + [revision(3, 1, 4)]
+    settings = spark.conf.getAll
+    status = monitors.stream_case_revisions(spark, write_data_folder(tmp_path, case_revisions=feed))
+    assert values(status, "revision_id", "death_yn", "revisions") == [(2, "Yes", 2)]
+    assert spark.conf.getAll == settings
+
+
+def test_a_stream_refuses_a_table_without_its_checkpoint(spark, awkward_dir, tmp_path):
+    Workspace(spark, tmp_path).table("weekly_outcomes").append(spark.range(1), 0)
+    with pytest.raises(DataError, match="is gone"):
+        monitors.stream_weekly_outcomes(spark, awkward_dir, tmp_path)
