@@ -60,14 +60,18 @@ def current_cases(ledger: DataFrame) -> DataFrame:
 
 
 def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that revisions bring to a table of complete cases."""
+    """The inserts, updates and deletes that revisions bring to a table of complete cases.
+
+    The table is first narrowed to the revised ids. While those are few, it need not be shuffled.
+    """
+    touched = stage.join(revisions.select("case_id").distinct(), "case_id", "left_semi")
     qualifies = f"NOT withdrawn AND {IS_CONFIRMED} AND {gaps.is_complete(revisions, STUDY_COLUMNS)}"
     versions = end_compiled_stage(revisions.selectExpr("*", f"{qualifies} AS is_fit")).selectExpr(
         "case_id", *_PRECEDENCE, f"IF(is_fit, {_ANSWERS}, NULL) AS revised"
     )
     return (
         deciding_revisions(versions)
-        .join(stage.selectExpr("case_id", f"{_ANSWERS} AS staged"), "case_id", "left")
+        .join(touched.selectExpr("case_id", f"{_ANSWERS} AS staged"), "case_id", "left")
         .where("revised IS DISTINCT FROM staged")
         .selectExpr(
             "case_id",

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseload.errors import DataError
 from caseload.functions.sql_text import literal, named, over, stack
@@ -71,9 +70,11 @@ def _last_lots(
     )
 
 
-def _membership_tests(rows: DataFrame, row_lot: str, quotas: Mapping[str, str]) -> dict[str, str]:
+def _membership_tests(
+    rows: DataFrame, row_lot: str, quotas: Mapping[str, str], eligible: str = "true"
+) -> dict[str, str]:
     """For each quota that is positive and can be met, the condition for being drawn."""
-    last_lots = _last_lots(rows, row_lot, quotas).collect()
+    last_lots = _last_lots(rows, row_lot, quotas, eligible=eligible).collect()
     return {name: f"{row_lot} <= {last_lot}L" for name, last_lot in last_lots}
 
 
@@ -136,16 +137,12 @@ def mark_balanced(
     The outcome must be 0 or 1 and the group columns not null. In a group with fewer survivors
     than deaths no row is marked.
     """
-    row_lot = lot(key, seed, "balance")
-    groups = list(by) or ["_all_rows"]
-    grouped = rows if by else rows.withColumn("_all_rows", F.lit(True))
-    quota = {"survivors": "group_rows - eligible_rows"}
-    last_lots = _last_lots(grouped, row_lot, quota, groups, eligible=f"{OUTCOME} = 0")
-    return (
-        Lookup.measure(last_lots.drop("quota_name"), groups)
-        .attach(grouped)
-        .selectExpr(
-            *rows.columns,
-            f"last_lot IS NOT NULL AND ({OUTCOME} = 1 OR {row_lot} <= last_lot) AS in_balanced",
-        )
-    )
+    row_lot, survived = lot(key, seed, "balance"), f"({OUTCOME} = 0)"
+    quota = {"deaths": "group_rows - eligible_rows"}
+    if not by:
+        is_drawn = _membership_tests(rows, row_lot, quota, survived).get("deaths")
+        is_marked = f"NOT {survived} OR {is_drawn}" if is_drawn else "false"
+        return rows.selectExpr("*", f"{is_marked} AS in_balanced")
+    last_lots = Lookup.measure(_last_lots(rows, row_lot, quota, by, survived), by)
+    is_marked = f"last_lot IS NOT NULL AND (NOT {survived} OR {row_lot} <= last_lot)"
+    return last_lots.attach(rows).selectExpr(*rows.columns, f"{is_marked} AS in_balanced")

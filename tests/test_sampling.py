@@ -63,6 +63,13 @@ def test_balancing_takes_the_survivors_with_the_lowest_lots(spark):
     )
 
 
+@pytest.mark.parametrize(("deaths", "marked"), [(0, 0), (3, 6), (5, 10), (6, 0)])
+def test_balancing_without_groups(spark, deaths, marked):
+    rows = spark.range(10).selectExpr("id", f"int(id < {deaths}) AS death_yn")
+    balanced = sampling.mark_balanced(rows, "id").where("in_balanced")
+    assert values(balanced, "death_yn") == sorted([0, 1] * (marked // 2))
+
+
 def test_a_trial_short_of_survivors_is_reported(spark, awkward_dir, tmp_path):
     balanced = holdout.balanced_holdout(spark, awkward_dir)
     sizes = Counter(values(balanced, "trial_id", "death_yn"))
