@@ -29,27 +29,48 @@ def has_gap_kind(frame: DataFrame, column: str, kind: str) -> str:
 
 def is_filled(frame: DataFrame, column: str) -> str:
     """True where the cell holds no gap of any kind; never null."""
-    return f"({column} IS NOT NULL AND {_is_answer(frame, column)})"
+    words = GAP_WORDS.values() if is_text(frame, column) else ()
+    tests = [f"{column} IS NOT NULL", *(f"{column} != {literal(word)}" for word in words)]
+    return f"({' AND '.join(tests)})"
 
 
 def gap_as_null(frame: DataFrame, column: str) -> str:
     """The cell, with every kind of gap turned into null."""
-    return f"IF({_is_answer(frame, column)}, {column}, NULL)"
+    if not is_text(frame, column):
+        return column
+    is_word = " OR ".join(has_gap_kind(frame, column, kind) for kind in GAP_WORDS)
+    return f"IF({is_word}, NULL, {column})"
 
 
 def is_complete(frame: DataFrame, columns: Iterable[str]) -> str:
-    """True where none of the columns holds a gap; never null."""
+    """A filter, which Spark can push into a scan, for rows without a gap in any of the columns."""
     return f"({' AND '.join(is_filled(frame, column) for column in columns)})"
 
 
-def filled_cells(frame: DataFrame, columns: Iterable[str]) -> str:
-    """How many of the columns hold no gap in this row."""
-    ones = (f"IF({_is_answer(frame, column)}, 1, 0)" for column in columns)
-    return f"({' + '.join(ones)})"
+def has_gap(frame: DataFrame, columns: Iterable[str]) -> str:
+    """The opposite of `is_complete`, as a value to select or group by."""
+    cells = _as_words(frame, columns)
+    searches = (f"array_contains({cells}, {literal(word)})" for word in GAP_WORDS.values())
+    return f"({' OR '.join(searches)})"
 
 
-def _is_answer(frame: DataFrame, column: str) -> str:
-    """`is_filled`, except that null text gives null. NOT IN would generate much longer code."""
-    if not is_text(frame, column):
-        return f"{column} IS NOT NULL"
-    return " AND ".join(f"{column} != {literal(word)}" for word in GAP_WORDS.values())
+def filled_cells(frame: DataFrame, columns: Iterable[str]) -> str:
+    """How many of the columns hold no gap in this row."""
+    cells = _as_words(frame, columns)
+    for word in GAP_WORDS.values():
+        cells = f"array_remove({cells}, {literal(word)})"
+    return f"size({cells})"
+
+
+def _as_words(frame: DataFrame, columns: Iterable[str]) -> str:
+    """The cells as an array of text in which every gap, null too, is one of `GAP_WORDS`.
+
+    A loop over an array generates a third of the code that a test per column does, so the JVM
+    compiles it sooner and a wide projection stays below the size at which it gives up.
+    """
+    gap = literal(GAP_WORDS["missing"])
+    cells = (
+        f"coalesce({column}, {gap})" if is_text(frame, column) else f"nvl2({column}, '', {gap})"
+        for column in columns
+    )
+    return f"array({', '.join(cells)})"

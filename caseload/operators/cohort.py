@@ -90,7 +90,7 @@ def attrition(register: DataFrame, excluded_states: Sequence[str] = EXCLUDED_STA
     steps = {
         "reported": "true",
         "confirmed": IS_CONFIRMED,
-        "complete": gaps.is_complete(register, STUDY_COLUMNS),
+        "complete": f"NOT {gaps.has_gap(register, STUDY_COLUMNS)}",
         "in_area": is_none_of("res_state", excluded_states),
         "labelled": HAS_OUTCOME,
     }

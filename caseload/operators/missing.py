@@ -27,9 +27,17 @@ def nullify_gaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({column: F.expr(gaps.gap_as_null(rows, column)) for column in columns})
 
 
-def with_filled_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `filled_cells`, the number of the columns without a gap."""
-    return rows.withColumn("filled_cells", F.expr(gaps.filled_cells(rows, columns)))
+def nullify_and_count(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`nullify_gaps`, and `filled_cells` as the number left. Both share one test of each cell."""
+    tests = {column: gaps.is_filled(rows, column) for column in columns}
+    results = {column: f"IF({test}, {column}, NULL)" for column, test in tests.items()}
+    results["filled_cells"] = " + ".join(f"int({test})" for test in tests.values())
+    return rows.withColumns({name: F.expr(result) for name, result in results.items()})
+
+
+def with_completeness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `is_complete`, true where none of the columns holds a gap."""
+    return rows.selectExpr("*", f"NOT {gaps.has_gap(rows, columns)} AS is_complete")
 
 
 def gap_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

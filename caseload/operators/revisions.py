@@ -8,11 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseload.functions import gaps
 from caseload.functions.sql_text import named
 from caseload.operators.cohort import IS_CONFIRMED
 from caseload.operators.keyed import drop_nearby_copies, keep_greatest
-from caseload.runtime import end_compiled_stage
+from caseload.operators.missing import with_completeness
 from caseload.schema import CASE_FIELDS, STUDY_COLUMNS
 
 _PRECEDENCE = ("revised_at", "revision_id")
@@ -65,9 +64,9 @@ def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
     The table is first narrowed to the revised ids. While those are few, it need not be shuffled.
     """
     touched = stage.join(revisions.select("case_id").distinct(), "case_id", "left_semi")
-    qualifies = f"NOT withdrawn AND {IS_CONFIRMED} AND {gaps.is_complete(revisions, STUDY_COLUMNS)}"
-    versions = end_compiled_stage(revisions.selectExpr("*", f"{qualifies} AS is_fit")).selectExpr(
-        "case_id", *_PRECEDENCE, f"IF(is_fit, {_ANSWERS}, NULL) AS revised"
+    qualifies = f"NOT withdrawn AND {IS_CONFIRMED} AND is_complete"
+    versions = with_completeness(revisions, STUDY_COLUMNS).selectExpr(
+        "case_id", *_PRECEDENCE, f"IF({qualifies}, {_ANSWERS}, NULL) AS revised"
     )
     return (
         deciding_revisions(versions)

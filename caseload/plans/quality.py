@@ -32,8 +32,7 @@ def numeric_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def gaps_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn 'Unknown' and 'Missing' into null and count each case's filled study columns."""
-    counted = missing.with_filled_cells(read_confirmed(spark, data_dir), STUDY_COLUMNS)
-    return missing.nullify_gaps(counted, STUDY_COLUMNS)
+    return missing.nullify_and_count(read_confirmed(spark, data_dir), STUDY_COLUMNS)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +102,5 @@ def complete_case_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     Keeping only complete cases is harmless if gaps fall at random, and then the shares agree.
     """
     compared = ["race_ethnicity_combined", "sex", "age_group", *FLAGS]
-    cases = read_confirmed(spark, data_dir)
-    return frequencies.compare_selection(cases, compared, gaps.is_complete(cases, STUDY_COLUMNS))
+    cases = missing.with_completeness(read_confirmed(spark, data_dir), STUDY_COLUMNS)
+    return frequencies.compare_selection(cases, compared, "is_complete")

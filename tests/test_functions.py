@@ -1,5 +1,6 @@
 import math
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -45,6 +46,15 @@ def test_gaps_are_whole_cells(spark):
     assert apply(spark, gaps.gap_as_null(texts, "cell"), cells) == cells
 
 
+def test_the_tests_for_a_complete_row_agree(spark):
+    texts, types = [None, "Unknown", "Missing", "a"], {"x": "string", "y": "string", "n": "int"}
+    rows = local_frame(spark, product(texts, texts, [None, 0]), types)
+    tests = (test(rows, [*types]) for test in (gaps.is_complete, gaps.has_gap, gaps.filled_cells))
+    for x, y, n, *found in rows.selectExpr("*", *tests).collect():
+        filled = (x == "a") + (y == "a") + (n == 0)
+        assert found == [filled == 3, filled < 3, filled]
+
+
 def test_celsius(spark):
     degrees = {32.0: 0.0, 212.0: 100.0, -40.0: -40.0}
     assert apply(spark, coding.celsius("cell"), degrees, "double") == degrees

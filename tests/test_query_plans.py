@@ -61,6 +61,8 @@ def test_scores_are_only_sorted_within_ranges(spark, sample_dir, job):
     "job",
     [
         cohort.coded_cohort,
+        quality.complete_case_bias,
+        quality.gaps_to_null,
         quality.retention_curve,
         stages.feature_statistics,
         stored_model.shapley_importance,
