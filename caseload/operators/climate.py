@@ -40,7 +40,17 @@ def station_readings(wide_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _mean_of(measure: str) -> str:
-    return f"bround(avg(IF(measure = {literal(measure)}, reading, NULL)), 2)"
+    """The mean of a measure's readings as they are written, rounded half-even to two decimals.
+
+    A sum of doubles would tip a tie such as 6.575 either way, depending on the order of the rows.
+    It serves only if a reading is too large for a decimal.
+    """
+    reading = f"IF(measure = {literal(measure)}, reading, NULL)"
+    exact = f"try_cast({reading} AS DECIMAL(26, 14))"
+    return (
+        f"IF(count({exact}) = count({reading}), "
+        f"double(bround(try_divide(sum({exact}), count({exact})), 2)), bround(avg({reading}), 2))"
+    )
 
 
 def monthly_climate(readings: DataFrame) -> DataFrame:

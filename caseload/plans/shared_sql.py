@@ -68,7 +68,7 @@ READINGS = "readings AS ({})".format(
     )
 )
 
-MEAN = """round_even(100 * sum(reading) FILTER (measure = '{0}')
+MEAN = """round_even((100 * sum(reading::DECIMAL(18, 6)) FILTER (measure = '{0}'))::DOUBLE
     / count(reading) FILTER (measure = '{0}'), 0) / 100"""
 
 CLIMATE = f"""climate AS (
