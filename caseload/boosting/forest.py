@@ -7,8 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Limits of a model. They bound what is sent to every task, and let a node's number fit 16 bits.
+# The deepest tree whose nodes can be numbered in 16 bits.
 MAX_DEPTH = 15
+
+# A model is sent to every task, so loading refuses a larger one unless it is told otherwise.
 MAX_NODES = 1_000_000
 
 # Trees ask the same few questions again and again, so a batch keeps the answers to so many.

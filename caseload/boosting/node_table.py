@@ -38,14 +38,14 @@ def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
     return local_frame(spark, rows, _NODE_TYPES).coalesce(1)
 
 
-def from_node_table(nodes: DataFrame) -> Forest:
+def from_node_table(nodes: DataFrame, max_nodes: int = MAX_NODES) -> Forest:
     """Load a model over the features that it splits on, in the order of their names.
 
     Fails unless the trees are whole, within the size limits and on features that cases have.
     """
-    rows = nodes.selectExpr(*_NODE_TYPES).limit(MAX_NODES + 1).collect()
-    if len(rows) > MAX_NODES:
-        raise ModelError(f"the model has more than {MAX_NODES} nodes")
+    rows = nodes.selectExpr(*_NODE_TYPES).limit(max_nodes + 1).collect()
+    if len(rows) > max_nodes:
+        raise ModelError(f"the model has more than {max_nodes} nodes; see max_nodes")
     rows_of_tree: dict[int, dict[int, Row]] = defaultdict(dict)
     for row in rows:
         if any(cell is None or cell != cell for cell in row):
@@ -83,7 +83,7 @@ def _assemble(tree_no: int, rows: dict[int, Row], positions: dict[str, int]) ->
 
 
 def save_model(
-    workspace: Workspace, name: str, forest: Forest, settings: Settings | None = None
+    workspace: Workspace, name: str, forest: Forest, settings: Settings | None = None, **details
 ) -> DataFrame:
     """Store the nodes together with the ordered feature names and, if known, the settings."""
     return workspace.write(
@@ -91,10 +91,11 @@ def save_model(
         to_node_table(workspace.spark, forest),
         feature_names=forest.feature_names,
         settings=settings and asdict(settings),
+        **details,
     )
 
 
-def load_model(workspace: Workspace, name: str) -> Forest:
+def load_model(workspace: Workspace, name: str, max_nodes: int = MAX_NODES) -> Forest:
     """Load a saved model, reading the same feature array as when it was saved."""
     table = workspace.table(name)
-    return from_node_table(table.read()).with_features(table.details()["feature_names"])
+    return from_node_table(table.read(), max_nodes).with_features(table.details()["feature_names"])

@@ -22,6 +22,7 @@ from caseload.plans import (
     modelling,
     quality,
     revisions,
+    robustness,
     stages,
     stored_model,
     study,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     stages,
     revisions,
     modelling,
+    robustness,
     holdout,
     stored_model,
     cases,

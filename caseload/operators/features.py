@@ -7,11 +7,12 @@ indicator names make poor column names.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.errors import DataError, ModelError
-from caseload.functions.sql_text import literal, named
+from caseload.functions.sql_text import literals, named, stack
 from caseload.functions.statistics import correlation
 from caseload.runtime import end_compiled_stage, local_frame
 from caseload.schema import EXPOSURES, OUTCOME, PREDICTOR_FLAGS
@@ -19,47 +20,73 @@ from caseload.schema import EXPOSURES, OUTCOME, PREDICTOR_FLAGS
 NUMERIC_FEATURES = ("sex", *PREDICTOR_FLAGS, *EXPOSURES)
 CATEGORIES = ("race_ethnicity_combined", "age_group")
 
-# More levels than this mean that a category holds free text, which no encoding would rescue.
-MAX_LEVELS = 1_000
+# Where sex has indicators instead of its 0/1 code, they are read from this copy of the answer.
+WRITTEN_SEX = "sex_as_written"
 
+# Every level lengthens every case's array; more than this suggest that a category holds free text.
+MAX_LEVELS = 10_000
+
+
+def with_written_sex(cases: DataFrame) -> DataFrame:
+    """Keep a copy of the sex of uncoded cases, which coding leaves as it is."""
+    return cases.selectExpr("*", f"sex AS {WRITTEN_SEX}")
+
+
+def _column_of(category: str) -> str:
+    return WRITTEN_SEX if category == "sex" else category
 
-def learn_feature_names(cases: DataFrame) -> list[str]:
-    """The numeric features, then an indicator for every non-null value of each category."""
-    levels = (
-        cases.unpivot([], list(CATEGORIES), "category", "level")
-        .where("level IS NOT NULL")
-        .distinct()
-        .limit(MAX_LEVELS + 1)
-        .collect()
-    )
-    if len(levels) > MAX_LEVELS:
-        raise DataError(f"{' and '.join(CATEGORIES)} have more than {MAX_LEVELS} distinct values")
-    levels.sort(key=lambda row: (CATEGORIES.index(row.category), row.level))
-    return [*NUMERIC_FEATURES, *(f"{category}_{level}" for category, level in levels)]
+
+def learn_feature_names(
+    cases: DataFrame, sex_levels: bool = False, max_levels: int = MAX_LEVELS
+) -> list[str]:
+    """The numeric features, then an indicator for every non-null value of each category.
+
+    With `sex_levels`, sex is the last category instead of a numeric feature. The levels are
+    collected, so more than `max_levels` are refused.
+    """
+    categories = [*CATEGORIES, "sex"] if sex_levels else list(CATEGORIES)
+    cells = [(str(place), _column_of(category)) for place, category in enumerate(categories)]
+    found = cases.selectExpr(stack(cells, ["place", "level"])).dropna().distinct()
+    levels = sorted(found.limit(max_levels + 1).collect())
+    if len(levels) > max_levels:
+        names = " and ".join(categories)
+        raise DataError(f"{names} have more than {max_levels} distinct values; see max_levels")
+    numeric = (name for name in NUMERIC_FEATURES if name not in categories)
+    return [*numeric, *(f"{categories[place]}_{level}" for place, level in levels)]
 
 
 def variable_of(feature: str) -> str:
     """The column of the enriched cases that a feature is computed from."""
     if feature in NUMERIC_FEATURES:
         return feature
-    for category in CATEGORIES:
+    for category in (*CATEGORIES, "sex"):
         if feature.startswith(f"{category}_"):
             return category
     raise ModelError(f"unknown feature {feature!r}")
 
 
-def feature_value(feature: str) -> str:
-    """The feature as an expression over enriched cases. A null category gives all zeros."""
-    variable = variable_of(feature)
-    if variable == feature:
-        return f"double({feature})"
-    return f"double({variable} <=> {literal(feature.removeprefix(f'{variable}_'))})"
+def _category_of(feature: str) -> str | None:
+    return None if feature in NUMERIC_FEATURES else variable_of(feature)
+
+
+def _values(category: str | None, features: list[str]) -> str:
+    """Some numeric features, or some indicators of one category, as an array.
+
+    The indicators are a window onto one constant array with a single 1, placed by the index of the
+    case's level, so their number does not lengthen the code. A null or other level gives all zeros.
+    """
+    if not category:
+        return f"array({', '.join(f'double({feature})' for feature in features)})"
+    count, levels = len(features), literals(name.removeprefix(f"{category}_") for name in features)
+    index = f"coalesce(int(array_position(array({levels}), {_column_of(category)})), 0)"
+    lone_one = f"array_repeat(0D, {count - 1}) || array(1D) || array_repeat(0D, {count})"
+    return f"slice({lone_one}, {count + 1} - {index}, {count})"
 
 
 def encode(enriched: DataFrame, feature_names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns in `keep`, and the named features as the array `features`."""
-    values = ", ".join(map(feature_value, feature_names))
-    features = f"CAST(array({values}) AS ARRAY<DOUBLE>) AS features"
+    parts = (_values(category, list(run)) for category, run in groupby(feature_names, _category_of))
+    features = f"CAST(concat({', '.join(parts) or 'array()'}) AS ARRAY<DOUBLE>) AS features"
     return end_compiled_stage(enriched).selectExpr(*keep, features)
 
 

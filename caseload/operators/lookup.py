@@ -1,17 +1,17 @@
 """Join a large, skewed table to a lookup whose size has been measured."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.runtime import parallelism
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Beyond the broadcast limits, the rows of each key are joined in this many places.
-_SALTS = 32
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -54,8 +54,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """A 'left' or 'inner' join in which the facts of one key are spread over many tasks.
 
     A fact's salt comes from the partition it is in. That parts even identical rows, and a retried
-    task gives its rows the same salt again.
+    task gives its rows the same salt again. There are enough salts for a key with a third of all
+    facts to fill a third of the tasks.
     """
-    salted = facts.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    salts = math.ceil(parallelism(facts.sparkSession) / 3)
+    salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -58,19 +58,35 @@ def current_cases(ledger: DataFrame) -> DataFrame:
     return ledger.where("NOT withdrawn").selectExpr("case_id", "revision_id", *CASE_FIELDS)
 
 
-def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that revisions bring to a table of complete cases.
+def revised_register(register: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The register after its `deciding_revisions`."""
+    unrevised = register.join(deciding.select("case_id"), "case_id", "left_anti")
+    return unrevised.unionByName(current_cases(deciding).drop("revision_id"))
+
+
+def arrivals(reported: DataFrame, stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """The reported cases that a stored table lacks or holds otherwise, unless they are revised."""
+    content = f"xxhash64(to_json(struct({', '.join(reported.columns)}))) AS content"
+    return (
+        reported.selectExpr("*", content)
+        .join(stored.selectExpr("case_id", content), ["case_id", "content"], "left_anti")
+        .join(revised.select("case_id"), "case_id", "left_anti")
+        .selectExpr(*reported.columns)
+    )
+
+
+def stage_changes(stage: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that `deciding_revisions` bring to the complete cases.
 
     The table is first narrowed to the revised ids. While those are few, it need not be shuffled.
     """
-    touched = stage.join(revisions.select("case_id").distinct(), "case_id", "left_semi")
+    touched = stage.join(deciding.select("case_id"), "case_id", "left_semi")
     qualifies = f"NOT withdrawn AND {IS_CONFIRMED} AND is_complete"
-    versions = with_completeness(revisions, STUDY_COLUMNS).selectExpr(
-        "case_id", *_PRECEDENCE, f"IF({qualifies}, {_ANSWERS}, NULL) AS revised"
+    versions = with_completeness(deciding, STUDY_COLUMNS).selectExpr(
+        "case_id", "revision_id", f"IF({qualifies}, {_ANSWERS}, NULL) AS revised"
     )
     return (
-        deciding_revisions(versions)
-        .join(touched.selectExpr("case_id", f"{_ANSWERS} AS staged"), "case_id", "left")
+        versions.join(touched.selectExpr("case_id", f"{_ANSWERS} AS staged"), "case_id", "left")
         .where("revised IS DISTINCT FROM staged")
         .selectExpr(
             "case_id",
@@ -83,13 +99,6 @@ def stage_changes(stage: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(stage: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table of complete cases after its `stage_changes`."""
-    unchanged = stage.join(changes.select("case_id"), "case_id", "left_anti")
-    entering = changes.where("change_type != 'delete'").selectExpr(*stage.columns)
-    return unchanged.unionByName(entering)
-
-
 def latest_status(revisions: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per case, some fields of its deciding revision and its number of distinct revisions.
 

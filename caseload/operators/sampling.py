@@ -123,6 +123,16 @@ def with_split(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
+def with_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `fold_no`, from 1, dealing the rows at random into folds that differ by one at most."""
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    quotas = {str(n): f"(group_rows * {n} + {folds - 1}) DIV {folds}" for n in range(1, folds)}
+    tests = _membership_tests(rows, lot(key, seed, "folds"), quotas)
+    branches = " ".join(f"WHEN {tests.get(number, 'false')} THEN {number}" for number in quotas)
+    return rows.selectExpr("*", f"CASE {branches} ELSE {folds} END AS fold_no")
+
+
 def class_sizes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`deaths` and `survivors` of each group, from a 0/1 outcome."""
     sizes = {"deaths": f"count_if({OUTCOME} = 1)", "survivors": f"count_if({OUTCOME} = 0)"}

@@ -15,9 +15,9 @@ from caseload.plans.inputs import read_counties
 from caseload.runtime import concurrently
 from caseload.sources import case_files
 from caseload.sources.climate_files import parse_station_lines
-from caseload.sources.county_file import read_county_file
+from caseload.sources.county_file import parse_county_lines
 from caseload.sources.folders import fingerprint
-from caseload.sources.lines import numbered, scan_files
+from caseload.sources.lines import numbered, scan_files, skipped_files
 from caseload.sources.tables import create_table, read_table, table_path
 from caseload.sources.workspace import Workspace
 
@@ -25,16 +25,34 @@ CASE_RECORDS = "case_records"
 STATION_READINGS = "station_readings"
 
 
+def report_skipped_files(workspace: Workspace, folder: str, strict: bool = False) -> DataFrame:
+    """Store the files of a folder that Spark will not read under their present names."""
+    skipped = skipped_files(workspace.spark, folder)
+    return workspace.report("skipped_files", skipped, "files hidden by a leading _ or .", strict)
+
+
 @contextmanager
-def _accepted_cases(workspace: Workspace, case_dir: str, strict: bool) -> Iterator[DataFrame]:
-    """The readable records of the case files, once everything else has been reported."""
+def _checked_delivery(
+    workspace: Workspace, case_dir: str, strict: bool
+) -> Iterator[case_files.Delivery]:
+    """The case files, once all but their readable records has been reported."""
     with case_files.open_delivery(scan_files(workspace.spark, case_dir)) as delivery:
         concurrently(
             workspace.spark,
+            partial(report_skipped_files, workspace, case_dir, strict),
             partial(workspace.report, "bad_headers", delivery.bad_headers, "wrong headers", strict),
             partial(workspace.report, "rejected_case_lines", delivery.rejected, "unreadable lines"),
         )
-        yield delivery.records
+        yield delivery
+
+
+@contextmanager
+def _accepted_counties(workspace: Workspace, county_file: str, strict: bool) -> Iterator[DataFrame]:
+    """The county file as a table, once its unreadable lines have been reported."""
+    with numbered(scan_files(workspace.spark, county_file)) as lines:
+        file = parse_county_lines(lines)
+        workspace.report("rejected_county_lines", file.rejected, "unreadable lines", strict)
+        yield file.counties
 
 
 @contextmanager
@@ -47,8 +65,8 @@ def _accepted_stations(workspace: Workspace, climate_dir: str) -> Iterator[dict[
 
 
 def _write_case_records(workspace: Workspace, case_dir: str, strict: bool) -> DataFrame:
-    with _accepted_cases(workspace, case_dir, strict) as records:
-        return workspace.write(CASE_RECORDS, records.drop("line_id"))
+    with _checked_delivery(workspace, case_dir, strict) as delivery:
+        return workspace.write(CASE_RECORDS, delivery.records)
 
 
 def _write_station_readings(workspace: Workspace, climate_dir: str) -> DataFrame:
@@ -74,7 +92,8 @@ def load_case_files(
     """Load a folder of comma-separated case files as the table `case_records`.
 
     Unreadable lines go to `rejected_case_lines` with their file, line number and the reason. A
-    file with an unexpected header is reported, and fails the job in strict mode.
+    file with an unexpected header is reported, as is one that cannot be read because its name
+    begins with `_` or `.`. Either fails the job in strict mode.
     """
     return _write_case_records(Workspace(spark, out_dir), case_dir, strict)
 
@@ -102,9 +121,13 @@ def load_county_dimension(
 def load_county_file(
     spark: SparkSession, county_file: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Store the published, comma-separated county file as a lookup with one row per code."""
-    counties = read_county_file(spark, county_file)
-    return _write_county_lookup(Workspace(spark, out_dir), counties, strict)
+    """Store the published, comma-separated county file as a lookup with one row per code.
+
+    Unreadable lines go to `rejected_county_lines`. They, and repeated codes, fail a strict load.
+    """
+    workspace = Workspace(spark, out_dir)
+    with _accepted_counties(workspace, county_file, strict) as counties:
+        return _write_county_lookup(workspace, counties, strict)
 
 
 def import_study_files(
@@ -123,13 +146,12 @@ def import_study_files(
     one row per table, with its size.
     """
     workspace = Workspace(spark, f"{data_dir}/import")
-    counties = read_county_file(spark, county_file)
     with (
+        _accepted_counties(workspace, county_file, strict) as counties,
         _accepted_stations(workspace, climate_dir) as stations,
-        _accepted_cases(workspace, case_dir, strict) as records,
+        _checked_delivery(workspace, case_dir, strict) as delivery,
     ):
-        register = records.withColumnRenamed("line_id", "case_id")
-        tables = {"case_reports": register, **stations, "counties": counties}
+        tables = {"case_reports": delivery.register(), **stations, "counties": counties}
         creations = (partial(create_table, data_dir, *table) for table in tables.items())
         stored = dict(zip(tables, concurrently(spark, *creations), strict=True))
     sizes = (

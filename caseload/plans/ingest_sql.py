@@ -6,21 +6,23 @@ from caseload.schema import CASE_FIELDS
 NULL_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null')"
 
 # A line is cut into fields that each end in a comma; it is whole if nothing is left over.
-JUDGED_CASE_LINES = f'''
+CUT_LINES = '''
 cut AS (
     SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",][^,]*|),') AS pieces
-    FROM case_file_lines),
+    FROM {}),
 unquoted AS (
     SELECT *, [CASE WHEN piece[1] = '"' THEN replace(piece[2:-3], '""', '"') ELSE piece[:-2] END
         FOR piece IN pieces] AS cells
-    FROM cut),
+    FROM cut)'''
+
+JUDGED_CASE_LINES = f"""{CUT_LINES.format("case_file_lines")},
 judged AS (
     SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN line_text = '' THEN 'empty'
         WHEN len(cells) <> 32 OR array_to_string(pieces, '') <> line_text || ',' THEN 'malformed'
         WHEN cells[28] IN {NULL_TOKENS} THEN 'accepted'
         WHEN regexp_full_match(cells[28], '[0-9]{{1,18}}([.]0)?') THEN 'accepted'
         ELSE 'bad_code' END AS verdict
-    FROM unquoted)'''
+    FROM unquoted)"""
 
 _HEADER = ",".join(CASE_FIELDS)
 CASE_FILE_AUDIT = f"""WITH {JUDGED_CASE_LINES}

@@ -1,20 +1,77 @@
 """The starting points that many jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.boosting.forest import Forest
-from caseload.boosting.node_table import from_node_table
-from caseload.operators import climate, cohort
+from caseload.boosting.forest import MAX_NODES, Forest
+from caseload.boosting.node_table import from_node_table, load_model
+from caseload.operators import climate, cohort, revisions
+from caseload.operators.counties import populated
 from caseload.operators.enrichment import Exposures
+from caseload.operators.features import MAX_LEVELS, with_written_sex
 from caseload.operators.metrics import usable_predictions
 from caseload.runtime import concurrently
 from caseload.schema import STATION_TABLES
 from caseload.sources.folders import fingerprint
 from caseload.sources.tables import read_table, table_path
+from caseload.sources.workspace import Workspace
+
+MODEL = "model"
+KNOWN_REVISIONS = "known_revisions"
+
+
+@dataclass(frozen=True)
+class Choices:
+    """What is open to choice in preparing the cohort. The defaults are the study's own.
+
+    `known_density` discards counties without a positive population, so that their cases get a null
+    density instead of -99. `sex_levels` gives every written sex an indicator, in place of 0/1.
+    `revised` applies the revisions to the register. `max_levels` bounds the number of indicators.
+    """
+
+    excluded_states: Sequence[str] = cohort.EXCLUDED_STATES
+    known_density: bool = False
+    sex_levels: bool = False
+    revised: bool = False
+    max_levels: int = MAX_LEVELS
+
+    def counties(self, counties: DataFrame) -> DataFrame:
+        """The county rows in which densities are looked up."""
+        return populated(counties) if self.known_density else counties
+
+    def cases(self, cases: DataFrame) -> DataFrame:
+        """The cases of the study area, ready to be enriched."""
+        in_area = cohort.in_study_area(cases, self.excluded_states)
+        return with_written_sex(in_area) if self.sex_levels else in_area
+
+
+STUDY_CHOICES = Choices()
+
+
+@dataclass(frozen=True)
+class ModelSource:
+    """Which model a job applies: that which a fit saved in `model_dir`, or else `model_nodes`."""
+
+    model_dir: str | None = None
+    max_nodes: int = MAX_NODES
+
+    def load(self, spark: SparkSession, data_dir: str) -> Forest:
+        """The model, checked to be whole and to use known features."""
+        if self.model_dir:
+            return load_model(Workspace(spark, self.model_dir), MODEL, self.max_nodes)
+        return from_node_table(read_table(spark, data_dir, "model_nodes"), self.max_nodes)
+
+    def choices(self, spark: SparkSession) -> Choices:
+        """How new cases must be prepared to be like those that the model was fitted on."""
+        details = Workspace(spark, self.model_dir).table(MODEL).details() if self.model_dir else {}
+        return replace(Choices(**details.get("choices", {})), revised=False)
+
+
+NODE_TABLE = ModelSource()
 
 
 class Sources(NamedTuple):
@@ -37,10 +94,40 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(*read_together(spark, data_dir, read_register, read_readings, read_counties))
 
 
-def source_fingerprints(spark: SparkSession, data_dir: str) -> list[str]:
-    """The state of the files behind `read_sources`, to tell whether stored work still applies."""
-    tables = ("case_reports", *STATION_TABLES, "counties")
-    return [fingerprint(spark, table_path(data_dir, name)) for name in tables]
+def record_revisions(workspace: Workspace, data_dir: str) -> DataFrame:
+    """Add a folder's revisions to those that the workspace has seen; return the deciding ones.
+
+    Withdrawals are kept too, so a revision that arrives late never undoes a newer one.
+    """
+    spark, known = workspace.spark, workspace.table(KNOWN_REVISIONS)
+    feed = read_table(spark, data_dir, "case_revisions")
+    details = {"feed": fingerprint(spark, table_path(data_dir, "case_revisions"))}
+    if not known.exists():
+        known.replace(revisions.deciding_revisions(feed), details)
+    elif known.details() != details:
+        newer = revisions.ledger_updates(known.read(), feed)
+        known.upsert(newer, known.next_number(), ["case_id"], details=details)
+    return known.read()
+
+
+def for_sources(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
+    """A workspace whose stages hold for as long as the register and its lookups are unchanged."""
+    if not out_dir:
+        return Workspace(spark)
+    paths = (table_path(data_dir, name) for name in ("case_reports", *STATION_TABLES, "counties"))
+    return Workspace(spark, out_dir).depending_on(fingerprint(spark, *paths))
+
+
+def open_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None, choices: Choices
+) -> tuple[Workspace, Sources]:
+    """The sources as chosen, and a workspace whose stages depend on them and on the choices."""
+    register, readings, counties = read_sources(spark, data_dir)
+    workspace = for_sources(spark, data_dir, out_dir).depending_on(asdict(choices))
+    if choices.revised:
+        register = revisions.revised_register(register, record_revisions(workspace, data_dir))
+        workspace = workspace.depending_on(workspace.table(KNOWN_REVISIONS).next_number())
+    return workspace, Sources(register, readings, choices.counties(counties))
 
 
 def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +156,12 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.station_readings(dict(zip(STATION_TABLES, tables, strict=True)))
 
 
-def read_exposures(spark: SparkSession, data_dir: str) -> Exposures:
+def read_exposures(
+    spark: SparkSession, data_dir: str, choices: Choices = STUDY_CHOICES
+) -> Exposures:
     """The climate and density lookups."""
-    return Exposures.prepare(*read_together(spark, data_dir, read_readings, read_counties))
+    readings, counties = read_together(spark, data_dir, read_readings, read_counties)
+    return Exposures.prepare(readings, choices.counties(counties))
 
 
 def read_enriched_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +170,6 @@ def read_enriched_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposures.enrich(cohort.labelled(cases))
 
 
-def read_stored_model(spark: SparkSession, data_dir: str) -> Forest:
-    """The model of the `model_nodes` table, checked to be whole and to use known features."""
-    return from_node_table(read_table(spark, data_dir, "model_nodes"))
-
-
 def read_predictions(spark: SparkSession, data_dir: str, holdout: str | None = None) -> DataFrame:
     """The usable entries of the prediction log, or only those of one hold-out set."""
     log = usable_predictions(read_table(spark, data_dir, "holdout_log"))

@@ -60,10 +60,14 @@ def exploration_sample(
     data_dir: str,
     *,
     fraction: float = EXPLORATION_FRACTION,
+    cases: int | None = None,
     seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
-    """Draw an exact fraction of the confirmed cases to explore by hand; a seed fixes the draw."""
-    return sampling.sample_fraction(read_confirmed(spark, data_dir), "case_id", fraction, seed)
+    """Draw an exact fraction of the confirmed cases, or so many `cases`, to explore by hand."""
+    confirmed = read_confirmed(spark, data_dir)
+    if cases is None:
+        return sampling.sample_fraction(confirmed, "case_id", fraction, seed)
+    return sampling.sample_count(confirmed, "case_id", cases, seed)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:

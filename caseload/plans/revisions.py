@@ -3,50 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators import revisions
-from caseload.plans.inputs import read_register
-from caseload.plans.stages import COMPLETE_CASES, write_complete_cases
+from caseload.operators.cohort import complete_cases
+from caseload.plans.inputs import KNOWN_REVISIONS, read_register, record_revisions
+from caseload.plans.stages import COMPLETE_CASES
 from caseload.sources.folders import fingerprint
-from caseload.sources.tables import read_table, table_path
+from caseload.sources.output import OutputTable
+from caseload.sources.tables import table_path
 from caseload.sources.workspace import Workspace
 
 LEDGER = "register"
 STAGE_CHANGES = "stage_changes"
 
+_KEY = ["case_id"]
+
+
+def _follow_register(
+    workspace: Workspace, name: str, reported: DataFrame, data_dir: str
+) -> OutputTable:
+    """Store rows drawn from the register or, once its files have changed, add what has arrived."""
+    table, known = workspace.table(name), workspace.table(KNOWN_REVISIONS)
+    state = fingerprint(workspace.spark, table_path(data_dir, "case_reports"))
+    details = {"register": state, "revised": True}
+    if not table.exists():
+        table.replace(reported, details)
+    elif table.details().get("register") != state:
+        revised = known.read() if known.exists() else reported.limit(0)
+        arrived = revisions.arrivals(reported, table.read(), revised)
+        table.upsert(arrived, table.next_number(), _KEY, details=details)
+    return table
+
 
 def merge_case_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the revisions into the stored register and return the cases that remain.
 
-    The first run stores the register. Later runs may bring any revisions, old or repeated ones
-    too. A merge writes only the revised cases, and until it has finished, readers see the table
-    as it was.
+    The first run stores the register. Later runs add the cases that it has gained, and may bring
+    any revisions, old or repeated ones too. Only a withdrawal removes a case. A merge writes only
+    the cases that change, and until it has finished, readers see the table as it was.
     """
-    ledger = Workspace(spark, out_dir).table(LEDGER)
-    feed = read_table(spark, data_dir, "case_revisions")
-    if not ledger.exists():
-        ledger.replace(revisions.open_ledger(read_register(spark, data_dir)))
-    ledger.upsert(revisions.ledger_updates(ledger.read(), feed), ledger.next_number(), ["case_id"])
+    workspace = Workspace(spark, out_dir)
+    reported = revisions.open_ledger(read_register(spark, data_dir))
+    ledger = _follow_register(workspace, LEDGER, reported, data_dir)
+    updates = revisions.ledger_updates(ledger.read(), record_revisions(workspace, data_dir))
+    ledger.upsert(updates, ledger.next_number(), _KEY, details=ledger.details())
     return revisions.current_cases(ledger.read())
 
 
 def refresh_complete_case_stage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply all revisions to the stored complete cases and list what entered, changed or left.
+    """Apply the revisions to the stored complete cases and list what entered, changed or left.
 
-    The stage is built first if there is none. The list is stored before it is applied, so a run
-    that was stopped, or is repeated with the same revisions, returns the same list and applies it
-    at most once.
+    The stage is built first if there is none, and takes in what the register has gained. Earlier
+    feeds are remembered, so an old revision never undoes a newer one. Only the changed cases are
+    written. A run that was stopped, or is repeated with the same revisions, returns the same list
+    and applies it once.
     """
     workspace = Workspace(spark, out_dir)
-    feed, stage = read_table(spark, data_dir, "case_revisions"), workspace.table(COMPLETE_CASES)
-    if not stage.exists():
-        write_complete_cases(workspace, read_register(spark, data_dir))
-    refresh = workspace.depending_on(fingerprint(spark, table_path(data_dir, "case_revisions")))
+    reported = complete_cases(read_register(spark, data_dir))
+    stage = _follow_register(workspace, COMPLETE_CASES, reported, data_dir)
+    deciding = record_revisions(workspace, data_dir)
+    refresh = workspace.depending_on(workspace.table(KNOWN_REVISIONS).next_number())
     if refresh.is_finished(STAGE_CHANGES, COMPLETE_CASES):
         return refresh.read(STAGE_CHANGES)
-    before = stage.read()
-    changes = refresh.write(STAGE_CHANGES, revisions.stage_changes(before, feed))
-    refresh.write(COMPLETE_CASES, revisions.apply_changes(before, changes))
+    changes = refresh.write(STAGE_CHANGES, revisions.stage_changes(stage.read(), deciding))
+    stage.upsert(
+        changes.where("change_type != 'delete'").selectExpr(*reported.columns),
+        stage.next_number(),
+        _KEY,
+        deleted=changes.where("change_type = 'delete'"),
+        details={**stage.details(), "recipe": refresh.recipe},
+    )
     return changes

@@ -4,6 +4,7 @@ Each `write_*` function performs one step on any input, so that the whole study
 delivered files can chain them. The jobs below run a single step on a data folder.
 """
 
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +15,13 @@ from caseload.errors import DataError
 from caseload.functions.coding import yes_no
 from caseload.operators import cohort, enrichment, features
 from caseload.operators.counties import code_problems
+from caseload.operators.revisions import revised_register
 from caseload.operators.sampling import DEFAULT_SEED, class_sizes, with_split
 from caseload.plans import inputs
+from caseload.plans.inputs import STUDY_CHOICES, Choices, Sources
 from caseload.runtime import cached, concurrently
 from caseload.schema import OUTCOME
+from caseload.sources.folders import stored_meanwhile
 from caseload.sources.workspace import Workspace
 
 COMPLETE_CASES = "complete_cases"
@@ -27,19 +31,25 @@ SPLIT = "split"
 
 
 class ModelTable(NamedTuple):
-    """Cases with a 0/1 outcome and a `features` array, and the names of that array's entries."""
+    """Cases with a 0/1 outcome and a `features` array, its entries' names, and how it was made."""
 
     rows: DataFrame
     feature_names: list[str]
+    choices: Choices
 
     def split(self, seed: int) -> "ModelTable":
         """The same table with a `split_name` for every case."""
         return self._replace(rows=with_split(self.rows, "case_id", seed))
 
 
-def write_complete_cases(workspace: Workspace, register: DataFrame) -> DataFrame:
-    """Store the confirmed cases without gaps."""
-    return workspace.write(COMPLETE_CASES, cohort.complete_cases(register))
+def write_complete_cases(
+    workspace: Workspace, register: DataFrame, revised: bool = False
+) -> DataFrame:
+    """Store the confirmed cases without gaps. Only a revised register replaces a revised stage."""
+    stage = workspace.table(COMPLETE_CASES)
+    if not revised and stage.exists() and stage.details().get("revised"):
+        raise DataError(f"{stage.path} holds revisions: choose `revised`, or another folder")
+    return workspace.write(COMPLETE_CASES, cohort.complete_cases(register), revised=revised)
 
 
 def write_enriched_cases(
@@ -48,6 +58,7 @@ def write_enriched_cases(
     readings: DataFrame,
     counties: DataFrame,
     strict: bool = False,
+    choices: Choices = STUDY_CHOICES,
 ) -> DataFrame:
     """Store the complete cases of the study area, coded and with their climate and density.
 
@@ -60,7 +71,7 @@ def write_enriched_cases(
         partial(enrichment.Exposures.prepare, readings, counties),
         partial(report_county_codes, workspace, counties),
     )
-    cases, offered = cohort.in_study_area(complete), Observation()
+    cases, offered = choices.cases(complete), Observation()
 
     def check(written: DataFrame) -> None:
         _require_same_count(cases, offered, written.count())
@@ -84,19 +95,38 @@ def report_county_codes(workspace: Workspace, counties: DataFrame) -> DataFrame:
     return workspace.report("county_code_problems", problems, "repeated or null county codes")
 
 
-def write_model_table(workspace: Workspace, enriched: DataFrame, *extra_columns: str) -> ModelTable:
-    """Store the enriched cases with a known outcome as features, and the features' names."""
+def enriched_cohort(sources: Sources, choices: Choices) -> DataFrame:
+    """The enriched stage's rows, without storing or checking them."""
+    exposures = enrichment.Exposures.prepare(sources.readings, sources.counties)
+    return exposures.enrich(choices.cases(cohort.complete_cases(sources.register)))
+
+
+def write_model_table(
+    workspace: Workspace, enriched: DataFrame, choices: Choices, *extra_columns: str
+) -> ModelTable:
+    """Store the enriched cases with a known outcome as features, and the features' names.
+
+    The cases are read twice, first only for the levels of their categories.
+    """
     cases = enriched.where(f"{OUTCOME} IS NOT NULL")
-    names = features.learn_feature_names(cases)
+    names = features.learn_feature_names(cases, choices.sex_levels, choices.max_levels)
     encoded = features.encode(cases, names, ["case_id", OUTCOME, *extra_columns])
     workspace.write("feature_names", features.feature_list(workspace.spark, names).coalesce(1))
-    return ModelTable(workspace.write(MODEL_TABLE, encoded, feature_names=names), names)
+    stored = workspace.write(MODEL_TABLE, encoded, feature_names=names, choices=asdict(choices))
+    return ModelTable(stored, names, choices)
+
+
+def write_cohort_table(workspace: Workspace, sources: Sources, choices: Choices) -> ModelTable:
+    """Go straight from the sources to the model's table, in one scan of the register."""
+    with stored_meanwhile(enriched_cohort(sources, choices)) as enriched:
+        return write_model_table(workspace, enriched, choices)
 
 
 def read_model_table(workspace: Workspace) -> ModelTable:
     """The table that `write_model_table` stored."""
     table = workspace.table(MODEL_TABLE)
-    return ModelTable(table.read(), table.details()["feature_names"])
+    details = table.details()
+    return ModelTable(table.read(), details["feature_names"], Choices(**details["choices"]))
 
 
 def write_split(workspace: Workspace, split_rows: DataFrame) -> DataFrame:
@@ -105,10 +135,13 @@ def write_split(workspace: Workspace, split_rows: DataFrame) -> DataFrame:
 
 
 def complete_case_stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, revised: bool = False
 ) -> DataFrame:
-    """Reduce the register to its confirmed, fully answered cases and store them."""
-    return write_complete_cases(Workspace(spark, out_dir), inputs.read_register(spark, data_dir))
+    """Reduce the register, or the revised one, to its confirmed, fully answered cases."""
+    workspace, register = Workspace(spark, out_dir), inputs.read_register(spark, data_dir)
+    if revised:
+        register = revised_register(register, inputs.record_revisions(workspace, data_dir))
+    return write_complete_cases(workspace, register, revised)
 
 
 def export_complete_cases(
@@ -120,18 +153,44 @@ def export_complete_cases(
 
 
 def enriched_case_stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    choices: Choices = STUDY_CHOICES,
+    strict: bool = False,
 ) -> DataFrame:
     """Give every cohort case its state's climate for the month and its county's density."""
-    register, readings, counties = inputs.read_sources(spark, data_dir)
+    workspace, (register, readings, counties) = inputs.open_study(spark, data_dir, out_dir, choices)
     complete = cohort.complete_cases(register)
-    return write_enriched_cases(Workspace(spark, out_dir), complete, readings, counties, strict)
+    return write_enriched_cases(workspace, complete, readings, counties, strict, choices)
+
+
+def export_enriched_cases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    choices: Choices = STUDY_CHOICES,
+) -> DataFrame:
+    """Write the enriched stage as CSV files, each with a header, and read them back unchanged.
+
+    Null is an empty field and empty text a pair of quotes. A rerun replaces the export.
+    """
+    workspace, sources = inputs.open_study(spark, data_dir, out_dir, choices)
+    export = workspace.table("enriched_cases_csv", file_format="csv")
+    return export.replace(enriched_cohort(sources, choices))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    choices: Choices = STUDY_CHOICES,
+) -> DataFrame:
     """Build and store the model's table: outcome and features, race and age one-hot encoded."""
-    enriched = inputs.read_enriched_outcomes(spark, data_dir)
-    return write_model_table(Workspace(spark, out_dir), enriched).rows
+    return write_cohort_table(*inputs.open_study(spark, data_dir, out_dir, choices), choices).rows
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

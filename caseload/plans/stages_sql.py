@@ -16,6 +16,8 @@ EXPORT_COMPLETE_CASES = COMPLETE_CASE_STAGE
 
 ENRICHED_CASE_STAGE = f"WITH {ENRICHED} SELECT case_id, {ENRICHED_COLUMNS} FROM looked_up"
 
+EXPORT_ENRICHED_CASES = ENRICHED_CASE_STAGE
+
 _NUMERIC_NAMES = ", ".join(f"({place}, '{name}')" for place, name in enumerate(NUMERIC_FEATURES))
 _LABELLED_VALUES = f"""{ENRICHED},
 names AS (

@@ -1,10 +1,14 @@
-"""Apply the tree model of the `model_nodes` table to the cohort, and explain what it does.
+"""Apply a stored tree model to the cohort, and explain what it does.
+
+The model is that of the table `model_nodes`, or one that a fit has saved in `model_dir`.
 
 An attribution, *phi*, is a feature's exact Shapley value in log-odds. It is computed for every
-cohort case and every feature that the model splits on; nothing is sampled.
+cohort case and every feature of the model; nothing is sampled. Jobs that are given the same
+`out_dir` compute the attributions once and share them, until the data or the model change.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +18,36 @@ from caseload.boosting.forest import Forest
 from caseload.functions.sql_text import literal, stack
 from caseload.functions.statistics import logistic
 from caseload.operators import attribution, roc
-from caseload.operators.features import encode
-from caseload.plans.inputs import read_cohort, read_exposures, read_stored_model
+from caseload.operators.cohort import select_cohort
+from caseload.operators.features import WRITTEN_SEX, encode, with_written_sex
+from caseload.plans import inputs
+from caseload.plans.inputs import NODE_TABLE, ModelSource
 from caseload.runtime import concurrently, spread
 from caseload.schema import OUTCOME
+from caseload.sources.folders import store
 from caseload.sources.workspace import Workspace
 
+COHORT_ATTRIBUTIONS = "cohort_attributions"
 PREDICTS_DEATH = "margin > 0"
 
 
-def _read_model_and_cases(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFrame]:
-    """The stored model, and the enriched cohort with its uncoded sex kept as `sex_as_written`."""
+def _read_model_and_cases(
+    spark: SparkSession, data_dir: str, model: ModelSource
+) -> tuple[Forest, DataFrame]:
+    """The model, and the cohort enriched as the cases of its fit were."""
+    choices = model.choices(spark)
+
+    def read_cohort() -> DataFrame:
+        cases = select_cohort(inputs.read_register(spark, data_dir), choices.excluded_states)
+        return spread(cases, "case_id")
+
     forest, exposures, cases = concurrently(
         spark,
-        partial(read_stored_model, spark, data_dir),
-        partial(read_exposures, spark, data_dir),
-        lambda: spread(read_cohort(spark, data_dir), "case_id"),
+        partial(model.load, spark, data_dir),
+        partial(inputs.read_exposures, spark, data_dir, choices),
+        read_cohort,
     )
-    return forest, exposures.enrich(cases.selectExpr("*", "sex AS sex_as_written"))
+    return forest, exposures.enrich(with_written_sex(cases))
 
 
 def score_enriched(cases: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFrame:
@@ -39,43 +55,115 @@ def score_enriched(cases: DataFrame, forest: Forest, keep: Sequence[str]) -> Dat
     return scoring.score(encode(cases, forest.feature_names, keep), forest, keep)
 
 
-def _explain(cases: DataFrame, forest: Forest, *keep: str) -> DataFrame:
-    return shapley.explain(encode(cases, forest.feature_names, ["case_id"]), forest, keep)
-
+def _explained(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    model: ModelSource,
+    keep: Sequence[str] = ("case_id", "features"),
+    feature: str | None = None,
+) -> tuple[Forest, DataFrame]:
+    """The cohort with `margin` and `phi`, and the model in whose order its arrays are.
 
-def _trees_using(forest: Forest, feature: str) -> Forest:
-    """The part of a model that decides one feature's attribution; other trees give it nothing."""
-    return forest.with_features([feature]).splitting_on(feature)
+    With an `out_dir` this is a shared stage. Without one nothing is stored, only the columns in
+    `keep` are carried, and if only one `feature` matters, only the trees that use it are explained.
+    """
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
+    if feature:
+        forest = forest.with_features([*forest.feature_names, feature])
+    encoded = encode(cases, forest.feature_names, ["case_id"])
+    if not out_dir:
+        needed = forest.splitting_on(feature) if feature else forest
+        return forest, shapley.explain(encoded, needed, keep)
+
+    def write(workspace: Workspace) -> None:
+        explained = shapley.explain(encoded, forest, encoded.columns)
+        workspace.write(COHORT_ATTRIBUTIONS, explained, feature_names=forest.feature_names)
+
+    for_model = inputs.for_sources(spark, data_dir, out_dir).depending_on(
+        forest, asdict(model.choices(spark))
+    )
+    return forest, for_model.stage(COHORT_ATTRIBUTIONS, write)
 
 
-def _rank_partners(cases: DataFrame, forest: Forest, feature: str) -> DataFrame:
-    explained, thresholds = _explain(cases, forest, "features"), forest.thresholds(feature)
+def rank_partners(explained: DataFrame, forest: Forest, feature: str) -> DataFrame:
+    """The other features of a model, by how much they change the attribution of `feature`."""
+    thresholds = forest.thresholds(feature)
     return attribution.interaction_partners(explained, forest.feature_names, feature, thresholds)
 
 
-def score_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def chosen_partner(partners: DataFrame) -> str | None:
+    """The strongest of `rank_partners`, if the feature interacts with any."""
+    chosen = partners.where("is_chosen").first()
+    return chosen and chosen.partner
+
+
+def score_cases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Score every cohort case with the stored model and store the scores."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
     scores = scoring.with_probability(score_enriched(cases, forest, ["case_id"]))
     predicted = scores.selectExpr("*", f"int({PREDICTS_DEATH}) AS predicted")
     return Workspace(spark, out_dir).write("scores", predicted)
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_and_explain(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
+    """Store every cohort case with its features, its predicted risk and their attributions.
+
+    `features` and `phi` follow the model's feature names. A level that the model has never seen
+    sets no indicator. `base_value` and the sum of `phi` add up to the log-odds of `probability`.
+    """
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
+    encoded = encode(cases, forest.feature_names, ["case_id", OUTCOME])
+    explained = scoring.with_probability(shapley.explain(encoded, forest, encoded.columns))
+    scores = explained.selectExpr(
+        *encoded.columns,
+        "probability",
+        f"int({PREDICTS_DEATH}) AS predicted",
+        f"{literal(shapley.base_value(forest))} AS base_value",
+        "phi",
+    )
+    workspace = Workspace(spark, out_dir)
+    return workspace.write("explained_scores", scores, feature_names=forest.feature_names)
+
+
+def boosting_loss_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Follow the stored model's loss and F1 tree by tree, to see where more trees stop helping."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
     labelled = encode(cases.where(f"{OUTCOME} IS NOT NULL"), forest.feature_names, [OUTCOME])
     return scoring.loss_by_size(labelled, forest)
 
 
-def subgroup_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def subgroup_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Check whether the stored model serves all age, race and sex groups equally well."""
     groups = {
         "age_group": "age_group",
         "race_ethnicity_combined": "race_ethnicity_combined",
-        "sex": "sex_as_written",
+        "sex": WRITTEN_SEX,
     }
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
     labelled = cases.where(f"{OUTCOME} IS NOT NULL")
     scored = score_enriched(labelled, forest, [OUTCOME, *groups.values()])
     stored = Workspace(spark, out_dir).write("subgroup_scores", scored)
@@ -86,23 +174,30 @@ def subgroup_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return roc.scorecard(memberships, by, "margin", PREDICTS_DEATH).drop("accuracy")
 
 
-def shapley_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shapley_values(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Attribute every case's risk to its features.
 
     The attributions are checked to add up and are stored with one row per case, as arrays in the
     order of the `feature_names` in the table's details. The result has a row per case and feature.
     """
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    explained = _explain(cases, forest, "case_id", "features")
-    stored = Workspace(spark, out_dir).write(
-        "attributions", explained, feature_names=forest.feature_names
-    )
+    forest, stored = _explained(spark, data_dir, Workspace(spark, out_dir).root, model)
     return attribution.long_form(stored, forest.feature_names)
 
 
-def shapley_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_base_value(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Give the model's expected margin, where attributions start, beside the cohort's mean."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
     base = literal(shapley.base_value(forest))
     return score_enriched(cases, forest, []).selectExpr(
         f"{len(forest.trees)} AS trees",
@@ -114,71 +209,112 @@ def shapley_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_importance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Rank the model's features by their mean absolute attribution."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    return attribution.importance(_explain(cases, forest), forest.feature_names)
+    forest, explained = _explained(spark, data_dir, out_dir, model, [])
+    return attribution.importance(explained, forest.feature_names)
 
 
-def shapley_by_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_by_variable(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Rank the original variables, folding the indicators of age and of race back together."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    return attribution.variable_importance(_explain(cases, forest), forest.feature_names)
+    forest, explained = _explained(spark, data_dir, out_dir, model, [])
+    return attribution.variable_importance(explained, forest.feature_names)
 
 
-def shapley_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_direction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Tell for each feature whether higher values raise or lower the predicted risk."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    return attribution.direction(_explain(cases, forest, "features"), forest.feature_names)
+    forest, explained = _explained(spark, data_dir, out_dir, model, ["features"])
+    return attribution.direction(explained, forest.feature_names)
 
 
-def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+) -> DataFrame:
     """Summarise the attributions at low, high and null values of each feature.
 
     This carries what a swarm chart with a dot per case would show, at any number of cases.
     """
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, stored = _explained(spark, data_dir, Workspace(spark, out_dir).root, model)
     names = forest.feature_names
-    means = attribution.feature_means(encode(cases, names, []), len(names))
-    return attribution.spread_by_band(_explain(cases, forest, "features"), names, means)
+    return attribution.spread_by_band(stored, names, attribution.feature_means(stored, len(names)))
 
 
 def shapley_dependence(
-    spark: SparkSession, data_dir: str, *, feature: str = "avg_temp"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+    feature: str = "avg_temp",
 ) -> DataFrame:
     """Pair each case's value of one feature with the attribution that the feature gets."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    part = _trees_using(forest, feature)
-    explained = _explain(cases, part, "case_id", "features")
-    return attribution.dependence(explained, part.feature_names, feature)
+    forest, explained = _explained(spark, data_dir, out_dir, model, feature=feature)
+    return attribution.dependence(explained, forest.feature_names, feature)
 
 
 def shapley_dependence_partner(
-    spark: SparkSession, data_dir: str, *, feature: str = "avg_temp"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+    feature: str = "avg_temp",
 ) -> DataFrame:
     """Rank the features that interact with one feature; the first colours its dependence chart."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    return _rank_partners(cases, _trees_using(forest, feature), feature)
+    forest, explained = _explained(spark, data_dir, out_dir, model, ["features"], feature)
+    return rank_partners(explained, forest, feature)
 
 
 def shapley_dependence_chart(
-    spark: SparkSession, data_dir: str, *, feature: str = "avg_temp"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+    feature: str = "avg_temp",
 ) -> DataFrame:
     """Give the dependence chart of one feature at a size that can be drawn.
 
     Cases with the same value of the feature and of its strongest partner become one point, with
     the range of their attributions. A feature that interacts with none is its own partner.
     """
-    forest, cases = _read_model_and_cases(spark, data_dir)
-    part = _trees_using(forest, feature)
-    chosen = _rank_partners(cases, part, feature).where("is_chosen").first()
-    partner, explained = chosen.partner if chosen else feature, _explain(cases, part, "features")
-    return attribution.dependence_spread(explained, part.feature_names, feature, partner)
-
-
-def shapley_top_reasons(spark: SparkSession, data_dir: str, *, reasons: int = 3) -> DataFrame:
+    forest, explained = _explained(spark, data_dir, out_dir, model, ["features"], feature)
+    stored = explained if out_dir else store(explained)
+    partner = chosen_partner(rank_partners(stored, forest, feature)) or feature
+    return attribution.dependence_spread(stored, forest.feature_names, feature, partner)
+
+
+def shapley_top_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: ModelSource = NODE_TABLE,
+    reasons: int = 3,
+) -> DataFrame:
     """Give the strongest reasons behind each predicted death. Only those cases are explained."""
-    forest, cases = _read_model_and_cases(spark, data_dir)
+    forest, cases = _read_model_and_cases(spark, data_dir, model)
     keep = ["case_id", "features"]
     scored = scoring.score(encode(cases, forest.feature_names, ["case_id"]), forest, keep)
     at_risk = scored.where(PREDICTS_DEATH)

@@ -110,6 +110,7 @@ TABLE_TYPES: Mapping[str, Mapping[str, str]] = {
     },
     "case_file_lines": _LINE_TYPES,
     "climate_file_lines": _LINE_TYPES,
+    "county_file_lines": _LINE_TYPES,
     "station_temperature": _station_types(""),
     "station_wind": _station_types(""),
     "station_humidity": _station_types("_m", "_a"),

@@ -1,81 +1,39 @@
-"""Parse the register's comma-separated deliveries, with a verdict on every line.
-
-A record is one line. Double quotes may enclose a field, and two inside stand for one. Nothing is
-trimmed or case-folded.
-"""
+"""Parse the register's comma-separated deliveries, with a verdict on every line."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.sql_text import literal, named
-from caseload.schema import CASE_FIELDS, ddl
-from caseload.sources.lines import BYTE_ORDER_MARK, HEADER_TEXT, IS_HEADER, numbered
-
-# The ways in which the delivering systems write a null.
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+from caseload.schema import CASE_FIELDS
+from caseload.sources import commas
+from caseload.sources.folders import stored_meanwhile
+from caseload.sources.lines import (
+    BYTE_ORDER_MARK,
+    HEADER_TEXT,
+    IS_HEADER,
+    OPENS_FILE,
+    PLACE,
+    placed,
+    with_numbers,
+)
 
 HEADER = ",".join(CASE_FIELDS)
 VERDICTS = ("empty", "malformed", "bad_code", "accepted")
 
-_CODE_FIELD = "county_fips_code"
+_CODE = "county_fips_code"
 _IS_HEADER_OK = f"{HEADER_TEXT} = {literal(HEADER)}"
+_READABLE_FIELDS = [commas.CODE_FIELD if f == _CODE else commas.ANY_FIELD for f in CASE_FIELDS]
 
-# Possessive quantifiers keep a match linear, and its stack flat, on very long notes.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>[^",][^,]*+|{_QUOTED}|)'
-_NULL = "|".join(filter(None, NULL_TOKENS))
-_CODE = rf"[0-9]{{1,18}}(?:\.0)?|{_NULL}|"
-# Any other quoted field is captured and put back, so that no token is found inside one.
-_NULL_FIELD = rf'(?<![^,])(?:(?:{_NULL}|"(?:{_NULL})")(?![^,])|({_QUOTED}))'
-
-
-def _is_record_with(code: str) -> str:
-    fields = (f"(?:{code})" if field == _CODE_FIELD else _FIELD for field in CASE_FIELDS)
-    pattern = rf"^{','.join(fields)}\z"
-    return f"line_text RLIKE {literal(pattern)}"
-
-
-def with_verdict(lines: DataFrame) -> DataFrame:
-    """Add each line's `verdict`, one of `VERDICTS`. A good line takes a single pattern match."""
-    readable_code = f'{_CODE}|"(?:{_CODE})"'
-    return lines.selectExpr(
-        "*",
-        f"CASE WHEN {_is_record_with(readable_code)} THEN 'accepted' "
-        "WHEN line_text = '' THEN 'empty' "
-        f"WHEN {_is_record_with(_FIELD)} THEN 'bad_code' "
-        "ELSE 'malformed' END AS verdict",
-    )
-
-
-def accepted_records(judged: DataFrame) -> DataFrame:
-    """`line_id`, `file_name` and the typed fields of every accepted line."""
-    nulls_emptied = f"regexp_replace(line_text, {literal(_NULL_FIELD)}, '$1')"
-    layout = literal(ddl(dict.fromkeys(CASE_FIELDS, "string")))
-    record = f"""from_csv({nulls_emptied}, {layout}, map('escape', '"'))"""
-    # As a generator, the record is parsed once; as a projection, once more per later filter.
-    return (
-        judged.where(f"NOT {IS_HEADER} AND verdict = 'accepted'")
-        .selectExpr("line_id", "file_name", f"inline(array({record}))")
-        .withColumn(_CODE_FIELD, F.expr(f"bigint(substring_index({_CODE_FIELD}, '.', 1))"))
-    )
-
-
-def rejected_records(judged: DataFrame) -> DataFrame:
-    """The unreadable lines as delivered, with their place and the `reason`."""
-    return judged.where(f"NOT {IS_HEADER} AND verdict IN ('malformed', 'bad_code')").selectExpr(
-        "file_name", "line_no", "verdict AS reason", "line_text"
-    )
-
-
-def unexpected_headers(lines: DataFrame) -> DataFrame:
-    """The files whose first line is not the list of fields, a byte-order mark aside."""
-    return lines.where(f"{IS_HEADER} AND NOT {_IS_HEADER_OK}").selectExpr(
-        "file_name", "line_no", "'bad_header' AS reason", "line_text"
-    )
+# One of `VERDICTS`. A good line takes a single pattern match.
+_VERDICT = (
+    f"CASE WHEN {commas.has_fields(_READABLE_FIELDS)} THEN 'accepted' "
+    "WHEN line_text = '' THEN 'empty' "
+    f"WHEN {commas.has_fields([commas.ANY_FIELD] * len(CASE_FIELDS))} THEN 'bad_code' "
+    "ELSE 'malformed' END"
+)
 
 
 def audit(lines: DataFrame) -> DataFrame:
@@ -89,19 +47,52 @@ def audit(lines: DataFrame) -> DataFrame:
             for verdict in VERDICTS
         },
     }
-    return with_verdict(lines).groupBy("file_name").agg(*named(findings))
+    judged = lines.selectExpr("*", f"{_VERDICT} AS verdict")
+    return judged.groupBy("file_name").agg(*named(findings))
 
 
-class Delivery(NamedTuple):
-    """What a set of case files holds: typed records, unreadable lines and unexpected headers."""
+class Delivery:
+    """What a set of case files holds.
 
-    records: DataFrame
-    rejected: DataFrame
-    bad_headers: DataFrame
+    `records` has `file_name` and the typed fields of every accepted line. `rejected` and
+    `bad_headers` have lines as delivered, with `file_name`, `line_no` and a `reason`.
+    """
+
+    def __init__(self, parsed: DataFrame):
+        self._parsed = parsed
+        self._accepted = parsed.where("verdict = 'accepted'")
+        self.records = self._accepted.select("file_name", *CASE_FIELDS)
+        faulty = parsed.where("verdict IN ('malformed', 'bad_code', 'bad_header')")
+        findings = with_numbers(faulty.drop(*CASE_FIELDS), parsed).selectExpr(
+            "file_name", "line_no", "verdict AS reason", "line_text"
+        )
+        self.rejected = findings.where("reason != 'bad_header'")
+        self.bad_headers = findings.where("reason = 'bad_header'")
+
+    def register(self) -> DataFrame:
+        """The records, each with the number of its line among all lines as its `case_id`."""
+        numbered = with_numbers(self._accepted, self._parsed)
+        return numbered.selectExpr("line_id AS case_id", *CASE_FIELDS)
 
 
 @contextmanager
 def open_delivery(scanned: DataFrame) -> Iterator[Delivery]:
-    """Sort out scanned lines. Within the block, the files are read and judged only once."""
-    with numbered(with_verdict(scanned)) as lines:
-        yield Delivery(accepted_records(lines), rejected_records(lines), unexpected_headers(lines))
+    """Judge and parse scanned lines in one pass, and store the outcome for the length of a block.
+
+    No text is cached or shuffled: only lines that are not accepted keep theirs.
+    """
+    header_verdict = f"IF({_IS_HEADER_OK}, 'header', 'bad_header')"
+    record = f"IF(verdict = 'accepted', {commas.split_fields(CASE_FIELDS)}, NULL)"
+    parsed = (
+        placed(scanned)
+        .selectExpr("*", f"IF({OPENS_FILE}, {header_verdict}, {_VERDICT}) AS verdict")
+        .selectExpr(
+            *PLACE,
+            "verdict",
+            "IF(verdict = 'accepted', NULL, line_text) AS line_text",
+            f"inline(array({record}))",
+        )
+        .withColumn(_CODE, F.expr(commas.code_value(_CODE)))
+    )
+    with stored_meanwhile(parsed) as stored:
+        yield Delivery(stored)

@@ -1,33 +1,81 @@
-"""Read the published, comma-separated table of counties."""
+"""Parse the published, comma-separated table of counties, with a verdict on every line."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from typing import NamedTuple
 
-from caseload.functions.coding import nan_as_null
-from caseload.schema import TABLE_TYPES, require_columns
+from pyspark.sql import DataFrame
 
-# Column of the county table -> its label in the published file.
+from caseload.errors import SchemaError
+from caseload.functions.coding import is_decimal_number
+from caseload.schema import TABLE_TYPES
+from caseload.sources import commas
+from caseload.sources.lines import HEADER_TEXT, IS_HEADER
+
+# Column of the county table -> the labels that it has in editions of the published file.
 FILE_LABELS = {
-    "object_id": "OBJECTID",
-    "fips": "FIPS",
-    "county_name": "NAME",
-    "state": "STATE",
-    "population": "POPULATION",
-    "sqmi": "SQMI",
-    "pop_sqmi": "POP_SQMI",
+    "object_id": ("FID", "OBJECTID"),
+    "fips": ("FIPS",),
+    "county_name": ("NAME",),
+    "state": ("STATE",),
+    "population": ("POPULATION",),
+    "sqmi": ("SQMI",),
+    "pop_sqmi": ("POP_SQMI",),
 }
 
 
-def read_county_file(spark: SparkSession, path: str) -> DataFrame:
-    """The file in the layout of the county table.
+class CountyFile(NamedTuple):
+    """What the file holds: rows of the county table, and lines to be put in quarantine."""
+
+    counties: DataFrame
+    rejected: DataFrame
+
+
+def _labels(lines: DataFrame) -> list[str]:
+    headers = lines.where(IS_HEADER).selectExpr(HEADER_TEXT).distinct().take(2)
+    if len(headers) != 1:
+        raise SchemaError("the county file needs one header, the same in all its parts")
+    return next(csv.reader(headers[0]))
+
+
+def _place(labels: list[str], column: str) -> int:
+    places = [place for place, label in enumerate(labels) if label in FILE_LABELS[column]]
+    if not places:
+        raise SchemaError(f"the county file lacks the column {' or '.join(FILE_LABELS[column])}")
+    return places[0]
+
+
+def parse_county_lines(lines: DataFrame) -> CountyFile:
+    """Parse numbered lines. Columns go by label, further ones are ignored, and empty lines skipped.
 
-    Columns go by label and further ones are ignored. A number that cannot be read, such as 'NA',
-    becomes null; a code may have leading zeros.
+    A code may be null, have leading zeros or end in '.0'. An unreadable figure, such as '*',
+    becomes null. A line is rejected as 'malformed' if its fields do not match the header, as
+    'bad_code' if its code cannot be read, and as 'bad_id' without a readable id.
     """
-    text = spark.read.csv(str(path), header=True, escape='"', multiLine=True, enforceSchema=False)
-    require_columns(text, FILE_LABELS.values(), path)
+    labels = _labels(lines)
+    places = {column: _place(labels, column) for column in FILE_LABELS}
+    fields = [commas.ANY_FIELD] * len(labels)
+    with_code = [*fields[: places["fips"]], commas.CODE_FIELD, *fields[places["fips"] + 1 :]]
+    cells = commas.split_fields(f"cell_{place}" for place in range(len(labels)))
 
-    def typed(column: str, type_name: str) -> str:
-        value = f"try_cast({FILE_LABELS[column]} AS {type_name})"
-        return f"{nan_as_null(value) if type_name == 'double' else value} AS {column}"
+    def typed(column: str) -> str:
+        cell, type_name = f"cells.cell_{places[column]}", TABLE_TYPES["counties"][column]
+        if column == "fips":
+            return commas.code_value(cell)
+        if type_name == "double":
+            return f"IF({is_decimal_number(cell)}, double({cell}), NULL)"
+        return f"try_cast({cell} AS {type_name})"
 
-    return text.selectExpr(*(typed(*column) for column in TABLE_TYPES["counties"].items()))
+    judged = (
+        lines.where(f"NOT {IS_HEADER} AND line_text != ''")
+        .selectExpr("*", f"IF({commas.has_fields(fields)}, {cells}, NULL) AS cells")
+        .selectExpr(
+            "*",
+            "CASE WHEN cells IS NULL THEN 'malformed' "
+            f"WHEN NOT {commas.has_fields(with_code)} THEN 'bad_code' "
+            f"WHEN {typed('object_id')} IS NULL THEN 'bad_id' END AS reason",
+        )
+    )
+    return CountyFile(
+        judged.where("reason IS NULL").selectExpr(*(f"{typed(c)} AS {c}" for c in FILE_LABELS)),
+        judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text"),
+    )

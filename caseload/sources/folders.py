@@ -1,9 +1,17 @@
 """File metadata through Hadoop, so that paths may lie on any storage that Spark can reach."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from caseload.runtime import parallelism
+
+# What the writers of Spark and Hadoop leave beside their data.
+_COMMIT_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -30,7 +38,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, draft = resolve(spark, f"{path}.draft")
+    file_system, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -40,15 +48,23 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file, or the set of files in the folder, is changed."""
-    file_system, hadoop_path = resolve(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    summary = file_system.getContentSummary(hadoop_path)
-    return (
-        f"{status.getPath().toString()}: {summary.getFileCount()} files, "
-        f"{summary.getLength()} bytes, modified {status.getModificationTime()}"
-    )
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's readers pass over below a folder because of its name, commit markers aside."""
+    found, level = [], str(folder).rstrip("/")
+    file_system = resolve(spark, level)[0]
+    while file_system.globStatus(resolve(spark, f"{level}/*")[1]):
+        found += matching_paths(spark, f"{level}/[_.]*")
+        level += "/*"
+    is_partition = re.compile(r"/_[^/]*=[^/]*$").search
+    return [path for path in found if not _COMMIT_MARKER.search(path) and not is_partition(path)]
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the path, size or time of any data file at or below the paths."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([str(path) for path in paths]).coalesce(parallelism(spark))
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{} files, digest {}".format(*files.selectExpr("count(*)", digest).first())
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -70,3 +86,26 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A path of its own in the shared checkpoint folder."""
     return f"{checkpoint_folder(spark).rstrip('/')}/caseload-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows to a new folder, by default in the shared one, and read them back.
+
+    This cuts their lineage, and no lost executor can take them away.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """`store` for the length of a block, after which the folder made for it is removed."""
+    own_folder = scratch_folder(rows.sparkSession)
+    stored = store(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system, hadoop_path = resolve(rows.sparkSession, own_folder)
+        file_system.delete(hadoop_path, True)

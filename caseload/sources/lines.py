@@ -2,7 +2,7 @@
 
 Spark's CSV source cannot account for every line: it skips blank ones, takes whatever comes first
 as the header and repairs broken quotes. So files are read as text. They stay splittable, and a
-large one is read by many tasks.
+large one is read by many tasks. A line ends in LF or CRLF; a CR anywhere else belongs to it.
 
 A sender may also export a file in parallel, as a folder `file_name=<name>` whose parts each begin
 with the header. The parts then go under that name.
@@ -10,24 +10,33 @@ with the header. The parts then go under that name.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.sql_text import literal, named, over
+from caseload.functions.sql_text import literal, over
 from caseload.operators.lookup import Lookup
-from caseload.runtime import cached
+from caseload.runtime import local_frame
+from caseload.sources.folders import hidden_paths, stored_meanwhile
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 IS_HEADER = "(line_no = 1)"
 HEADER_TEXT = f"regexp_replace(line_text, {literal('^' + BYTE_ORDER_MARK)}, '')"
 
+# Where a line lies: a task can tell this much without knowing of any other split.
 _SPLIT = ["file_path", "split_start"]
+PLACE = [*_SPLIT, "split_line", "file_name"]
+OPENS_FILE = "(split_start = 0 AND split_line = 1)"
+
+_READ_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a glob pattern or a folder and its subfolders, for `numbered`."""
-    return _located(spark.read.text(str(path), recursiveFileLookup=True))
+    """The lines of a file, a glob pattern or a folder and its subfolders."""
+    return _located(spark.read.text(str(path), **_READ_OPTIONS))
 
 
 def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,53 +44,69 @@ def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = No
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(str(path), recursiveFileLookup=True))
+    return _located(reader.text(str(path), **_READ_OPTIONS))
 
 
-@contextmanager
-def numbered(scanned: DataFrame) -> Iterator[DataFrame]:
-    """Give scanned lines their `file_name`, their `line_no` in the file and a `line_id`.
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of all that a scan passes over because its name begins with `_` or `.`."""
+    return local_frame(spark, zip(hidden_paths(spark, path)), {"file_path": "string"}).coalesce(1)
 
-    The id counts through all files in the order of their paths. No line is sorted: each task
-    counts along its own splits, and learns from a table with one row per split where these begin.
-    Within the block the lines are cached, so every action sees the same splits.
-    """
-    with cached(scanned.withColumn("read_order", F.monotonically_increasing_id())) as lines:
-        kept = [column for column in scanned.columns if column not in _SPLIT]
-        placed = Lookup.measure(_split_offsets(lines), _SPLIT).attach(lines)
-        yield placed.selectExpr(
-            "read_order + id_offset AS line_id",
-            "file_name",
-            "read_order + no_offset AS line_no",
-            *kept,
-        )
 
-
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
+def placed(scanned: DataFrame) -> DataFrame:
+    """Give scanned lines their `PLACE`, by counting along each split as it is read."""
+    count = F.arrow_udf(_count_along, "split_line long, file_name string").asNondeterministic()
+    return scanned.withColumn("place", count(*_SPLIT)).selectExpr("* EXCEPT (place)", "place.*")
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """Per split, the name of its file and what turns a `read_order` into line number and id.
+def with_numbers(chosen: DataFrame, every_line: DataFrame) -> DataFrame:
+    """Give some placed lines their `line_no` in the file and a `line_id`.
 
-    The windows see one row per split, which is 128 MB of text by default.
+    The id counts through all files in the order of their paths. No line is sorted: the windows see
+    one row per split, which is 128 MB of text by default.
     """
-    parted_name = _decoded(_decoded("regexp_extract(file_path, '/file_name=([^/]+)/[^/]+$')"))
-    own_name = _decoded("substring_index(file_path, '/', -1)")
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(*named({"lines": "count(*)", "last_read": "max(read_order)"}))
+    offsets = (
+        every_line.groupBy(*_SPLIT)
+        .agg(F.expr("max(split_line) AS lines"))
         .selectExpr(
             *_SPLIT,
-            f"coalesce(nullif({parted_name}, ''), {own_name}) AS file_name",
-            f"sum(lines) {over(['file_path'], 'split_start')} - last_read AS no_offset",
-            f"sum(lines) {over([], 'file_path, split_start')} - last_read AS id_offset",
+            f"sum(lines) {over(['file_path'], 'split_start')} - lines AS no_offset",
+            f"sum(lines) {over([], 'file_path, split_start')} - lines AS id_offset",
         )
     )
+    numbers = ["split_line + id_offset AS line_id", "split_line + no_offset AS line_no"]
+    return Lookup.measure(offsets, _SPLIT).attach(chosen).selectExpr(*numbers, *chosen.columns)
+
+
+@contextmanager
+def numbered(scanned: DataFrame) -> Iterator[DataFrame]:
+    """All scanned lines with their numbers, stored for the length of a block. For lookup files."""
+    with stored_meanwhile(placed(scanned)) as lines:
+        yield with_numbers(lines, lines)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
 
 
-def _decoded(text: str) -> str:
-    """Undo percent-encoding. In a path, unlike in a form, a plus sign stands for itself."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _file_name(encoded_path: str) -> str:
+    folder, name = map(unquote, encoded_path.split("/")[-2:])
+    return unquote(folder.partition("=")[2]) if folder.startswith("file_name=") else name
+
+
+def _count_along(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    lines_so_far: dict[tuple[str, int], int] = {}
+    for paths, split_starts in batches:
+        files = paths.dictionary_encode()
+        changes = np.diff([files.indices.to_numpy(), split_starts.to_numpy()], prepend=-1)
+        firsts = np.flatnonzero(changes.any(axis=0)).tolist()
+        numbers = np.empty(len(paths), np.int64)
+        for first, end in zip(firsts, [*firsts[1:], len(paths)], strict=True):
+            split = paths[first].as_py(), split_starts[first].as_py()
+            numbers[first:end] = lines_so_far.get(split, 0) + np.arange(1, end - first + 1)
+            lines_so_far[split] = numbers[end - 1]
+        names = pa.array(map(_file_name, files.dictionary.to_pylist())).take(files.indices)
+        yield pa.StructArray.from_arrays([numbers, names], ["split_line", "file_name"])

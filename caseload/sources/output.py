@@ -7,7 +7,7 @@ in place. Readers take the newest snapshot and the batches after it. Nothing is
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -20,22 +20,26 @@ from caseload.sources import folders
 
 _MANIFEST = "_manifest.json"
 _SNAPSHOT, _BATCH = "snapshot", "batch"
+_DELETED = "_deleted"
 
-# Upserted batches are folded into a snapshot once a reader would have to merge this many.
+# Upserted batches are folded into a snapshot at every multiple of this number.
 _BATCHES_PER_SNAPSHOT = 16
 
-# With these options text keeps its spaces and line breaks, and empty text stays apart from null.
+# With these options text keeps its spaces and line breaks. Null is an empty field, and empty text
+# a pair of quotes.
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
         "escape": '"',
-        "nullValue": "\\N",
         "multiLine": True,
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
 }
+# A reader takes empty fields and one text for null. That text must be one that no cell holds.
+_READ_OPTIONS = {"parquet": {}, "csv": {"nullValue": uuid.uuid4().hex}}
 
 
 class _Part(NamedTuple):
@@ -58,13 +62,7 @@ class OutputTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write, with the types they were written with."""
-        parts = self._live_parts()
-        manifest = self._manifest(parts)
-        schema, keys = StructType.fromJson(manifest["schema"]), manifest["keys"]
-        if not keys or len(parts) == 1:
-            return self._load(schema, [part.path for part in parts])
-        base, *batches = (self._load(schema, [part.path]) for part in parts)
-        return replace_keys(base, _latest_rows(batches, keys), keys)
+        return self._read(self._live_parts())
 
     def details(self) -> dict[str, Any]:
         """What the last finished write noted about its rows."""
@@ -87,29 +85,60 @@ class OutputTable:
         return max((part.number for part in self._live_parts()), default=-1) + 1
 
     def has_batch(self, number: int) -> bool:
-        """Whether the batch is in the table, by itself or within a later snapshot."""
-        snapshots = self._finished_parts(f"*-{_SNAPSHOT}-*")
-        is_folded = any(number <= snapshot.number for snapshot in snapshots)
-        return is_folded or bool(self._finished_parts(f"{number:010d}-{_BATCH}-*"))
+        """Whether the batch has been written. Only the folder of that number is listed."""
+        return bool(self._finished_parts([number]))
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a numbered batch of rows, unless that batch has been added before."""
         if not self.has_batch(number):
             self._write(rows, number, _BATCH)
 
-    def upsert(self, rows: DataFrame, number: int, keys: Sequence[str]) -> None:
-        """Like `append`, but the rows, one per key, take the place of earlier ones."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int,
+        keys: Sequence[str],
+        deleted: DataFrame | None = None,
+        details: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Like `append`, but the rows, one per key, take the place of earlier ones.
+
+        The keys in `deleted`, which must be others, leave the table in the same step.
+        """
         if not self.has_batch(number):
-            self._write(rows, number, _BATCH, keys=keys)
-        parts = self._live_parts()
-        if len(parts) > _BATCHES_PER_SNAPSHOT:
-            self._write(self.read(), parts[-1].number, _SNAPSHOT, keys=keys)
+            if deleted is not None:
+                marks = deleted.select(*keys, F.lit(True).alias(_DELETED))
+                rows = rows.unionByName(marks, allowMissingColumns=True)
+            self._write(rows, number, _BATCH, keys=keys, details=details)
+        if number > 0 and number % _BATCHES_PER_SNAPSHOT == 0:
+            self._fold(number, keys)
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer need, for the owner to archive or remove."""
         live = self._live_parts()
         return [part.path for part in self._finished_parts() if part not in live]
 
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        manifest = self._manifest(parts)
+        fields = [f for f in StructType.fromJson(manifest["schema"]) if f.name != _DELETED]
+        keys, paths = manifest["keys"], [part.path for part in parts]
+        if not keys:
+            return self._load(StructType(fields), paths)
+        marked = StructType(fields).add(_DELETED, "boolean")
+        rows, *batches = (self._load(marked, [path]) for path in paths)
+        if batches:
+            rows = replace_keys(rows, _latest_rows(batches, keys), keys)
+        return rows.where(F.isnull(_DELETED)).drop(_DELETED)
+
+    def _fold(self, number: int, keys: Sequence[str]) -> None:
+        """Write the table as of a batch as a snapshot, starting from the snapshot before it."""
+        parts = self._live_parts(range(number - _BATCHES_PER_SNAPSHOT, number + 1))
+        if parts[0].kind != _SNAPSHOT:
+            parts = self._live_parts(range(number + 1))
+        if len(parts) > 1:
+            details = self._manifest(parts)["details"]
+            self._write(self._read(parts), number, _SNAPSHOT, keys=keys, details=details)
+
     def _write(
         self,
         rows: DataFrame,
@@ -120,7 +149,7 @@ class OutputTable:
         details: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{number:010d}/{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).save(path)
         written = self._load(rows.schema, [path])
         if check:
@@ -131,18 +160,21 @@ class OutputTable:
 
     def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        return reader.schema(schema).load(paths)
+        return reader.options(**_READ_OPTIONS[self._format]).schema(schema).load(paths)
 
-    def _finished_parts(self, pattern: str = "*-*-*") -> list[_Part]:
+    def _finished_parts(self, numbers: Iterable[int] = ()) -> list[_Part]:
+        """The finished writes of the given numbers, or of all."""
+        pattern = ",".join(f"{number:010d}" for number in numbers) or "[0-9]*"
+        manifests = f"{self.path}/{{{pattern}}}/*-*/{_MANIFEST}"
         parts = []
-        for manifest in folders.matching_paths(self.spark, f"{self.path}/{pattern}/{_MANIFEST}"):
+        for manifest in folders.matching_paths(self.spark, manifests):
             path = manifest.removesuffix(f"/{_MANIFEST}")
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            parts.append(_Part(int(number), kind, path))
+            _, number, name = path.rsplit("/", 2)
+            parts.append(_Part(int(number), name.partition("-")[0], path))
         return sorted(parts, key=lambda part: (part.number, part.kind == _SNAPSHOT))
 
-    def _live_parts(self) -> list[_Part]:
-        parts = self._finished_parts()
+    def _live_parts(self, numbers: Iterable[int] = ()) -> list[_Part]:
+        parts = self._finished_parts(numbers)
         snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOT]
         return parts[max(snapshots, default=0) :]
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.schema import TABLE_TYPES, conform
+from caseload.sources.folders import resolve
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,10 +30,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one table as a stream of its files, including those that are added later."""
-    stored = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(stored)
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream source refuses the path of a single file, but takes a pattern that matches one.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return conform(reader.parquet(pattern), TABLE_TYPES[name], name)
+    file_system, hadoop_path = resolve(spark, path)
+    if file_system.getFileStatus(hadoop_path).isFile():
+        # A stream source refuses the path of a single file, but takes a pattern that matches one.
+        path = table_path(data_dir, "{" + name + "}")
+    return conform(reader.parquet(path), TABLE_TYPES[name], name)

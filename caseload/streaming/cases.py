@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.boosting.scoring import with_probability
 from caseload.operators import cohort, enrichment
+from caseload.operators.features import with_written_sex
 from caseload.plans import inputs
+from caseload.plans.ingest import report_skipped_files
+from caseload.plans.inputs import NODE_TABLE, ModelSource
 from caseload.plans.stored_model import PREDICTS_DEATH, score_enriched
 from caseload.runtime import cached, concurrently, local_frame
 from caseload.schema import CASE_TYPES, EXPOSURES, OUTCOME
 from caseload.sources.case_files import open_delivery
+from caseload.sources.folders import hidden_paths
 from caseload.sources.lines import watch_files
 from caseload.sources.tables import stream_table
 from caseload.sources.workspace import Workspace
@@ -37,19 +41,24 @@ def watch_case_files(
 ) -> DataFrame:
     """Append the confirmed, complete cases of each file that is delivered to a folder, once.
 
-    Unreadable lines and unexpected headers go to the table `quarantined_lines`.
+    Unreadable lines and unexpected headers go to the table `quarantined_lines`. Files that cannot
+    be read because their name begins with `_` or `.` are listed in `skipped_files`.
     """
-    workspace = Workspace(spark, out_dir)
+    workspace, reported = Workspace(spark, out_dir), set()
 
     def write_batch(lines: DataFrame, number: int) -> None:
         with open_delivery(lines) as delivery:
             tables = {
-                DELIVERED_CASES: cohort.complete_cases(delivery.records.drop("line_id")),
+                DELIVERED_CASES: cohort.complete_cases(delivery.records),
                 QUARANTINE: delivery.rejected.union(delivery.bad_headers),
             }
             _append_all(workspace, number, tables)
+        if pace.watch_every and (hidden := set(hidden_paths(spark, case_dir))) - reported:
+            report_skipped_files(workspace, case_dir)
+            reported.update(hidden)
 
     arriving = watch_files(spark, case_dir, pace.files_per_batch)
+    report_skipped_files(workspace, case_dir)
     run_batches(arriving, workspace, DELIVERED_CASES, write_batch, pace)
     no_records = local_frame(spark, [], {"file_name": "string", **CASE_TYPES})
     return read_result(workspace, DELIVERED_CASES, cohort.confirmed_cases(no_records))
@@ -85,16 +94,22 @@ def stream_enriched_cases(
 
 
 def stream_high_risk_cases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: ModelSource = NODE_TABLE,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Score arriving cohort cases with the stored model and keep those it predicts to die."""
+    """Score arriving cohort cases with a stored model and keep those it predicts to die."""
+    choices = model.choices(spark)
     forest, exposures, arriving = concurrently(
         spark,
-        partial(inputs.read_stored_model, spark, data_dir),
-        partial(inputs.read_exposures, spark, data_dir),
-        partial(_arriving_cohort, spark, data_dir, pace),
+        partial(model.load, spark, data_dir),
+        partial(inputs.read_exposures, spark, data_dir, choices),
+        partial(stream_table, spark, data_dir, "case_reports", pace.files_per_batch),
     )
-    shown = ["case_id", "res_state", "age_group"]
-    scored = score_enriched(exposures.enrich(arriving), forest, shown)
+    cases = with_written_sex(cohort.select_cohort(arriving, choices.excluded_states))
+    scored = score_enriched(exposures.enrich(cases), forest, ["case_id", "res_state", "age_group"])
     flagged = with_probability(scored.where(PREDICTS_DEATH)).drop("margin")
     return append_rows(flagged, Workspace(spark, out_dir), HIGH_RISK_CASES, pace)

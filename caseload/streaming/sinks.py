@@ -36,10 +36,11 @@ class Pace:
     """How a stream takes its input.
 
     By default it works through the files that are there and ends, which suits a scheduler. With
-    `watch_every`, such as '1 minute', it keeps looking for new files until it is stopped.
+    `watch_every`, such as '1 minute', it keeps looking for new files until it is stopped. A long
+    backlog is taken `files_per_batch` at a time, so that a stop loses little work.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 10_000
     watch_every: str | None = None
 
 

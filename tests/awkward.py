@@ -226,6 +226,30 @@ def climate_files() -> dict[str, list[str]]:
     }
 
 
+def county_file() -> list[str]:
+    def line(object_id, code: str, name: str = "Lake", density: str = "50.5") -> str:
+        return f"{object_id},{name},TX,48,001,{code},1000,{density},9,9,9,9,9,9,10.5"
+
+    header = (
+        "FID,NAME,STATE,STATE_FIPS,CNTY_FIPS,FIPS,POPULATION,POP_SQMI,POP2010,POP10_SQMI,"
+        "HOUSEHOLDS,MED_AGE,FARMS,CROP_ACRES,SQMI"
+    )
+    return [
+        "\N{BYTE ORDER MARK}" + header,
+        line(1, "48001", '"Lake, ""Upper"""'),
+        line(2, "6037.0", density='"12,5"'),
+        line(3, '"06037"', density="*"),
+        line(4, ""),
+        "",
+        line(5, "6x"),
+        line("?", "48003"),
+        line(6, "48005") + ",more",
+        line(7, "48007")[:20],
+        line(8, "48009", '"Open'),
+        header,
+    ]
+
+
 def all_tables() -> dict[str, list[dict]]:
     headless = {"line_id": -1, "file_name": "cut.csv", "line_no": 250_000, "line_text": case_line()}
     return {
@@ -233,6 +257,7 @@ def all_tables() -> dict[str, list[dict]]:
         "case_revisions": case_revisions(),
         "case_file_lines": [*line_rows(case_files()), headless],
         "climate_file_lines": line_rows(climate_files()),
+        "county_file_lines": line_rows({"counties.csv": county_file()}),
         "station_temperature": stations("station_temperature", "", 60.0),
         "station_wind": stations("station_wind", "", 9.0),
         "station_humidity": stations("station_humidity", "_a", 70.0),

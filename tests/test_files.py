@@ -12,13 +12,21 @@ from caseload.errors import DataError, SchemaError
 from caseload.plans import ingest, stages
 from caseload.runtime import temporary_settings
 from caseload.schema import CASE_FIELDS
-from caseload.sources.case_files import NULL_TOKENS
+from caseload.sources.commas import NULL_TOKENS
 from caseload.sources.lines import numbered, scan_files
 from caseload.sources.tables import read_table
 from caseload.sources.workspace import Workspace
 from tests import awkward
 from tests.compare import assert_same_rows
-from tests.tables import CASE_HEADER, STATION_HEADERS, case_line, values, write_files
+from tests.tables import (
+    CASE_HEADER,
+    STATION_HEADERS,
+    case_line,
+    line_rows,
+    values,
+    write_data_folder,
+    write_files,
+)
 
 COUNTY_FILE = [
     "\N{BYTE ORDER MARK}FIPS,NAME,CROPS,STATE,OBJECTID,POPULATION,SQMI,POP_SQMI",
@@ -62,7 +70,8 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
 
 
 def test_any_well_formed_record_survives_the_round_trip(spark, tmp_path):
-    chance, pieces = random.Random(3), ['"', ",", " ", "\\", "#", "é", "NA", "null", "'", "\t"]
+    chance = random.Random(3)
+    pieces = ['"', ",", " ", "\\", "#", "é", "NA", "null", "'", "\t", "\r"]
 
     def text() -> str:
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
@@ -72,7 +81,7 @@ def test_any_well_formed_record_survives_the_round_trip(spark, tmp_path):
     content = io.StringIO()
     csv.DictWriter(content, CASE_FIELDS).writerows(records[:150])
     csv.DictWriter(content, CASE_FIELDS, quoting=csv.QUOTE_ALL).writerows(records[150:])
-    folder = write_files(tmp_path, {"a.csv": [CASE_HEADER, *content.getvalue().splitlines()]})
+    folder = write_files(tmp_path, {"a.csv": [CASE_HEADER, *content.getvalue().split("\r\n")]})
 
     loaded = ingest.load_case_files(spark, folder).drop("file_name").orderBy("county_fips_code")
     assert [row.asDict() for row in loaded.collect()] == [
@@ -107,6 +116,24 @@ def test_a_wrong_header_is_reported_and_fails_a_strict_load(spark, tmp_path):
     assert not workspace.table(ingest.CASE_RECORDS).exists()
 
 
+def test_a_carriage_return_within_a_line_is_kept_as_the_audit_keeps_it(spark, tmp_path):
+    files = {"a.csv": [CASE_HEADER, case_line(res_county='"a\rb"'), case_line(res_county="c\rd")]}
+    data_dir = write_data_folder(tmp_path / "data", case_file_lines=line_rows(files))
+    assert values(ingest.case_file_audit(spark, data_dir), "accepted_lines") == [2]
+    loaded = ingest.load_case_files(spark, write_files(tmp_path / "in", files, "\r\n"))
+    assert values(loaded, "res_county", "death_yn") == [("a\rb", "No"), ("c\rd", "No")]
+
+
+def test_files_hidden_by_their_name_are_reported_and_fail_a_strict_load(spark, tmp_path):
+    names = ["a.csv", "_second.csv", "march/.third.csv", "_SUCCESS", "_temporary/0/_part"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, [CASE_HEADER, case_line()]))
+    assert ingest.load_case_files(spark, folder, tmp_path / "out").count() == 1
+    skipped = values(Workspace(spark, tmp_path / "out").read("skipped_files"), "file_path")
+    assert [path.partition("/in/")[2] for path in skipped] == ["_second.csv", "march/.third.csv"]
+    with pytest.raises(DataError, match="files hidden"):
+        ingest.load_case_files(spark, folder, strict=True)
+
+
 def test_station_columns_go_by_label(spark, tmp_path):
     labels = STATION_HEADERS["wind.csv"].split(";")
     cells = ["7", "Field", "TX", "30", *(f"{month}.5" for month in range(1, 13)), "0.5"]
@@ -144,6 +171,23 @@ def test_the_county_file_is_read_by_label(spark, county_file):
     ]
 
 
+def test_broken_county_lines_are_set_aside_and_fail_a_strict_load(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"counties.csv": awkward.county_file()})
+    lookup = ingest.load_county_file(spark, folder, tmp_path / "out")
+    assert values(lookup, *lookup.columns) == [
+        (6037, "Lake", "TX", 1000.0, 10.5, None, 2),
+        (48001, 'Lake, "Upper"', "TX", 1000.0, 10.5, 50.5, 1),
+    ]
+    rejected = Workspace(spark, tmp_path / "out").read("rejected_county_lines")
+    assert dict(values(rejected, "line_no", "reason")) == {
+        **dict.fromkeys([7, 12], "bad_code"),
+        8: "bad_id",
+        **dict.fromkeys([9, 10, 11], "malformed"),
+    }
+    with pytest.raises(DataError, match="unreadable lines: 6"):
+        ingest.load_county_file(spark, folder, strict=True)
+
+
 def test_imported_files_serve_the_other_jobs(spark, case_dir, climate_dir, county_file, tmp_path):
     data_dir, files = tmp_path / "data", {"case_dir": case_dir, "climate_dir": climate_dir}
     sizes = ingest.import_study_files(spark, data_dir, county_file=county_file, **files)
@@ -174,3 +218,7 @@ def test_preparation_resumes_after_a_stop(
     assert values(prepare(), "avg_temp", "pop_density") == [(None, 7000.0), *[(0.33, 50.5)] * 2]
     for stage in (ingest.CASE_RECORDS, ingest.STATION_READINGS, stages.COMPLETE_CASES):
         assert Workspace(spark, tmp_path / "out").table(stage).superseded_folders() == []
+
+    corrected = [line.replace(",TX,", ",VI,") for line in awkward.BROKEN_CASE_FILE]
+    write_files(tmp_path / "cases", {"first +100%.csv": corrected})
+    assert "TX" not in values(prepare(), "res_state")

@@ -1,18 +1,21 @@
 """The jobs that fit models, judged on held-out cases and against one another."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
 from caseload.boosting.node_table import from_node_table, load_model
 from caseload.boosting.settings import Settings
-from caseload.errors import SchemaError
-from caseload.plans import cohort, inputs, modelling, stages, stored_model, study
+from caseload.errors import ModelError, SchemaError
+from caseload.plans import cohort, inputs, modelling, robustness, stages, stored_model, study
 from caseload.sources.workspace import Workspace
+from caseload.streaming.cases import stream_high_risk_cases
+from tests import awkward, brute_force
 from tests.brute_force import pairwise_auc
 from tests.compare import assert_same_rows
-from tests.tables import values, write_data_folder
+from tests.tables import case, values, write_data_folder
 
 # These fit the awkward tables, whose cases are too few for the study's settings.
 SMALL = {"settings": Settings(0.3, 2, 1.0, 0.0, 2.0), "trees": 3}
@@ -81,7 +84,7 @@ def test_a_study_uses_the_winner_of_its_search(spark, awkward_dir, tmp_path):
     grid = {"max_depth": [1], "scale_pos_weight": [0.01, 30.0]}
     trials = modelling.tune_death_model(spark, awkward_dir, grid=grid, trees=2)
     assert values(trials, "trial_no", "is_best") == [(1, False), (2, True)]
-    study.run_study(spark, awkward_dir, tmp_path, tune=True, grid=grid, tuning_trees=2, trees=2)
+    study.run_study(spark, awkward_dir, tmp_path, tune=True, grid=grid, trees=2)
     saved = Workspace(spark, tmp_path).table(modelling.MODEL).details()["settings"]
     assert Settings(**saved) == Settings(max_depth=1, scale_pos_weight=30)
 
@@ -132,7 +135,7 @@ def test_added_trees_improve_on_the_stored_model(spark, study_dir, tmp_path):
     stored_scores = dict(values(stored_model.score_cases(spark, study_dir), "case_id", "margin"))
     assert list(scores.stored_margin) == [stored_scores[case_id] for case_id in scores.case_id]
     extended = load_model(Workspace(spark, tmp_path), "extended_model")
-    stored = inputs.read_stored_model(spark, study_dir).with_features(extended.feature_names)
+    stored = inputs.NODE_TABLE.load(spark, study_dir).with_features(extended.feature_names)
     assert extended.trees[:-20] == stored.trees
 
 
@@ -142,3 +145,98 @@ def test_incomplete_cases_are_kept_and_predicted(spark, study_dir):
     assert scores.is_complete.sum() == report.deaths + report.survivors < len(scores)
     tests = scores[scores.split_name == "test"]
     assert pairwise_auc(tests.death_yn, tests.probability) >= 0.83
+
+
+def test_the_stored_model_jobs_take_the_folder_of_a_fit(spark, awkward_dir, tmp_path):
+    choices = inputs.Choices(known_density=True, sex_levels=True)
+    fit = {"choices": choices, "settings": Settings(0.5, 5, 0.1, 0.0, 4.0), "trees": 3}
+    fitted = modelling.train_death_model(spark, awkward_dir, tmp_path, **fit)
+    model = inputs.ModelSource(str(tmp_path))
+    scores = stored_model.score_cases(spark, awkward_dir, model=model)
+    pairs = ("case_id", "probability")
+    assert set(values(fitted, *pairs)) <= set(values(scores, *pairs))
+
+    alarms = values(stream_high_risk_cases(spark, awkward_dir, model=model), "case_id")
+    assert alarms and alarms == values(scores.where("predicted = 1"), "case_id")
+    groups = stored_model.subgroup_metrics(spark, awkward_dir, model=model)
+    assert sum(values(groups, "tp")) == 3 * fitted.where("predicted = 1 AND death_yn = 1").count()
+    with pytest.raises(ModelError, match="max_nodes"):
+        stored_model.score_cases(spark, awkward_dir, model=inputs.ModelSource(str(tmp_path), 3))
+
+
+def test_summaries_in_one_folder_share_their_attributions(spark, awkward_dir, tmp_path):
+    for job in (stored_model.shapley_importance, stored_model.shapley_dependence_chart):
+        assert_same_rows(job(spark, awkward_dir, tmp_path), job(spark, awkward_dir))
+    assert Workspace(spark, tmp_path).table(stored_model.COHORT_ATTRIBUTIONS).next_number() == 1
+
+
+def test_a_saved_model_scores_and_explains_another_folder(spark, awkward_dir, tmp_path):
+    newcomers = [case(1, age_group="never seen"), case(2, death_yn="yes"), case(3, res_state="VI")]
+    tables = {**awkward.all_tables(), "case_reports": newcomers}
+    new_data_dir = write_data_folder(tmp_path / "new", **tables)
+    applied = modelling.apply_fitted_model(
+        spark, awkward_dir, tmp_path / "out", new_data_dir=new_data_dir, **SMALL
+    )
+    forest = load_model(Workspace(spark, tmp_path / "out"), modelling.MODEL)
+    unseen, unlabelled = applied.orderBy("case_id").collect()
+    assert (unseen.death_yn, unlabelled.death_yn) == (0, None)
+    named = zip(forest.feature_names, unseen.features, strict=True)
+    assert not any(value for name, value in named if name.startswith("age_group_"))
+    for row in (unseen, unlabelled):
+        margin = brute_force.margin(forest, row.features)
+        assert row.base_value + sum(row.phi) == pytest.approx(margin)
+        assert row.probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_charts_of_a_fit_agree_with_its_dots(spark, sample_dir, tmp_path):
+    fit = {"settings": Settings(0.3, 5, 0.5, 0.0, 5.0), "trees": 8}
+    dots = modelling.fitted_model_charts(spark, sample_dir, tmp_path, **fit).toPandas()
+    workspace, by_feature = Workspace(spark, tmp_path), dots.groupby("feature")
+    assert (dots.margin - dots.groupby("case_id").phi.transform("sum")).std() < 1e-9
+    is_high = dots.feature_value > by_feature.feature_value.transform("mean")
+    bands = np.where(dots.feature_value.isna(), "none", np.where(is_high, "high", "low"))
+    assert list(dots.value_band) == list(bands)
+    assert dots.phi.abs().groupby(dots.importance_rank).mean().is_monotonic_decreasing
+
+    summary = values(workspace.read("swarm_summary"), "feature", "value_band", "cases")
+    counted = dict(dots.value_counts(["feature", "value_band"]))
+    assert {row[:2]: row[2] for row in summary} == counted
+    partner = stored_model.chosen_partner(workspace.read(modelling.PARTNERS))
+    coloured = by_feature.get_group("avg_temp").set_index("case_id")
+    colours = by_feature.get_group(partner).set_index("case_id")
+    assert dots.partner.count() == len(coloured) and set(coloured.partner) == {partner}
+    assert coloured.partner_value.equals(colours.feature_value)
+    assert sum(values(workspace.read("temperature_chart"), "cases")) == len(coloured)
+
+
+def test_no_case_shapes_the_model_that_predicts_it(spark, awkward_dir, tmp_path):
+    validate = partial(robustness.cross_validate_death_model, spark, folds=3, **SMALL)
+    scores = validate(awkward_dir, tmp_path / "out").toPandas().set_index("case_id").sort_index()
+    assert np.ptp(scores.fold_no.value_counts()[[1, 2, 3]]) <= 1
+    areas = [pairwise_auc(own.death_yn, own.probability) for _, own in scores.groupby("fold_no")]
+    summary = Workspace(spark, tmp_path / "out").read("fold_summary").where("measure = 'auc'")
+    assert summary.first()[1:] == pytest.approx((np.mean(areas), np.std(areas, ddof=1)))
+
+    first, tables = scores.index[scores.fold_no == 1], awkward.all_tables()
+    for row in tables["case_reports"]:
+        row["death_yn"] = "Yes" if row["case_id"] in first else row["death_yn"]
+    again = validate(write_data_folder(tmp_path / "other", **tables)).toPandas()
+    is_same = again.set_index("case_id").probability.sort_index() == scores.probability
+    assert is_same[first].all() and not is_same.drop(first).any()
+
+
+def test_each_scenario_changes_what_it_should(spark, awkward_dir, tmp_path):
+    compared = robustness.cohort_sensitivity(spark, awkward_dir, tmp_path, **SMALL)
+    found = {row.scenario: row for row in compared.collect()}
+    table = stages.feature_matrix(spark, awkward_dir).collect()
+    plain = found["study"]
+    assert (plain.model_rows, plain.feature_count) == (len(table), len(table[0].features))
+    assert plain.null_cells == sum(row.features.count(None) for row in table)
+    assert found["fewer_states"].model_rows < plain.model_rows
+    assert found["known_density"].model_rows == found["sex_levels"].model_rows == plain.model_rows
+    assert found["sex_levels"].null_cells < plain.null_cells < found["known_density"].null_cells
+    assert found["sex_levels"].feature_count > plain.feature_count
+    assert found["revised"][1:] != plain[1:]
+    ranks = Workspace(spark, tmp_path).read("determinant_ranks")
+    assert ranks.columns == ["feature", *robustness.SCENARIOS]
+    assert values(ranks.where("study = 1"), "feature") == [plain.top_feature]

@@ -1,3 +1,5 @@
+import csv
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -6,6 +8,7 @@ from pyspark.errors import PySparkException
 from caseload.errors import DataError, SchemaError
 from caseload.runtime import local_frame
 from caseload.schema import conform
+from caseload.sources import folders
 from caseload.sources.folders import checkpoint_folder, fingerprint
 from caseload.sources.output import OutputTable
 from caseload.sources.workspace import Workspace
@@ -60,11 +63,38 @@ def test_upserts_keep_the_last_row_of_a_key_also_when_folded(spark, tmp_path, mo
     assert table.superseded_folders()
 
 
+def test_an_upsert_can_delete_keys_and_a_later_one_bring_them_back(spark, tmp_path):
+    table = OutputTable(spark, tmp_path)
+    table.replace(pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(pairs(spark, ("a", 2)), 1, ["key"], deleted=pairs(spark, ("b", 0), ("c", 0)))
+    table.upsert(pairs(spark, ("c", 3)), 2, ["key"])
+    assert values(table.read(), *table.read().columns) == [("a", 2), ("c", 3)]
+
+
+def test_a_new_batch_never_lists_all_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caseload.sources.output._BATCHES_PER_SNAPSHOT", 2)
+    table, listed, matching_paths = OutputTable(spark, tmp_path), [], folders.matching_paths
+    for number in range(5):
+        table.upsert(pairs(spark, ("a", number)), number, ["key"])
+    monkeypatch.setattr(
+        folders, "matching_paths", lambda *given: listed.append(given[1]) or matching_paths(*given)
+    )
+    for number in (5, 6):
+        table.upsert(pairs(spark, ("b", number)), number, ["key"])
+    assert listed and not any("[0-9]*" in pattern or "0000000003" in pattern for pattern in listed)
+    assert values(table.read(), "key", "amount") == [("a", 4), ("b", 6)]
+
+
 def test_csv_keeps_text_exactly(spark, tmp_path):
     rows = [(None, 0), ("", 1), (" a ", None), ('"x", y', 3), ("two\nlines", 4), ("NA", 5)]
+    rows += [("\\N", 6), ("a\rb", 7), ("c\r\n", 8), ("#", 9), ('""', 10), ("ends\\", 11)]
     table = OutputTable(spark, tmp_path, "csv")
     table.replace(pairs(spark, *rows))
     assert [tuple(row) for row in table.read().collect()] == rows
+    [file] = tmp_path.rglob("*.csv")
+    assert file.read_bytes().startswith(b'key,amount\n,0\n"",1\n a ,\n"""x"", y",3\n')
+    with file.open(newline="") as text:
+        assert [cells[0] for cells in csv.reader(text)] == ["key", *(key or "" for key, _ in rows)]
 
 
 def test_a_stage_runs_again_only_under_another_recipe(spark, tmp_path):
@@ -80,12 +110,15 @@ def test_a_stage_runs_again_only_under_another_recipe(spark, tmp_path):
     assert runs == [2, 3, 2]
 
 
-def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
+def test_a_new_or_corrected_file_changes_the_fingerprint(spark, tmp_path):
     (tmp_path / "march").mkdir()
     before = fingerprint(spark, tmp_path)
     assert fingerprint(spark, tmp_path) == before
     (tmp_path / "march" / "a.csv").write_text("a")
-    assert fingerprint(spark, tmp_path) != before
+    os.utime(tmp_path / "march" / "a.csv", (0, 0))
+    assert (delivered := fingerprint(spark, tmp_path)) != before
+    (tmp_path / "march" / "a.csv").write_text("b")
+    assert fingerprint(spark, tmp_path) != delivered
 
 
 def test_default_output_lies_in_the_shared_folder(spark):

@@ -57,6 +57,10 @@ def test_scores_are_only_sorted_within_ranges(spark, sample_dir, job):
     assert over_scores and all(window.startswith("value_range") for window in over_scores)
 
 
+def test_a_curve_is_drawn_from_the_stored_points_and_not_from_the_log_again(spark, sample_dir):
+    assert "holdout_log" not in "".join(holdout.roc_curve(spark, sample_dir).inputFiles())
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,10 +1,15 @@
+import pytest
+
+from caseload.errors import DataError
 from caseload.operators import revisions as revision_operators
 from caseload.operators.cohort import complete_cases
-from caseload.plans import revisions, stages
+from caseload.plans import revisions, stages, study
+from caseload.plans.inputs import Choices
 from caseload.sources import folders
+from caseload.sources.output import OutputTable
 from caseload.sources.workspace import Workspace
 from tests.compare import assert_same_rows
-from tests.tables import case, revision, values, write_data_folder
+from tests.tables import add_rows, case, revision, values, write_data_folder
 
 
 def test_a_late_old_revision_never_undoes_a_merged_one(spark, tmp_path, stop_at):
@@ -37,7 +42,7 @@ def test_a_late_old_revision_never_undoes_a_merged_one(spark, tmp_path, stop_at)
 
 def test_a_refreshed_stage_equals_a_rebuilt_one(spark, awkward_dir, tmp_path, stop_at):
     stage = Workspace(spark, tmp_path).table(stages.COMPLETE_CASES)
-    with stop_at(revision_operators, "apply_changes"):
+    with stop_at(OutputTable, "upsert"):
         revisions.refresh_complete_case_stage(spark, awkward_dir, tmp_path)
     changes = revisions.refresh_complete_case_stage(spark, awkward_dir, tmp_path)
     assert set(values(changes, "change_type")) == {"insert", "update", "delete"}
@@ -47,3 +52,37 @@ def test_a_refreshed_stage_equals_a_rebuilt_one(spark, awkward_dir, tmp_path, st
     writes = stage.next_number()
     assert_same_rows(revisions.refresh_complete_case_stage(spark, awkward_dir, tmp_path), changes)
     assert stage.next_number() == writes
+
+
+def test_a_refresh_remembers_earlier_feeds_and_writes_only_changes(spark, tmp_path):
+    register, workspace = [case(number) for number in range(1, 9)], Workspace(spark, tmp_path)
+    feeds = [
+        [revision(1, 1, 20, death_yn="Yes"), revision(2, 2, 20, withdrawn=True)],
+        [revision(3, 1, 10), revision(4, 2, 10), revision(5, 3, 10, death_yn="Yes")],
+    ]
+    for number, feed in enumerate(feeds):
+        tables = {"case_reports": register, "case_revisions": feed}
+        folder = write_data_folder(tmp_path / str(number), **tables)
+        changes = revisions.refresh_complete_case_stage(spark, folder, workspace.root)
+    assert values(changes, "case_id", "change_type") == [(3, "update")]
+    refreshed = values(workspace.read(stages.COMPLETE_CASES), "case_id", "death_yn")
+    assert refreshed[:3] == [(1, "Yes"), (3, "Yes"), (4, "No")]
+    written = spark.read.parquet(f"{workspace.path(stages.COMPLETE_CASES)}/*/*")
+    assert written.count() == len(register) + 3
+
+    with pytest.raises(DataError, match="holds revisions"):
+        study.run_study(spark, folder, workspace.root)
+    study.run_study(spark, folder, workspace.root, choices=Choices(revised=True), trees=1)
+    assert values(workspace.read(stages.COMPLETE_CASES), "case_id", "death_yn") == refreshed
+
+
+def test_cases_that_the_register_gains_are_picked_up(spark, tmp_path):
+    feed = [revision(1, 1, 20, withdrawn=True), revision(2, 4, 20, death_yn="Yes")]
+    data_dir = write_data_folder(tmp_path, case_reports=[case(1), case(2)], case_revisions=feed)
+    for gained in ([], [case(3), case(4)]):
+        add_rows(data_dir, "case_reports", gained)
+        merged = revisions.merge_case_revisions(spark, data_dir, tmp_path / "out")
+        revisions.refresh_complete_case_stage(spark, data_dir, tmp_path / "out")
+    stage = Workspace(spark, tmp_path / "out").read(stages.COMPLETE_CASES)
+    for table in (merged, stage):
+        assert values(table, "case_id", "death_yn") == [(2, "No"), (3, "No"), (4, "Yes")]

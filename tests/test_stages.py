@@ -1,15 +1,20 @@
 """What the preparing jobs store and report besides their result."""
 
+import random
+from fractions import Fraction
+
+import numpy as np
 import pytest
 
 from caseload.errors import DataError, SchemaError
-from caseload.operators import features
+from caseload.operators import climate, features
 from caseload.operators.enrichment import Exposures
 from caseload.plans import cohort, environment, ingest, inputs, quality, stages
 from caseload.plans.views import register_views
+from caseload.runtime import local_frame
 from caseload.sources.workspace import Workspace
 from tests.compare import assert_same_rows
-from tests.tables import case, frame, station, values, write_data_folder
+from tests.tables import case, county, frame, revision, station, values, write_data_folder
 
 
 def test_an_absent_column_fails_the_first_stage(spark, tmp_path):
@@ -48,6 +53,21 @@ def test_climate_means_round_half_to_even(spark, tmp_path):
     assert values(january, "state", "avg_wind") == [("AA", 0.12), ("BB", 0.38), ("CC", -0.12)]
 
 
+@pytest.mark.parametrize(("step", "partitions"), [(1, 1), (-1, 1), (1, 8), (-1, 8)])
+def test_climate_means_of_decimal_ties_are_exact_in_any_order(spark, step, partitions):
+    draw = random.Random(1)
+    tenths = [[65, 80, 52, 66], [107, 107, 107, 108]]
+    tenths += [[draw.randrange(-300, 999) for _ in range(4)] for _ in range(400)]
+    rows = [(state, cell / 10) for state, own in enumerate(tenths) for cell in own][::step]
+    rows += [(-1, 1e300), (-1, 0.0)]
+    readings = local_frame(spark, rows, {"state": "int", "reading": "double"})
+    wind = readings.selectExpr("*", "'wind_speed' AS measure", "1 AS month_no")
+    means = climate.monthly_climate(wind.coalesce(partitions))
+    exact = [float(round(Fraction(sum(own), 40), 2)) for own in tenths]
+    assert exact[:2] == [6.58, 10.72]
+    assert values(means, "state", "avg_wind") == [(-1, 5e299), *enumerate(exact)]
+
+
 def test_excluding_an_absent_state_fails_in_strict_mode(spark, awkward_dir, tmp_path):
     with pytest.raises(DataError, match="excluded states without a station"):
         environment.weather_by_state(spark, awkward_dir, tmp_path, strict=True)
@@ -103,10 +123,32 @@ def test_stored_feature_names_encode_new_cases(spark, awkward_dir, tmp_path):
     }
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    cases = spark.range(2000).selectExpr("string(id) AS age_group", "'' AS race_ethnicity_combined")
-    with pytest.raises(DataError, match="distinct values"):
-        features.learn_feature_names(cases)
+def test_any_number_of_levels_is_encoded_up_to_the_chosen_limit(spark, tmp_path):
+    cases = [case(number, age_group=f"{number:04d}") for number in range(1500)]
+    data_dir = write_data_folder(tmp_path, case_reports=cases)
+    table = stages.feature_matrix(spark, data_dir).orderBy("case_id").toArrow()
+    assert np.array_equal([row[27:] for row in table["features"].to_pylist()], np.eye(1500))
+    with pytest.raises(DataError, match="more than 1000 distinct values"):
+        stages.feature_matrix(spark, data_dir, choices=inputs.Choices(max_levels=1000))
+
+
+def test_the_choices_of_cohort_can_be_combined(spark, tmp_path):
+    data_dir = write_data_folder(
+        tmp_path,
+        case_reports=[case(1, sex="Other"), case(2, res_state="VI"), case(3, res_state="GU")],
+        case_revisions=[revision(1, 4, 5, county_fips_code=2)],
+        counties=[county(1, 48001, -99.0, population=-99.0), county(2, 2, 7.0)],
+    )
+    choices = inputs.Choices(["GU"], known_density=True, sex_levels=True, revised=True)
+    stages.feature_matrix(spark, data_dir, tmp_path / "out", choices=choices)
+    rows, names, _ = stages.read_model_table(Workspace(spark, tmp_path / "out"))
+    shown = [names.index(name) for name in ("sex_Female", "sex_Other", "pop_density")]
+    assert "sex" not in names
+    assert {row.case_id: [row.features[place] for place in shown] for row in rows.collect()} == {
+        1: [0, 1, None],
+        2: [1, 0, None],
+        4: [1, 0, 7],
+    }
 
 
 def test_the_cohort_can_be_queried_in_sql(spark, awkward_dir):

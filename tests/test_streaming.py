@@ -1,6 +1,7 @@
 """Streams that get their input bit by bit, out of order and across restarts."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +65,17 @@ def test_a_crashed_stream_loses_and_doubles_nothing(
     assert_matches_sql(result, data_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
+def test_a_stream_reads_a_partitioned_table(spark, awkward_dir, tmp_path, job, table, statement):
+    shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.*"))
+    rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
+    column = "holdout" if table == "holdout_log" else "res_state"
+    rows.write.partitionBy(column).parquet(f"{tmp_path}/data/{table}.parquet")
+    assert_matches_sql(job(spark, tmp_path / "data"), awkward_dir, statement)
+
+
 def test_the_watcher_takes_each_file_once(spark, tmp_path, monkeypatch):
     inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
