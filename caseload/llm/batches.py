@@ -112,7 +112,7 @@ def with_text_columns(
 
 
 class PerWorker:
-    """An object that each Python worker builds once from broadcast data, and keeps between tasks."""
+    """An object that each Python worker builds once from broadcast data and then keeps."""
 
     def __init__(self, spark: SparkSession, data: Any, build: Callable[[Any], Any]) -> None:
         self._shared = spark.sparkContext.broadcast({"data": data})

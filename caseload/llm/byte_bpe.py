@@ -31,7 +31,7 @@ from caseload.llm.words import is_space
 
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
 
 
@@ -112,7 +112,7 @@ def encode(
     decode_again: bool = False,
     text_col: str = "text",
 ) -> DataFrame:
-    """Append `token_ids`, the ids of each whole text, and with `decode_again` their `decoded` bytes.
+    """Append each whole text's `token_ids`, and with `decode_again` their `decoded` bytes.
 
     Each match of `pattern`, which must not capture groups, is merged separately. Among pairs of
     equal rank the leftmost goes first. The strings of special tokens are ordinary text.

@@ -1,9 +1,9 @@
-"""DataFrame steps that the corpus operators share: naming, storing and joining decisions back."""
+"""DataFrame steps that the corpus operators share: naming columns and joining decisions back."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.sources.folders import scratch_folder
+from caseload.sources.folders import store
 
 # What a row key and a few numbers take in a hash table.
 KEYED_ROW_BYTES = 64
@@ -30,17 +30,6 @@ def row_key(id_col: str, *content_cols: str) -> Column:
     return F.struct(column(id_col).alias("id"), digest.alias("content"))
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder and read it back.
-
-    This cuts its lineage, and no lost executor can take it away.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def as_join_table(narrow: DataFrame, measured_bytes: int, limit: int | None = None) -> DataFrame:
     """Make a frame the hashed side of its next join, so that the texts are never sorted.
 

@@ -14,7 +14,7 @@ from caseload.llm.batches import as_bytes, bounds_of, flat_bytes, run_sums, span
 SYMBOL = np.dtype("<u2")
 
 _CELLS_AT_ONCE = 1 << 21
-_STAY = 0.9
+_TENDENCY = 0.9
 
 
 class _Lanes:
@@ -56,9 +56,15 @@ class HiddenMarkovModel:
 
     @classmethod
     def start(cls, frequencies: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """States that tend to persist, each with its own random tilt of the symbol frequencies."""
+        """A starting point, in which each state has its own random tilt of the frequencies.
+
+        Half the states tend to persist and the others to follow one another in a ring. So a few
+        passes find both what lasts through a text, such as its language, and the order of words.
+        """
         tilts = np.random.default_rng(seed).lognormal(size=(len(frequencies), states))
-        transition = _STAY * np.eye(states) + (1 - _STAY) / states
+        lasting, passing = np.split(np.arange(states), [states // 2])
+        successors = np.append(lasting, np.roll(passing, -1))
+        transition = _TENDENCY * np.eye(states)[successors] + (1 - _TENDENCY) / states
         emission = _normalized(frequencies[:, None] * tilts, axis=0)
         return cls(np.full(states, 1 / states), transition, emission)
 

@@ -61,7 +61,9 @@ def _clean(text: str) -> str:
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 def _cues(attributes: str) -> tuple[set[str], bool, str]:

@@ -3,7 +3,7 @@
 A leaf holds `rank << 32 | position` for the pair of tokens that starts there, and an inner node
 the least value below it. So the root is the leftmost pair of the lowest rank, and a merge updates
 three leaves: its own, the absorbed token's and that of the live neighbour before it. A piece of
-`n` bytes takes `O(n log n)` steps. Positions count from 1, between two blanks that pair with nothing.
+`n` bytes takes `O(n log n)` steps. Positions count from 1, between two blanks that never merge.
 """
 
 from array import array

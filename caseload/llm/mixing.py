@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from caseload.errors import DataError
 from caseload.llm.batches import with_text_columns
-from caseload.llm.frames import column, pick_rows, row_key, store
+from caseload.llm.frames import column, pick_rows, row_key
 from caseload.llm.words import Words
 from caseload.runtime import local_frame, parallelism
+from caseload.sources.folders import store
 
 _QUOTA_TYPES = {
     "source_no": "int",

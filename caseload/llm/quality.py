@@ -6,7 +6,6 @@ ones, broken encodings fall back on raw bytes, and filler uses the same few toke
 
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
-from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -210,7 +209,7 @@ def judge_documents(
     held against the band of its language, if `language_bands` has one, or else that of its script;
     `script_bands` replaces single entries of `SCRIPT_BANDS`. `reason` names the first rule broken.
 
-    A value on a limit passes. A null or blank text is too short. The language may be null or absent.
+    A value on a limit passes. A null or blank text is too short. A language may be null or absent.
     Every row is judged alone, so repeated rows get equal verdicts and no rows give no rows.
     """
     language, band = unused_name(docs, "language"), unused_name(docs, "band")
@@ -237,7 +236,7 @@ def judge_documents(
 
 
 def drop_low_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], **rules) -> DataFrame:
-    """The rows that `judge_documents` keeps under the same `rules`, with their columns unchanged."""
+    """The rows that `judge_documents` keeps under the same `rules`, all columns unchanged."""
     row = unused_name(docs, "row")
     judged = judge_documents(docs.withColumn(row, F.struct("*")), vocabularies, **rules)
     return judged.where("kept").select(f"{row}.*")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import bounds_of, list_sizes, with_text_columns
 from caseload.llm.components import connected_components, contract
-from caseload.llm.frames import column, pick_rows, row_key, store
+from caseload.llm.frames import column, pick_rows, row_key
 from caseload.operators.lookup import Lookup
+from caseload.sources.folders import store
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -67,7 +68,7 @@ def covering_masks(radius: int, agreed: int = 0) -> list[int]:
 
 
 def _enter_tables(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Enter each row `(mask, fingerprint)` in the tables that cover the bits its mask leaves free."""
+    """Enter each row `(mask, fingerprint)` in the tables that cover its mask's free bits."""
     finer = F.map_from_arrays(
         F.lit(masks).cast("array<long>"),
         F.array(*(F.lit(covering_masks(radius, mask)).cast("array<long>") for mask in masks)),

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import text_slices, to_strings, with_text_columns
-from caseload.llm.frames import as_join_table, column, store, unused_name
+from caseload.llm.frames import as_join_table, column, unused_name
 from caseload.llm.html_outline import IN_ARTICLE, IN_MAIN, UNMARKED, Element, Outline
 from caseload.llm.urls import host_of
 from caseload.operators.lookup import MAX_BROADCAST_BYTES
+from caseload.sources.folders import store
 
 
 @dataclass(frozen=True)
@@ -124,15 +125,16 @@ def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tu
     return "\n".join(text for at, text in left if at >= scope), len(outline.blocks) - len(own)
 
 
+def _hash_sets(lists: pa.ListArray) -> Iterator[set[int]]:
+    return (set(own.values.to_numpy().tolist()) if own.is_valid else set() for own in lists)
+
+
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     result = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
-    for html, recurring, pervasive in batches:
-        templates = (
-            [set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set() for hashes in both]
-            for both in zip(recurring, pervasive, strict=True)
-        )
+    for html, *templates in batches:
+        recurring, pervasive = map(_hash_sets, templates)
         for pages in text_slices(html):
-            yield pa.array([_main_text(each, *next(templates)) for each in _outlines(pages)], result)
+            yield pa.array(list(map(_main_text, _outlines(pages), recurring, pervasive)), result)
 
 
 def extract_main_text(

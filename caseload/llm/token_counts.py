@@ -19,12 +19,12 @@ from caseload.llm.batches import (
     to_strings,
     with_text_columns,
 )
-from caseload.llm.frames import KEYED_ROW_BYTES, as_join_table, column, row_key, store
+from caseload.llm.frames import KEYED_ROW_BYTES, as_join_table, column, row_key
 from caseload.llm.vocabularies import Vocabulary, open_tokenizer
 from caseload.llm.words import Words
 from caseload.runtime import local_frame
 from caseload.schema import ddl
-from caseload.sources.folders import matching_paths
+from caseload.sources.folders import matching_paths, store
 
 _COUNT_TYPES = {"digest": "binary", "n_tokens": "bigint"}
 

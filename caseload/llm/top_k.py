@@ -26,7 +26,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """`floor(scale * x)` of each component; null if the vector or a component is null or not finite."""
+    """`floor(scale * x)` of each component; null unless all components are finite numbers."""
     values = vector.cast("array<double>")
     usable = F.forall(values, lambda value: F.abs(value) < math.inf)
     return F.when(usable, F.transform(values, lambda value: F.floor(value * scale)))
@@ -162,7 +162,8 @@ def top_inner_products(
     cells = asked.groupBy("query_group", "block").cogroup(offered.groupBy("query_group", "block"))
     hits = cells.applyInArrow(partial(_search_block, k, skip_own_id), _HITS)
 
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "candidate_id")
+    of_query = Window.partitionBy("query_id", "query_hash")
+    best_first = of_query.orderBy(F.desc("score"), "candidate_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select(
         "query_id", "rank", F.col("candidate_id").alias(id_col), "score", "share_read"

@@ -7,9 +7,10 @@ hijacked for a month loses that month and keeps the rest.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.frames import as_join_table, column, store, unused_name
+from caseload.llm.frames import as_join_table, column, unused_name
 from caseload.llm.urls import host_of, path_segments
 from caseload.runtime import parallelism
+from caseload.sources.folders import store
 
 # In rising order of precedence among changes to one entry at one instant.
 ACTIONS = ("remove", "allow", "block")
@@ -30,8 +31,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn dated changes to lists into the intervals in which each entry was in force.
 
     A change has a `list_name`, a `pattern`, an `action` from `ACTIONS`, an `effective_at` and, if
-    the column exists, an `expires_at`. A pattern is a domain, optionally with a path. An entry holds
-    from `valid_from` up to, but not at, `valid_to`: its next change or its expiry, or null for good.
+    the column exists, an `expires_at`. A pattern is a domain, optionally with a path. An entry
+    holds from `valid_from` up to, but not at, `valid_to`: its next change, its expiry, or null.
 
     Of changes at one instant, block beats allow and allow beats remove; then the later expiry wins.
     Repeated changes count once. A change without date, host or known action is ignored, and a null
@@ -89,7 +90,10 @@ def _entries_in_force(probes: DataFrame, intervals: DataFrame, lane_rows: int) -
     loads = probes.groupBy("pattern").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
     lanes = store(intervals.select(*_ENTRY).distinct().join(loads, "pattern"))
     asking = probes.join(lanes, "pattern").selectExpr(
-        *_ENTRY, "pmod(xxhash64(capture), lanes) AS lane", "capture.fetched_at AS instant", "capture"
+        *_ENTRY,
+        "pmod(xxhash64(capture), lanes) AS lane",
+        "capture.fetched_at AS instant",
+        "capture",
     )
     entry = F.struct("n_labels", "n_segments", "action", *_ENTRY, "valid_from", "valid_to")
     beginning = intervals.join(lanes, _ENTRY).select(
@@ -122,7 +126,8 @@ def judge_captures(
     and `valid_to`. `kept` is false only if blocked. Columns with one of these names are replaced.
 
     A capture whose URL is null or has no host is 'unreadable'; one without a time is 'undated'.
-    Repeated rows each get their verdict. Without changes all is unlisted, and no captures give no rows.
+    Repeated rows each get their verdict. Without changes all is unlisted, and an empty table of
+    captures gives an empty result.
     """
     spark = captures.sparkSession
     url, fetched_at = column(url_col).cast("string"), column(time_col).try_cast("timestamp")

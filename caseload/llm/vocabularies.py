@@ -110,7 +110,9 @@ class _RankTokenizer:
         return [rank for token, rank in ranks if _UNDECODABLE in token.decode(errors="replace")]
 
 
-def open_tokenizer(suffix: str, content: bytes) -> _JsonTokenizer | _PieceTokenizer | _RankTokenizer:
+def open_tokenizer(
+    suffix: str, content: bytes
+) -> _JsonTokenizer | _PieceTokenizer | _RankTokenizer:
     """A tokenizer that adds no special tokens and neither truncates nor pads.
 
     `encode` gives the ids of texts, `encode_words` those of words as they stand after a space, and
@@ -151,8 +153,9 @@ class Vocabulary:
         config = json.loads(self.content)
         normalizer = config["normalizer"] or {"normalizers": []}
         splitter = config["pre_tokenizer"] or {}
+        added = [token["content"] for token in config["added_tokens"]]
         return (
             all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
             and (splitter.get("pretokenizers") or [splitter])[0] in _SPACE_DROPPERS
-            and all([added["content"]] == added["content"].split() for added in config["added_tokens"])
+            and all(token.split() == [token] for token in added)
         )

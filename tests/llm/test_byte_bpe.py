@@ -14,7 +14,7 @@ from caseload.runtime import local_frame
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashes
 
 TOY_TOKENS = [b"aaa", b"ab", b"aa", b"ba", b"abab", b"bb", b"aab", b"aaaa", b"bab"]
-TOY_RANKS = {token: rank for rank, token in enumerate([*TOY_TOKENS, *map(int.to_bytes, range(256))])}
+TOY_RANKS = {token: n for n, token in enumerate([*TOY_TOKENS, *map(int.to_bytes, range(256))])}
 
 
 @pytest.fixture(scope="module")

@@ -69,7 +69,8 @@ def test_the_job_has_exact_counts_and_beats_them_on_held_out_documents(spark, st
     assert {row.train_tokens for row in scores} == {counts.total()}
     for row in scores:
         assert row.held_out == (row.doc_id in held_out)
-        assert (row.n_tokens, row.n_known, row.base_score) == unigram_scores(counts, texts[row.doc_id])
+        expected = unigram_scores(counts, texts[row.doc_id])
+        assert (row.n_tokens, row.n_known, row.base_score) == expected
     better = [row.score > row.base_score for row in scores if row.held_out]
     assert sum(better) > 0.9 * len(better)
 

@@ -29,7 +29,7 @@ def unmarked_page(story: int, extra: str = "") -> str:
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<P>a <b>bo</b>ld\n &amp;&nbsp;&#233;&lt;i&gt;<br>next<p>open", ["a bold & é<i>", "next", "open"]),
+        ("<P>a <b>bo</b>ld\n &amp;&nbsp;&#233;&lt;i&gt;<br>b<p>c", ["a bold & é<i>", "b", "c"]),
         ("<script>x='</p><p>no'</SCRIPT ><!-- <p>no --><style>p{}</style>yes", ["yes"]),
         ("<div title='a>b' data-x=it's>1 < 2</div></p></div>tail", ["1 < 2", "tail"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul>", ["a", "b", "c", "d"]),
@@ -59,9 +59,11 @@ def test_what_a_host_repeats_is_deleted_on_that_host_only(spark):
 def test_lone_odd_and_repeated_pages(spark):
     body, long = prose(1, 60), prose(2, 500_000)
     marked = (
-        "<body class='has-sidebar'><form><header><h1>Site</h1></header><div id=cookieBar>Agree</div>"
+        "<body class='has-sidebar'><form><header><h1>Site</h1></header>"
+        "<div id=cookieBar>Agree</div>"
         f"<main><article><header><h1>Title 😀</h1></header><p>{body}</p><aside>Also</aside>"
-        "<div class='ad-slot'>Buy</div><form><p>Mail</p></form><p><a href=x>Source</a></p></article>"
+        "<div class='ad-slot'>Buy</div><form><p>Mail</p></form>"
+        "<p><a href=x>Source</a></p></article>"
         "<section class='comments'><article><p>First!</p></article></section></main>"
         "<div>Loose notice</div><footer>Legal</footer></form>"
     )

@@ -37,7 +37,8 @@ def test_counts_are_those_of_the_library_on_whole_texts(spark, tmp_path, name):
 def test_the_job_marks_documents_over_the_limit(spark, sample_dir):
     count = library_counter(jobs.COUNTING_VOCABULARY)
     rows = rows_of(jobs.read_documents(spark, sample_dir), "doc_id", "text")
-    found = rows_of(jobs.document_token_counts(spark, sample_dir), "doc_id", "n_tokens", "over_limit")
+    report = jobs.document_token_counts(spark, sample_dir)
+    found = rows_of(report, "doc_id", "n_tokens", "over_limit")
     assert found == in_order((doc_id, count(text), count(text) > 2048) for doc_id, text in rows)
 
 

@@ -67,9 +67,12 @@ def test_changes_become_intervals(spark):
     ]
     days = [f"unix_seconds({name}) DIV 86400" for name in ("valid_from", "valid_to")]
     found = validity_intervals(changes(spark, rows)).selectExpr("list_name", "action", *days)
-    assert rows_of(found) == in_order(
-        [("l", "block", 1, 5), ("l", "block", 8, 11), ("l", "allow", 20, None), ("", "block", 3, None)]
-    )
+    assert rows_of(found) == [
+        ("", "block", 3, None),
+        ("l", "allow", 20, None),
+        ("l", "block", 1, 5),
+        ("l", "block", 8, 11),
+    ]
 
 
 def test_a_capture_is_judged_by_the_entries_of_its_time(spark):
