@@ -1,17 +1,18 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it has kept. All but
-the last return the columns they were given. Nulls, repeated rows and empty tables are treated as
-each stage's operator describes.
+Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it has kept. All
+but the last return the columns they were given. Nulls, repeated rows and empty tables are treated
+as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm import byte_bpe, jobs, mixing, quality, simhash, substrings
-from caseload.llm.frames import column, store, unused_name
+from caseload.llm.frames import column, unused_name
 from caseload.llm.vocabularies import Vocabulary
 from caseload.runtime import spread
+from caseload.sources.folders import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result in the shared checkpoint folder."""
+    """Apply the stages to `documents`, storing each result in the shared checkpoint folder."""
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
