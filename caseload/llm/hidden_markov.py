@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from caseload.llm.batches import as_bytes, bounds_of, flat_bytes, run_sums, span
 SYMBOL = np.dtype("<u2")
 
 _CELLS_AT_ONCE = 1 << 21
+_SEGMENT_SYMBOLS = 2048
 _TENDENCY = 0.9
 
 
@@ -33,13 +35,30 @@ class _Lanes:
         self.symbols[self.places] = symbols[np.repeat(starts, lengths) + times]
 
 
-def _lanes(symbols: np.ndarray, bounds: np.ndarray, states: int) -> Iterator[tuple]:
-    """Groups of non-empty sequences of like length: their numbers, and their lanes."""
+def _lanes(
+    symbols: np.ndarray, bounds: np.ndarray, rows: np.ndarray, states: int
+) -> Iterator[tuple[np.ndarray, _Lanes]]:
+    """Some non-empty sequences in groups of like length: their numbers, and their lanes."""
     lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-    for group in spans(lengths[longest_first], _CELLS_AT_ONCE // states):
-        rows = longest_first[group]
-        yield rows, _Lanes(symbols, bounds[rows], lengths[rows])
+    rows = rows[np.argsort(-lengths[rows], kind="stable")]
+    for group in spans(lengths[rows], _CELLS_AT_ONCE // states):
+        yield rows[group], _Lanes(symbols, bounds[rows[group]], lengths[rows[group]])
+
+
+class _Segments(NamedTuple):
+    """Sequences cut into segments of bounded length, which can run side by side.
+
+    Sequence `i` has the segments from `firsts[i]` up to `firsts[i + 1]`. A segment's `priors` are
+    the probabilities of its first state given all before it. Its `futures` are in proportion to the
+    probability of all after it, given its last state. `crossings` are the expected transitions
+    between segments.
+    """
+
+    bounds: np.ndarray
+    firsts: np.ndarray
+    priors: np.ndarray
+    futures: np.ndarray
+    crossings: np.ndarray
 
 
 def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:
@@ -68,25 +87,63 @@ class HiddenMarkovModel:
         emission = _normalized(frequencies[:, None] * tilts, axis=0)
         return cls(np.full(states, 1 / states), transition, emission)
 
-    def _forward(self, lanes: _Lanes) -> tuple[np.ndarray, np.ndarray]:
-        """Per symbol, the state probabilities given all so far, and its own given those before."""
-        beliefs = self.emission.take(lanes.symbols, axis=0)
-        scales = np.empty((len(beliefs), 1))
-        prior, ones = self.initial[None], np.ones((len(self.initial), 1))
+    def _transfers(self, lanes: _Lanes) -> np.ndarray:
+        """Per lane and up to a factor, the probability of its symbols by [first, last] state."""
+        states = len(self.initial)
+        transfers = np.tile(np.eye(states), (len(lanes.bounds) - 1, 1, 1))
+        emitted = self.emission.take(lanes.symbols, axis=0)[:, None]
         for start, end in lanes.steps:
-            now = beliefs[start:end]
-            now *= prior[: end - start]
-            now /= np.dot(now, ones, out=scales[start:end])
-            prior = np.dot(now, self.transition)
-        return beliefs, scales
+            running = transfers[: end - start]
+            moved = np.dot(running.reshape(-1, states), self.transition) if start else running
+            np.multiply(moved.reshape(running.shape), emitted[start:end], out=running)
+            running /= running.sum(axis=(1, 2), keepdims=True)
+        return transfers
+
+    def _segments(self, symbols: np.ndarray, bounds: np.ndarray) -> _Segments:
+        """Cut long sequences without loss: their segments' transfers carry what crosses a cut."""
+        states, pieces = len(self.initial), -(-np.diff(bounds) // _SEGMENT_SYMBOLS)
+        firsts, owners = bounds_of(pieces), np.repeat(np.arange(len(pieces)), pieces)
+        places = np.arange(len(owners)) - firsts[owners]
+        cuts = np.append(bounds[owners] + places * _SEGMENT_SYMBOLS, bounds[-1])
+        transfers = {}
+        for rows, lanes in _lanes(symbols, cuts, np.flatnonzero(pieces[owners] > 1), states):
+            transfers.update(zip(rows.tolist(), self._transfers(lanes), strict=True))
+
+        priors, futures = np.tile(self.initial, (len(owners), 1)), np.ones((len(owners), states))
+        crossings, later = np.zeros((states, states)), np.flatnonzero(places).tolist()
+        for row in later:
+            priors[row] = _normalized(priors[row - 1] @ transfers[row - 1] @ self.transition, 0)
+        for row in reversed(later):
+            ahead = self.transition * (transfers[row] @ futures[row])
+            futures[row - 1] = _normalized(ahead.sum(axis=1), 0)
+            pairs = (priors[row - 1] @ transfers[row - 1])[:, None] * ahead
+            crossings += pairs / pairs.sum()
+        return _Segments(cuts, firsts, priors, futures, crossings)
+
+    def _forward(self, symbols: np.ndarray, segments: _Segments) -> Iterator[tuple]:
+        """Groups of segments with their lanes, `beliefs` and `scales`.
+
+        At each symbol, the beliefs are the probabilities of the states given all so far, and the
+        scale is the probability of the symbol given all before it.
+        """
+        every_row, ones = np.arange(len(segments.priors)), np.ones((len(self.initial), 1))
+        for rows, lanes in _lanes(symbols, segments.bounds, every_row, len(self.initial)):
+            beliefs = self.emission.take(lanes.symbols, axis=0)
+            scales, prior = np.empty((len(beliefs), 1)), segments.priors[rows]
+            for start, end in lanes.steps:
+                now = beliefs[start:end]
+                now *= prior[: end - start]
+                now /= np.dot(now, ones, out=scales[start:end])
+                prior = np.dot(now, self.transition)
+            yield rows, lanes, beliefs, scales
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, by the scaled forward recursion."""
-        scores = np.zeros(len(bounds) - 1)
-        for rows, lanes in _lanes(symbols, bounds, len(self.initial)):
-            scales = self._forward(lanes)[1].ravel()
-            scores[rows] = run_sums(np.log10(scales)[lanes.places], lanes.bounds)
-        return scores
+        segments = self._segments(symbols, bounds)
+        scores = np.zeros(len(segments.priors))
+        for rows, lanes, _, scales in self._forward(symbols, segments):
+            scores[rows] = run_sums(np.log10(scales.ravel())[lanes.places], lanes.bounds)
+        return run_sums(scores, segments.firsts)
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The E-step on some sequences: one column per state, and rows that add up across tasks.
@@ -97,10 +154,15 @@ class HiddenMarkovModel:
         states = len(self.initial)
         counts = np.zeros((2 + states + len(self.emission), states))
         backwards = np.ascontiguousarray(self.transition.T)
-        for rows, lanes in _lanes(symbols, bounds, states):
-            beliefs, scales = self._forward(lanes)
+        segments = self._segments(symbols, bounds)
+        counts[2 : 2 + states] = segments.crossings
+        for rows, lanes, beliefs, scales in self._forward(symbols, segments):
             evidence = self.emission.take(lanes.symbols, axis=0)
             evidence /= scales
+            lasts, future = lanes.places[lanes.bounds[1:] - 1], segments.futures[rows]
+            future /= (beliefs[lasts] * future).sum(axis=1, keepdims=True)
+            beliefs[lasts] *= future
+            evidence[lasts] *= future
             pairs = np.zeros((states, states))
             for (start, end), (earlier, _) in pairwise(reversed(lanes.steps)):
                 ahead, continued = evidence[start:end], slice(earlier, earlier + end - start)
@@ -110,7 +172,7 @@ class HiddenMarkovModel:
                 before *= future
                 evidence[continued] *= future
             counts[0, 0] += np.log10(scales).sum()
-            counts[1] += beliefs[: len(rows)].sum(axis=0)
+            counts[1] += beliefs[: len(rows)][np.isin(rows, segments.firsts)].sum(axis=0)
             counts[2 : 2 + states] += pairs * self.transition
             cells = (lanes.symbols[:, None] * states + np.arange(states)).ravel()
             emitted = np.bincount(cells, beliefs.ravel(), self.emission.size)

@@ -17,8 +17,9 @@ SEQUENCES = [[0, 3, 1], [2], [], [1, 1, 0, 2, 3], [3, 0, 0]]
 PACKED = np.concatenate(SEQUENCES).astype(int), bounds_of([len(each) for each in SEQUENCES])
 
 
-@pytest.fixture(scope="module")
-def toy_model() -> HiddenMarkovModel:
+@pytest.fixture(params=[1, 2, 100], ids="segments of {}".format)
+def toy_model(request, monkeypatch) -> HiddenMarkovModel:
+    monkeypatch.setattr("caseload.llm.hidden_markov._SEGMENT_SYMBOLS", request.param)
     draw = np.random.default_rng(1).dirichlet
     return HiddenMarkovModel(draw(np.ones(3)), draw(np.ones(3), 3), draw(np.ones(4), 3).T)
 
