@@ -47,12 +47,19 @@ def _outlines(pages: pa.LargeBinaryArray) -> Iterator[Outline]:
     return (Outline(html.removeprefix("\N{BYTE ORDER MARK}")) for html in to_strings(pages))
 
 
+def _story(outline: Outline) -> int:
+    """A hash that copies of an article share, whatever stands around them."""
+    for element in outline.elements:
+        if element.scope == IN_ARTICLE and element.has_headline:
+            return element.digest
+    longest = max((text for _, text, _ in outline.blocks), key=len, default="")
+    return xxhash.xxh3_64_intdigest(f"{outline.title}\n{longest}".encode()) >> 1
+
+
 def _subtrees(pages: pa.LargeBinaryArray) -> list[pa.Array]:
-    """For each page, a hash that copies of its article share, and the hashes of its subtrees."""
     stories, subtrees = [], []
     for outline in _outlines(pages):
-        longest = max((text for _, text, _ in outline.blocks), key=len, default="")
-        stories.append(xxhash.xxh3_64_intdigest(f"{outline.title}\n{longest}".encode()) >> 1)
+        stories.append(_story(outline))
         subtrees.append(sorted({each.digest for each in outline.elements[1:] if each.chars}))
     return [pa.array(stories, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
 
@@ -93,17 +100,18 @@ def learn_templates(
 
 def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tuple[str, int]:
     """A page's text without templates and furniture, and the number of blocks in templates."""
+    # The path of tags with the most text of the page's own is taken to be that of its paragraphs.
     own_text = Counter()
     for element, text, _ in outline.blocks:
         if element.digest not in recurring:
             own_text[element.path] += len(text)
-    prose_path = max(own_text, key=own_text.get, default=None)
+    prose = max(own_text, key=own_text.get, default=None)
 
     page = outline.elements[0]
     templates: set[Element] = set()
     furniture: set[Element] = set()
     for element in outline.elements[1:]:
-        in_content = element.scope == IN_ARTICLE or element.path == prose_path
+        in_content = element.scope == IN_ARTICLE or element.has_headline or element.path == prose
         recurs = element.digest in pervasive or (element.digest in recurring and not in_content)
         if recurs or element.parent in templates:
             templates.add(element)

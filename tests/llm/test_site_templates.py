@@ -56,6 +56,12 @@ def test_what_a_host_repeats_is_deleted_on_that_host_only(spark):
     assert found["http://b.test/"].text.startswith("Home\nAll our news\nStory 5")
 
 
+def test_an_article_copied_under_other_titles_is_no_template(spark):
+    page = "<title>{}</title><div><article><h1>Short</h1><p>Story</p></article></div>".format
+    copies = pages(spark, [(f"http://a.test/{number}", page(number)) for number in range(9)])
+    assert rows_of(extract_main_text(copies), "text") == [("Short\nStory",)] * 9
+
+
 def test_lone_odd_and_repeated_pages(spark):
     body, long = prose(1, 60), prose(2, 500_000)
     marked = (
