@@ -9,6 +9,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +51,11 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -63,11 +64,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="caseload", description="Analyse a case register.")
+    parser = argparse.ArgumentParser(prog="caseload", description="Run a job on a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
         command.set_defaults(job=job)
@@ -93,9 +94,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job and print the top of its result. Returns 1 if the data made it fail."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options)
