@@ -34,6 +34,7 @@ _SPACE_DROPPERS = (
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 _MAX_FILE_BYTES = 128 << 20
+_PART_CHARS = 1024
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -103,7 +104,12 @@ class _RankTokenizer:
         return [self._encoding.encode_ordinary(text) for text in texts]
 
     def encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        return self.encode([f" {word}" for word in words])
+        """A huge word goes in parts: the library's time grows with the square of its length."""
+        encoded = self.encode([f" {word[:_PART_CHARS]}" for word in words])
+        for ids, word in zip(encoded, words, strict=True):
+            for start in range(_PART_CHARS, len(word), _PART_CHARS):
+                ids += self._encoding.encode_ordinary(word[start : start + _PART_CHARS])
+        return encoded
 
     def fallback_ids(self) -> list[int]:
         ranks = self._ranks.items()

@@ -1,13 +1,19 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 import re
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.runtime import local_frame
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the folder of vocabularies"
+)
+
 ODD_TEXTS = [
     None,
     "",

@@ -11,7 +11,17 @@ from caseload.llm import byte_bpe, jobs
 from caseload.llm.merge_tree import PairRanks, merge_pieces
 from caseload.llm.vocabularies import SPLIT_PATTERN, Vocabulary, parse_ranks
 from caseload.runtime import local_frame
-from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashes
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    needs_tokenizers,
+    odd_rows,
+    prose,
+    rows_of,
+    with_clashes,
+)
+
+pytestmark = needs_tokenizers
 
 TOY_TOKENS = [b"aaa", b"ab", b"aa", b"ba", b"abab", b"bb", b"aab", b"aaaa", b"bab"]
 TOY_RANKS = {token: n for n, token in enumerate([*TOY_TOKENS, *map(int.to_bytes, range(256))])}

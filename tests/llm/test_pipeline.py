@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from caseload.llm import jobs
 from caseload.sources.folders import store
-from tests.llm.corpora import documents, odd_rows, with_clashes, words_of
+from tests.llm.corpora import documents, needs_tokenizers, odd_rows, with_clashes, words_of
 from tests.llm.test_quality import ENGLISH
 from tests.llm.test_simhash import expected_groups
 from tests.llm.test_substrings import expected_cuts
 
+pytestmark = needs_tokenizers
+
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir) -> dict:

@@ -10,7 +10,17 @@ from caseload.llm import jobs, jobs_sql, quality
 from caseload.llm.vocabularies import Vocabulary, open_tokenizer
 from caseload.runtime import local_frame
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import documents, odd_rows, prose, rows_of, with_clashes, words_of
+from tests.llm.corpora import (
+    documents,
+    needs_tokenizers,
+    odd_rows,
+    prose,
+    rows_of,
+    with_clashes,
+    words_of,
+)
+
+pytestmark = needs_tokenizers
 
 # Made-up prose.
 ENGLISH = (
@@ -55,6 +65,11 @@ def test_fertility_is_that_of_the_library(spark, vocabularies):
         assert row.chars_per_token == ((row.word_chars - row.n_symbols) / len(ids) if ids else None)
 
 
+def test_a_word_of_a_megabyte_is_measured_whole(spark, vocabularies):
+    [row] = quality.with_measures(documents(spark, [(1, "ab" * 500_000)]), vocabularies).collect()
+    assert (row.n_words, row.word_chars) == (1, 1_000_000) and 2 <= row.chars_per_token <= 4
+
+
 def test_both_forms_of_one_vocabulary_have_the_same_fallback_tokens():
     files = [Vocabulary.read(name) for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken")]
     one, other = (set(open_tokenizer(file.suffix, file.content).fallback_ids()) for file in files)

@@ -8,7 +8,17 @@ from tokenizers import Tokenizer
 from caseload.llm import jobs
 from caseload.llm.token_counts import CountCache, count_tokens
 from caseload.llm.vocabularies import Vocabulary
-from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashes
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    needs_tokenizers,
+    odd_rows,
+    prose,
+    rows_of,
+    with_clashes,
+)
+
+pytestmark = needs_tokenizers
 
 
 def library_counter(name: str):
