@@ -46,6 +46,11 @@ def watch_case_files(
     """
     workspace, reported = Workspace(spark, out_dir), set()
 
+    def report_newly_hidden() -> None:
+        if hidden := set(hidden_paths(spark, case_dir)) - reported:
+            report_skipped_files(workspace, case_dir)
+            reported.update(hidden)
+
     def write_batch(lines: DataFrame, number: int) -> None:
         with open_delivery(lines) as delivery:
             tables = {
@@ -53,12 +58,11 @@ def watch_case_files(
                 QUARANTINE: delivery.rejected.union(delivery.bad_headers),
             }
             _append_all(workspace, number, tables)
-        if pace.watch_every and (hidden := set(hidden_paths(spark, case_dir))) - reported:
-            report_skipped_files(workspace, case_dir)
-            reported.update(hidden)
+        if pace.watch_every:
+            report_newly_hidden()
 
     arriving = watch_files(spark, case_dir, pace.files_per_batch)
-    report_skipped_files(workspace, case_dir)
+    report_newly_hidden()
     run_batches(arriving, workspace, DELIVERED_CASES, write_batch, pace)
     no_records = local_frame(spark, [], {"file_name": "string", **CASE_TYPES})
     return read_result(workspace, DELIVERED_CASES, cohort.confirmed_cases(no_records))

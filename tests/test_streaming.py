@@ -87,7 +87,7 @@ def test_the_watcher_takes_each_file_once(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
         crash_after_writing(patch)
         cases.watch_case_files(spark, inbox, out_dir)
-    write_files(inbox, {"b.csv": lines[:2], "c.csv": lines[1:3]})
+    write_files(inbox, {"b.csv": lines[:2], "c.csv": lines[1:3], "_d.csv": lines})
     stage = cases.watch_case_files(spark, inbox, out_dir, pace=FILE_BY_FILE)
 
     assert values(stage, "file_name") == ["a.csv", "a.csv", "b.csv", "c.csv"]
@@ -96,6 +96,7 @@ def test_the_watcher_takes_each_file_once(spark, tmp_path, monkeypatch):
         ("a.csv", 5, "malformed"),
         ("c.csv", 1, "bad_header"),
     ]
+    assert Workspace(spark, out_dir).read("skipped_files").first().file_path.endswith("/_d.csv")
 
 
 def test_arriving_cases_without_a_lookup_row_are_kept_and_listed(spark, tmp_path):
