@@ -115,7 +115,8 @@ def encode(
     """Append each whole text's `token_ids`, and with `decode_again` their `decoded` bytes.
 
     Each match of `pattern`, which must not capture groups, is merged separately. Among pairs of
-    equal rank the leftmost goes first. The strings of special tokens are ordinary text.
+    equal rank the leftmost goes first. The strings of special tokens are ordinary text. Letters and
+    digits are those of the Unicode version that the `regex` package knows.
 
     A null or empty text has no ids. Every row is encoded alone, so repeated rows get equal ids and
     no rows give no rows. Columns with one of the new names are replaced.

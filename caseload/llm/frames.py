@@ -31,7 +31,7 @@ def row_key(id_col: str, *content_cols: str) -> Column:
 
 
 def as_join_table(narrow: DataFrame, measured_bytes: int, limit: int | None = None) -> DataFrame:
-    """Make a frame the hashed side of its next join, so that the texts are never sorted.
+    """Make a frame the hashed side of its next join, so that the join sorts no text.
 
     It is broadcast if its measured size is within `limit`, by default the session's threshold.
     Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys.
@@ -41,13 +41,16 @@ def as_join_table(narrow: DataFrame, measured_bytes: int, limit: int | None = No
 
 
 def pick_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
-    """For each row `(key, times)` of `choices`, a document with that key, `times` times."""
+    """For each row `(key, times)` of `choices`, a document with that key, `times` times.
+
+    Rows with the same key are merged within each task, before the one shuffle of the texts.
+    """
     key_name, times_name = unused_name(docs, "key"), unused_name(docs, "times")
     chosen = store(choices.where("times > 0").select("key", "times")).toDF(key_name, times_name)
     return (
         docs.withColumn(key_name, key)
-        .join(as_join_table(chosen, chosen.count() * KEYED_ROW_BYTES), key_name)
         .dropDuplicates([key_name])
+        .join(as_join_table(chosen, chosen.count() * KEYED_ROW_BYTES), key_name)
         .withColumn(times_name, F.explode(F.sequence(F.lit(1), times_name)))
         .drop(key_name, times_name)
     )

@@ -25,6 +25,7 @@ from caseload.llm.batches import as_bytes, binary_array, bounds_of, flat_bytes,
 from caseload.llm.frames import column
 from caseload.llm.words import Words, combine
 from caseload.runtime import parallelism
+from caseload.sources.folders import store
 
 _MESSAGE = "bucket int, block int, payload binary"
 _ADDED = """
@@ -32,6 +33,7 @@ _ADDED = """
     removed_spans array<struct<first_word: long, n_words: long>>
 """
 _MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 2 << 20, 128 << 20
+_ROW_BYTES = 32
 
 
 def doubling_lengths(window: int) -> list[int]:
@@ -205,11 +207,25 @@ def _cut(words: Words, starts: np.ndarray, window: int) -> dict[str, pa.Array]:
     }
 
 
-def _block_count(docs: DataFrame, text_col: str) -> int:
-    """Blocks grow with the root of the corpus, so that a message keeps some sixteen hashes."""
-    total = docs.agg(F.sum(F.octet_length(column(text_col).cast("string")))).first()[0] or 0
+def _deal(rows: DataFrame, blocks: int | None) -> tuple[DataFrame, int]:
+    """Give rows `(lot, row, text)` a `block` in place of their lot, and count the blocks.
+
+    Blocks grow with the root of the corpus, so that a message keeps some sixteen hashes. Rows equal
+    in id and text draw the same lot. If they would overfill a block, rows are dealt by position
+    instead, and stored so that every level and every retry finds them in the same block.
+    """
+    weights = rows.groupBy("lot").agg(
+        F.sum(F.expr(f"{_ROW_BYTES} + coalesce(octet_length(text), 0)")).alias("bytes"),
+        F.count("*").alias("copies"),
+    )
+    sums = weights.selectExpr("sum(bytes)", "max(IF(copies > 1, bytes, 0))")
+    total, heaviest = sums.fillna(0).first()
     size = min(max(math.isqrt(100 * total), _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
-    return max(math.ceil(total / size), min(parallelism(docs.sparkSession), 1 + (total >> 16)))
+    for_every_core = min(parallelism(rows.sparkSession), 1 + (total >> 16))
+    blocks = blocks or max(math.ceil(total / size), for_every_core)
+    lot = "lot" if heaviest <= size else "xxhash64(monotonically_increasing_id())"
+    dealt = rows.selectExpr(f"int(pmod({lot}, {blocks})) AS block", "row", "text")
+    return dealt if heaviest <= size else store(dealt), blocks
 
 
 def remove_repeated_passages(
@@ -240,17 +256,13 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     lengths = [each for each in doubling_lengths(window) if each >= min(first_length, window)]
-    blocks = blocks or _block_count(docs, text_col)
-    search = _Search(window, buckets=blocks)
-
     text = column(text_col).cast("string")
     # In the carried row, the text's place holds only whether it was null.
     carried = (text.isNull() if name == text_col else column(name) for name in docs.columns)
-    dealt = docs.select(
-        F.pmod(F.xxhash64(column(id_col), text), F.lit(blocks)).cast("int").alias("block"),
-        F.struct(*(value.alias(f"c{place}") for place, value in enumerate(carried))).alias("row"),
-        text.alias("text"),
-    )
+    row = F.struct(*(value.alias(f"c{place}") for place, value in enumerate(carried)))
+    lots = docs.select(F.xxhash64(column(id_col), text), row, text).toDF("lot", "row", "text")
+    dealt, blocks = _deal(lots, blocks)
+    search = _Search(window, buckets=blocks)
 
     def level(messages: DataFrame, length: int, then: Callable, schema: StructType | str):
         """Have the buckets answer the messages, and each block go on with its replies."""

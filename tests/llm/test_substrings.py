@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseload.llm import jobs, jobs_sql
 from caseload.llm.substrings import doubling_lengths, remove_repeated_passages
+from caseload.runtime import temporary_settings
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashes, words_of
 
@@ -75,5 +77,15 @@ def test_planted_passages_go_and_all_other_bytes_stay(spark):
     assert rows_of(cut, "doc_id", "row", "text", "removed_spans") == expected
 
 
+def test_a_flood_of_identical_rows_is_spread_over_the_blocks(spark):
+    text = prose(1, 200)
+    rows = [*[(None, text)] * 4000, (1, f"kept {text}"), (2, prose(2, 50))]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cut = remove_repeated_passages(documents(spark, rows), blocks=40)
+        found = cut.select("doc_id", "n_removed", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in found) == {(None, 200): 4000, (1, 200): 1, (2, 0): 1}
+    assert max(Counter(row[2] for row in found).values()) < len(rows) / 3
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
