@@ -65,13 +65,13 @@ def revised_register(register: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 def arrivals(reported: DataFrame, stored: DataFrame, revised: DataFrame) -> DataFrame:
-    """The reported cases that a stored table lacks or holds otherwise, unless they are revised."""
-    content = f"xxhash64(to_json(struct({', '.join(reported.columns)}))) AS content"
+    """The ids of the unrevised cases that a stored table lacks or holds with other values."""
+    digest = ["case_id", f"xxhash64(to_json(struct({', '.join(reported.columns)}))) AS content"]
     return (
-        reported.selectExpr("*", content)
-        .join(stored.selectExpr("case_id", content), ["case_id", "content"], "left_anti")
+        reported.selectExpr(*digest)
+        .join(stored.selectExpr(*digest), ["case_id", "content"], "left_anti")
         .join(revised.select("case_id"), "case_id", "left_anti")
-        .selectExpr(*reported.columns)
+        .select("case_id")
     )
 
 

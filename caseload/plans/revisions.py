@@ -6,7 +6,7 @@ from caseload.operators import revisions
 from caseload.operators.cohort import complete_cases
 from caseload.plans.inputs import KNOWN_REVISIONS, read_register, record_revisions
 from caseload.plans.stages import COMPLETE_CASES
-from caseload.sources.folders import fingerprint
+from caseload.sources.folders import fingerprint, store
 from caseload.sources.output import OutputTable
 from caseload.sources.tables import table_path
 from caseload.sources.workspace import Workspace
@@ -28,7 +28,8 @@ def _follow_register(
         table.replace(reported, details)
     elif table.details().get("register") != state:
         revised = known.read() if known.exists() else reported.limit(0)
-        arrived = revisions.arrivals(reported, table.read(), revised)
+        ids = store(revisions.arrivals(reported, table.read(), revised))
+        arrived = reported.join(ids, _KEY, "left_semi").select(reported.columns)
         table.upsert(arrived, table.next_number(), _KEY, details=details)
     return table
 
