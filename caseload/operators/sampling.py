@@ -8,6 +8,7 @@ found is the k-th lowest lot; the sample is then a plain filter.
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,24 +22,40 @@ DEFAULT_SEED = 31
 
 _SLICES_PER_TASK = 16
 
+_SURVIVED = f"({OUTCOME} = 0)"
+_AS_MANY_AS_DIED = {"deaths": "group_rows - eligible_rows"}
+
 
 def lot(key: str, seed: int, purpose: str) -> str:
     """A row's lot. Draws for different purposes are independent under the same seed."""
     return f"xxhash64({literal(purpose)}, {seed}L, bigint({key}))"
 
 
-def _last_lots(
+class _Draw(NamedTuple):
+    last_lots: DataFrame
+    shortfalls: DataFrame
+
+
+class Balance(NamedTuple):
+    """Rows with `in_balanced`, and the `deaths` and `survivors` of groups short of survivors."""
+
+    marked: DataFrame
+    short_groups: DataFrame
+
+
+def _draw(
     rows: DataFrame,
     row_lot: str,
     quotas: Mapping[str, str],
     by: Sequence[str] = (),
     eligible: str = "true",
-) -> DataFrame:
+) -> _Draw:
     """Per group and `quota_name`, the `last_lot` that is drawn among the eligible rows.
 
-    A quota is an expression over `group_rows` and `eligible_rows`; one that is 0 or cannot be
-    met gives no row. The first pass counts the lots in equal slices of their range. The second
-    ranks only the slice in which the quota runs out, a small fraction of one task's share.
+    A quota is an expression over `group_rows` and `eligible_rows`; one that is 0 gives no row,
+    and one that cannot be met is among the `shortfalls`. The first pass counts the lots in equal
+    slices of their range. The second ranks only the slice in which the quota runs out, a small
+    fraction of one task's share.
     """
     slice_bits = (_SLICES_PER_TASK * parallelism(rows.sparkSession)).bit_length()
     lots = rows.selectExpr(
@@ -56,25 +73,28 @@ def _last_lots(
             f"sum(slice_lots) {over(by, 'lot_slice')} - slice_lots AS earlier_lots",
             f"sum(slice_lots) {over(by)} AS eligible_rows",
             f"sum(slice_rows) {over(by)} AS group_rows",
+            f"lot_slice = min(lot_slice) {over(by)} AS is_first",
         )
         .selectExpr("*", stack(quota_rows, ["quota_name", "quota"]))
-        .where("quota - earlier_lots BETWEEN 1 AND slice_lots")
-        .selectExpr(*by, "lot_slice", "quota_name", "quota - earlier_lots AS last_place")
+        .selectExpr("*", "quota - earlier_lots AS last_place")
+        .where("last_place BETWEEN 1 AND slice_lots OR (is_first AND quota > eligible_rows)")
+        .select(*by, "lot_slice", "quota_name", "last_place", "quota", "eligible_rows")
     )
-    return (
-        Lookup.measure(deciding_slices, [*by, "lot_slice"])
-        .attach(lots.where("is_eligible"), "inner")
+    slices = Lookup.measure(deciding_slices, [*by, "lot_slice"])
+    last_lots = (
+        slices.attach(lots.where("is_eligible"), "inner")
         .selectExpr("*", f"row_number() {over([*by, 'quota_name'], 'last_lot')} AS place")
         .where("place = last_place")
         .select(*by, "quota_name", "last_lot")
     )
+    return _Draw(last_lots, slices.rows.where("quota > eligible_rows"))
 
 
 def _membership_tests(
     rows: DataFrame, row_lot: str, quotas: Mapping[str, str], eligible: str = "true"
 ) -> dict[str, str]:
     """For each quota that is positive and can be met, the condition for being drawn."""
-    last_lots = _last_lots(rows, row_lot, quotas, eligible=eligible).collect()
+    last_lots = _draw(rows, row_lot, quotas, eligible=eligible).last_lots.collect()
     return {name: f"{row_lot} <= {last_lot}L" for name, last_lot in last_lots}
 
 
@@ -139,6 +159,20 @@ def class_sizes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by).agg(*named(sizes))
 
 
+def balance_groups(
+    rows: DataFrame, key: str, by: Sequence[str], seed: int = DEFAULT_SEED
+) -> Balance:
+    """`mark_balanced` by group, with the groups that cannot be balanced from the same passes."""
+    row_lot = lot(key, seed, "balance")
+    last_lots, shortfalls = _draw(rows, row_lot, _AS_MANY_AS_DIED, by, _SURVIVED)
+    is_marked = f"last_lot IS NOT NULL AND (NOT {_SURVIVED} OR {row_lot} <= last_lot)"
+    drawn = Lookup.measure(last_lots, by).attach(rows)
+    return Balance(
+        drawn.selectExpr(*rows.columns, f"{is_marked} AS in_balanced"),
+        shortfalls.selectExpr(*by, "quota AS deaths", "eligible_rows AS survivors"),
+    )
+
+
 def mark_balanced(
     rows: DataFrame, key: str, by: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -147,12 +181,8 @@ def mark_balanced(
     The outcome must be 0 or 1 and the group columns not null. In a group with fewer survivors
     than deaths no row is marked.
     """
-    row_lot, survived = lot(key, seed, "balance"), f"({OUTCOME} = 0)"
-    quota = {"deaths": "group_rows - eligible_rows"}
-    if not by:
-        is_drawn = _membership_tests(rows, row_lot, quota, survived).get("deaths")
-        is_marked = f"NOT {survived} OR {is_drawn}" if is_drawn else "false"
-        return rows.selectExpr("*", f"{is_marked} AS in_balanced")
-    last_lots = Lookup.measure(_last_lots(rows, row_lot, quota, by, survived), by)
-    is_marked = f"last_lot IS NOT NULL AND (NOT {survived} OR {row_lot} <= last_lot)"
-    return last_lots.attach(rows).selectExpr(*rows.columns, f"{is_marked} AS in_balanced")
+    if by:
+        return balance_groups(rows, key, by, seed).marked
+    tests = _membership_tests(rows, lot(key, seed, "balance"), _AS_MANY_AS_DIED, _SURVIVED)
+    is_marked = f"NOT {_SURVIVED} OR {tests['deaths']}" if tests else "false"
+    return rows.selectExpr("*", f"{is_marked} AS in_balanced")
