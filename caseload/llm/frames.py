@@ -47,8 +47,9 @@ def pick_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """
     key_name, times_name = unused_name(docs, "key"), unused_name(docs, "times")
     chosen = store(choices.where("times > 0").select("key", "times")).toDF(key_name, times_name)
+    # With the stored key's very type, the join needs no cast and so keeps the merge's partitions.
     return (
-        docs.withColumn(key_name, key)
+        docs.withColumn(key_name, key.cast(chosen.schema[key_name].dataType))
         .dropDuplicates([key_name])
         .join(as_join_table(chosen, chosen.count() * KEYED_ROW_BYTES), key_name)
         .withColumn(times_name, F.explode(F.sequence(F.lit(1), times_name)))

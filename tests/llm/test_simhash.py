@@ -5,7 +5,8 @@ import pytest
 import xxhash
 
 from caseload.llm import jobs, simhash
-from caseload.runtime import local_frame
+from caseload.llm.frames import pick_rows, row_key
+from caseload.runtime import local_frame, temporary_settings
 from tests.llm.corpora import (
     documents,
     in_order,
@@ -94,5 +95,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "text") == [(2, text.upper()), (8, None), (None, other)]
 
 
+def test_picking_rows_shuffles_the_texts_once(spark):
+    docs, key = documents(spark, odd_rows()), row_key("doc_id", "text")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = pick_rows(docs, key, docs.select(key.alias("key")).selectExpr("*", "1 AS times"))
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, "one for the texts and one for the choices"
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
