@@ -39,7 +39,7 @@ def test_the_job_matches_its_statement_and_shuffles_the_texts_once(spark, sample
     report = jobs.repeated_passages(spark, sample_dir)
     assert_matches_sql(report, sample_dir, jobs_sql.REPEATED_PASSAGES)
     final_plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert final_plan.count("FileScan") - final_plan.count("ReusedExchange") <= 1
+    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 3)
 
 
 @pytest.mark.parametrize(("window", "first_length", "blocks"), [(1, 8, 2), (13, 1, 5), (16, 8, 1)])
