@@ -1,12 +1,14 @@
 """Small conveniences around a running Spark session."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +29,23 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
         return list(pool.map(lambda step: step(), [inherit(step) for step in steps]))
 
 
+def sent_once(spark: SparkSession, *functions: Callable) -> list[Callable]:
+    """Light stand-ins for functions that the tasks of very many jobs call.
+
+    The code is broadcast, and each worker loads it once. Otherwise every job would pickle it anew,
+    with all the helpers that it uses.
+    """
+    shared = spark.sparkContext.broadcast({"code": cloudpickle.dumps(functions)})
+
+    def call(number: int, *arguments: Any) -> Any:
+        held = shared.value
+        if "functions" not in held:
+            held["functions"] = pickle.loads(held["code"])
+        return held["functions"][number](*arguments)
+
+    return [partial(call, number) for number in range(len(functions))]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' cache while a block runs several actions on it."""
