@@ -10,6 +10,7 @@ of its k winners resolved. The winners of all blocks are ranked together.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -64,30 +65,40 @@ def _winners(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places of each query's `k` best vectors, ties to the earlier, and the depth it read to.
 
-    `barred` holds a range of places per query, which count as scoring `lowest`.
+    `barred` holds a range of places per query, which count as scoring `lowest`. Queries race in
+    small heats. Bounds only tighten, so a vector that is out for a whole heat is dropped from it.
     """
     count = len(vectors)
-    places = np.arange(count)
     winners, depths = np.zeros((len(queries), k), int), np.zeros(len(queries), int)
+    parts = math.ceil(len(queries) * count / _BOUNDS_AT_ONCE)
+    heats = zip(np.array_split(np.arange(len(queries)), parts), repeat(np.arange(count)))
     for depth, known, unread in _read_lists(vectors):
-        undecided = np.flatnonzero(depths == 0)
-        if not len(undecided):
-            break
-        for rows in np.array_split(undecided, math.ceil(len(undecided) * count / _BOUNDS_AT_ONCE)):
+        undecided = []
+        for rows, places in heats:
             # Scores are spread out, and places subtracted, so that no two bounds of a query tie.
-            weights = queries[rows] * count
-            so_far, slack = weights @ known.T, np.abs(weights) @ unread.T
-            own = (places >= barred[rows, :1]) & (places < barred[rows, 1:])
+            weights, racing = queries[rows] * count, places if len(places) < count else slice(None)
+            so_far, slack = weights @ known[racing].T, np.abs(weights) @ unread[racing].T
+            own = np.nonzero((places >= barred[rows, :1]) & (places < barred[rows, 1:]))
             so_far[own], slack[own] = lowest * count, 0
             so_far -= places
-            kth_lower = np.partition(so_far - slack, count - k, axis=1)[:, count - k]
-            in_race = so_far + slack >= kth_lower[:, None]
+            in_race = _may_still_win(so_far, slack, k)
             decided = np.count_nonzero(in_race, axis=1) == k
-            winners[rows[decided]] = np.nonzero(in_race[decided])[1].reshape(-1, k)
+            winners[rows[decided]] = places[np.nonzero(in_race[decided])[1]].reshape(-1, k)
             depths[rows[decided]] = depth
+            if not decided.all():
+                undecided.append((rows[~decided], places[in_race[~decided].any(axis=0)]))
+        if not (heats := undecided):
+            break
     return winners, depths
 
 
+def _may_still_win(so_far: np.ndarray, slack: np.ndarray, k: int) -> np.ndarray:
+    """Whether each upper bound reaches the k-th highest lower bound of its query."""
+    lower = so_far - slack
+    lower.partition(-k, axis=1)
+    return so_far + slack >= lower[:, -k, None]
+
+
 def _search_block(k: int, skip_own_id: bool, queries: pa.Table, block: pa.Table) -> pa.Table:
     names = [field.split()[0] for field in _HITS.split(", ")]
     if not queries.num_rows or not block.num_rows:
