@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding by the ranks of a `.tiktoken` file, without a shuffle."""
 
+import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,27 @@ from caseload.llm.merge_tree import PairRanks, merge_pieces
 from caseload.llm.vocabularies import SPLIT_PATTERN, Vocabulary, parse_ranks
 from caseload.llm.words import is_space
 
+# No version of Unicode will assign this code point.
+_UNASSIGNED = 0xFFFF
+
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
 
 
+@cache
+def _newer_characters() -> str:
+    """The characters that the `regex` package knows, but the Unicode tables of tiktoken do not."""
+    from tiktoken import Encoding
+
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
+    unknown = Encoding("gaps", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    known = regex.sub(r"[\p{Cn}\p{Co}]+", "", code_points)
+    return bytes(unknown.encode_ordinary(known)).decode()
+
+
 def _regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Join the lists between consecutive bounds."""
     return list_array(lists.flatten(), bounds_of(list_sizes(lists))[bounds])
@@ -43,12 +59,15 @@ def _regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
 class _Codec:
     """Encodes slices of texts and decodes slices of id lists."""
 
-    def __init__(self, content: bytes, pattern: str) -> None:
+    def __init__(self, tables: tuple[bytes, str], pattern: str) -> None:
+        content, newer = tables
         ranks = parse_ranks(content)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.large_binary())
         self._pair_ranks = PairRanks(ranks)
         self._pattern = regex.compile(pattern)
+        self._newer = frozenset(newer)
+        self._stand_ins = dict.fromkeys(map(ord, newer), _UNASSIGNED)
         self._run_ids = Memo(self._encode_runs)
 
     def _run_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -67,10 +86,17 @@ class _Codec:
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
+    def _split(self, run: str) -> list[str]:
+        """The matches of the pattern, to which newer characters look as unassigned ones do."""
+        if self._newer.isdisjoint(run):
+            return self._pattern.findall(run)
+        matches = self._pattern.finditer(run.translate(self._stand_ins))
+        return [run[match.start() : match.end()] for match in matches]
+
     def _encode_runs(self, runs: pa.LargeBinaryArray) -> pa.ListArray:
         matches, counts = [], []
         for run in to_strings(runs, "surrogateescape"):
-            found = self._pattern.findall(run)
+            found = self._split(run)
             matches += found
             counts.append(len(found))
         pieces = [match.encode(errors="surrogateescape") for match in matches]
@@ -102,7 +128,8 @@ def _shared_codec(spark: SparkSession, vocabulary: Vocabulary, pattern: str) ->
     ranks = parse_ranks(vocabulary.content)
     if any(bytes([value]) not in ranks for value in range(256)):
         raise DataError(f"{vocabulary.name} lacks a token for some single byte")
-    return PerWorker(spark, vocabulary.content, partial(_Codec, pattern=pattern))
+    tables = vocabulary.content, _newer_characters()
+    return PerWorker(spark, tables, partial(_Codec, pattern=pattern))
 
 
 def encode(
@@ -116,7 +143,7 @@ def encode(
 
     Each match of `pattern`, which must not capture groups, is merged separately. Among pairs of
     equal rank the leftmost goes first. The strings of special tokens are ordinary text. Letters and
-    digits are those of the Unicode version that the `regex` package knows.
+    digits are those of the Unicode version that the installed tiktoken knows.
 
     A null or empty text has no ids. Every row is encoded alone, so repeated rows get equal ids and
     no rows give no rows. Columns with one of the new names are replaced.

@@ -1,8 +1,11 @@
 import hashlib
 import random
+import sys
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +72,13 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, vocabulary,
     assert decoded["decoded"].to_pylist() == [(text or "").encode() for _, text in rows]
 
 
+def test_the_newest_letters_and_digits_are_split_as_the_library_splits_them(spark, vocabulary):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"{char}'s {char}1" for char in some) for some in batched(known[::7], 500)]
+    encoded = byte_bpe.encode(documents(spark, enumerate(texts)), vocabulary).toArrow()
+    assert encoded["token_ids"].to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
 def test_bytes_that_are_not_utf8_survive(spark, vocabulary):
     # Deliberately corrupted text, made up for this test.
     docs = spark.sql("SELECT CAST(X'61ff20c3' AS STRING) AS text")
