@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.runtime import parallelism
 from caseload.sources.folders import store
 
 # What a row key and a few numbers take in a hash table.
@@ -40,6 +41,29 @@ def as_join_table(narrow: DataFrame, measured_bytes: int, limit: int | None = No
     return narrow.hint("broadcast" if measured_bytes <= limit else "shuffle_hash")
 
 
+def join_in_lanes(
+    rows: DataFrame, table: DataFrame, key: str, loads: DataFrame, hashed: bool = False
+) -> DataFrame:
+    """Left-join rows to a table with one row per key, spreading frequent keys over many tasks.
+
+    `loads` has the `count` of rows for each key. A key gets a lane, with a copy of its table row,
+    for each task's share of the rows that it holds. Fewer keys than there are tasks can have a
+    second lane, so these are broadcast. A `hashed` join spares wide rows a sort.
+    """
+    lanes, lane = unused_name(rows, "lanes"), unused_name(rows, "lane")
+    share = 1 + (loads.agg(F.sum("count")).first()[0] or 0) // parallelism(rows.sparkSession)
+    hot = loads.where(F.col("count") > share).select(key, F.ceil(F.col("count") / share))
+    hot, width = F.broadcast(hot.toDF(key, lanes)), F.coalesce(lanes, F.lit(1))
+
+    def in_lanes(side: DataFrame, choice: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn(lane, choice).drop(lanes)
+
+    asking = in_lanes(rows, F.spark_partition_id() % width)
+    offered = in_lanes(table, F.explode(F.sequence(F.lit(0), width - 1)))
+    offered = offered.hint("shuffle_hash") if hashed else offered
+    return asking.join(offered, [key, lane], "left").drop(lane)
+
+
 def pick_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """For each row `(key, times)` of `choices`, a document with that key, `times` times.
 

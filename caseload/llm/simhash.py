@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import bounds_of, list_sizes, with_text_columns
 from caseload.llm.components import connected_components, contract
-from caseload.llm.frames import column, pick_rows, row_key
+from caseload.llm.frames import column, join_in_lanes, pick_rows, row_key
 from caseload.operators.lookup import Lookup
 from caseload.sources.folders import store
 
@@ -131,11 +131,11 @@ def fingerprint_components(
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Rows `(key, fingerprint)`, and per fingerprint its group's `root` and its `first` row."""
+    """Rows `(key, fingerprint)`, and per fingerprint its `root`, `first` row and `count`."""
     keyed = docs.select(row_key(id_col, text_col).alias("key"), column(text_col).alias("text"))
     signed = store(with_fingerprints(keyed, shingle_words).drop("text"))
     first = F.min(F.struct(F.isnull("key.id").alias("unnamed"), "key")).alias("first")
-    distinct = store(signed.groupBy("fingerprint").agg(first))
+    distinct = store(signed.groupBy("fingerprint").agg(first, F.count("*").alias("count")))
     roots = fingerprint_components(distinct, max_distance).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left")
     return signed, rooted.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -161,7 +161,7 @@ def near_duplicate_groups(
     rooted = store(rooted)
     names = store(rooted.groupBy("root").agg(F.min("first.key.id").alias("component_id")))
     named = rooted.join(names, "root").select("fingerprint", "component_id")
-    return signed.join(named, "fingerprint").select(
+    return join_in_lanes(signed, named, "fingerprint", loads=rooted).select(
         F.col("key.id").alias(id_col), "fingerprint", "component_id"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import text_slices, to_strings, with_text_columns
-from caseload.llm.frames import as_join_table, column, unused_name
+from caseload.llm.frames import column, join_in_lanes, unused_name
 from caseload.llm.html_outline import IN_ARTICLE, IN_MAIN, UNMARKED, Element, Outline
 from caseload.llm.urls import host_of
 from caseload.operators.lookup import MAX_BROADCAST_BYTES
@@ -170,14 +170,18 @@ def extract_main_text(
     names = [unused_name(pages, name) for name in ("host", "recurring", "pervasive", "found")]
     host, recurring, pervasive, found = names
     table = templates.select("host", "recurring", "pervasive").toDF(host, recurring, pervasive)
-    table = as_join_table(table, size, MAX_BROADCAST_BYTES)
+    hosted = pages.withColumn(host, F.coalesce(host_of(column(url_col)), F.lit("")))
+    if size <= MAX_BROADCAST_BYTES:
+        paired = hosted.join(F.broadcast(table), host, "left")
+    else:
+        loads = store(hosted.groupBy(host).count())
+        paired = join_in_lanes(hosted, table, host, loads, hashed=True)
 
     extract = F.arrow_udf(_extract, "text string, n_template_blocks long")
     extracted = extract(column(html_col).cast("string"), recurring, pervasive)
     result = F.col(found)
     return (
-        pages.join(table, host_of(column(url_col)) == F.col(host), "left")
-        .withColumn(found, F.explode(F.array(extracted)))
+        paired.withColumn(found, F.explode(F.array(extracted)))
         .drop(html_col)
         .withColumns({"text": result.text, "n_chars": F.length(result.text).cast("long")})
         .withColumn("n_template_blocks", result.n_template_blocks)

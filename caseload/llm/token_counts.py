@@ -19,7 +19,7 @@ from caseload.llm.batches import (
     to_strings,
     with_text_columns,
 )
-from caseload.llm.frames import KEYED_ROW_BYTES, as_join_table, column, row_key
+from caseload.llm.frames import KEYED_ROW_BYTES, as_join_table, column, join_in_lanes, row_key
 from caseload.llm.vocabularies import Vocabulary, open_tokenizer
 from caseload.llm.words import Words
 from caseload.runtime import local_frame
@@ -130,7 +130,7 @@ def count_tokens(
     rows = with_text_columns(texts, "text", digests, "digest binary, n_bytes long")
     rows = store(rows.drop("text"))
 
-    wanted = rows.groupBy("digest").agg(F.min("key").alias("key"))
+    wanted = rows.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("count"))
     known = cache.counts().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     looked_up = store(wanted.join(known, "digest", "left"))
     hits = looked_up.where("n_tokens IS NOT NULL")
@@ -144,6 +144,6 @@ def count_tokens(
         encoded = missing.mapInArrow(partial(_encode_misses, counter=counter), ddl(_COUNT_TYPES))
         counts = counts.union(cache.append(encoded.distinct()).selectExpr("*", "false"))
 
-    return rows.join(counts, "digest").select(
+    return join_in_lanes(rows, counts, "digest", loads=looked_up).select(
         F.col("key.id").alias(id_col), "n_bytes", "n_tokens", "from_cache"
     )

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.llm import jobs
+from caseload.llm import jobs, site_templates
 from caseload.llm.html_outline import Outline
 from caseload.llm.site_templates import extract_main_text
 from caseload.runtime import local_frame
@@ -44,16 +44,19 @@ def test_broken_markup_is_read_into_blocks(markup, blocks):
     assert [text for _, text, _ in Outline(markup).blocks] == blocks
 
 
-def test_what_a_host_repeats_is_deleted_on_that_host_only(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, site_templates.MAX_BROADCAST_BYTES])
+def test_what_a_host_repeats_is_deleted_on_that_host_only(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(site_templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
     quote = "A paragraph that some articles share."
     rows = [(f"http://a.test/{n}", unmarked_page(n, quote * (n < 4))) for n in range(10)]
     rows += [(f"https://A.test/copy{n}", unmarked_page(5)) for n in range(60)]
-    rows += [("http://b.test/", unmarked_page(5))]
+    rows += [("http://b.test/", unmarked_page(5)), (None, unmarked_page(5))]
     found = {row.url: row for row in extract_main_text(pages(spark, rows)).collect()}
     assert found["http://a.test/1"].text == f"Story 1\n{prose(1, 40)}\n{quote}"
     assert found["https://A.test/copy7"].text == f"Story 5\n{prose(5, 40)}"
     assert found["http://a.test/1"].n_template_blocks == 5
     assert found["http://b.test/"].text.startswith("Home\nAll our news\nStory 5")
+    assert found[None].text == found["http://b.test/"].text
 
 
 def test_an_article_copied_under_other_titles_is_no_template(spark):
