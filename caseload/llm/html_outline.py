@@ -18,6 +18,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _NEVER_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 _WITHOUT_OWN_CONTENT = frozenset(
@@ -52,6 +53,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "tag-cookies" or "has-sidebar" say what an element is about or what it holds.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|tag|with)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -66,19 +69,29 @@ def _decode(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
-def _cues(attributes: str) -> tuple[set[str], bool, str]:
-    """The words in an element's class, id and role, whether it is hidden, and its role."""
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
+def _cues(attributes: str, block_tag: str) -> tuple[set[str], bool, str]:
+    """The words in an element's class, id and role, whether it is hidden, and its role.
+
+    An id in a heading is mostly made from its text, so it counts only if it names nothing else.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    classes, role = _DESCRIPTIVE_CLASS.sub("", values.get("class", "")), values.get("role", "")
+    words, id_words = _name_words(f"{classes} {role}"), _name_words(values.get("id", ""))
+    if block_tag not in _HEADINGS or id_words <= _FURNITURE_WORDS:
+        words |= id_words
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return {word.lower() for word in _NAME_WORD.findall(names)}, hidden, values.get("role", "")
+    return words, hidden, role
 
 
 class Element:
     """A block element. `digest` covers its text, its descendants and the tags that lead to it."""
 
     def __init__(self, tag: str, parent: "Element | None", attributes: str = "") -> None:
-        words, self.hidden, role = _cues(attributes) if attributes else (set(), False, "")
+        words, self.hidden, role = _cues(attributes, tag) if attributes else (set(), False, "")
         kinds = {tag, role}
         own_scope = IN_ARTICLE if "article" in kinds else IN_MAIN if "main" in kinds else UNMARKED
         self.tag, self.parent = tag, parent
@@ -172,12 +185,12 @@ class Outline:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
-    @staticmethod
-    def _is_inline_furniture(attributes: str) -> bool:
+    def _is_inline_furniture(self, attributes: str) -> bool:
         if not attributes:
             return False
-        words, hidden, _ = _cues(attributes)
-        return hidden or not _FURNITURE_WORDS.isdisjoint(words)
+        words, hidden, _ = _cues(attributes, self._current.tag)
+        # In a code listing, classes such as "comment" only choose a colour.
+        return hidden or not (self._open["pre"] or _FURNITURE_WORDS.isdisjoint(words))
 
     def _end_tag(self, tag: str) -> None:
         if self._open[tag] > 0:

@@ -115,7 +115,7 @@ def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tu
         recurs = element.digest in pervasive or (element.digest in recurring and not in_content)
         if recurs or element.parent in templates:
             templates.add(element)
-        # A form or a "has-sidebar" box may wrap the whole page.
+        # A form or a "sidebar-layout" box may wrap the whole page.
         wraps_page = element.has_headline and 2 * element.chars > page.chars
         if element.hidden or (element.furniture and not wraps_page) or element.parent in furniture:
             furniture.add(element)

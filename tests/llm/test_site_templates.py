@@ -90,6 +90,20 @@ def test_lone_odd_and_repeated_pages(spark):
     assert found == in_order((url, text, len(text), "host") for url, _, text in expected)
 
 
+def test_names_that_only_describe_content_do_not_make_it_furniture(spark):
+    expected = {
+        "<h2 id=related-work>Related work</h2><p>Story": "Related work\nStory",
+        "<h2><span id=Social_history>Social history</span></h2>": "Social history",
+        "<pre>x = 1 <span class='token comment'># one</span></pre>": "x = 1 # one",
+        "<article class='post tag-cookies category-social'><p>Recipe</article>": "Recipe",
+        "<div class=has-sidebar><p>Story</p><div class=sidebar>More</div></div>": "Story",
+        "<p>Story<h2 id=comments>Comments</h2><div id=related-posts>More</div>": "Story",
+        "<pre>Story<span hidden>Trap</span></pre><span class=ad>Buy</span>": "Story",
+    }
+    frame = pages(spark, [(None, markup) for markup in expected]).withColumn("page", F.col("html"))
+    assert dict(rows_of(extract_main_text(frame), "page", "text")) == expected
+
+
 def test_the_job_returns_exactly_the_articles(spark, study_dir):
     def article(markup: str) -> str:
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
