@@ -3,13 +3,29 @@
 import pytest
 
 from caseload.llm import jobs
+from caseload.llm.url_filter import judge_captures
 from tests.llm.corpora import in_order, needs_tokenizers
 
+
+def judged_pages(spark, data_dir):
+    """All pages under a made-up list that blocks every other one as it is fetched."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").repartition(4, "page_id")
+    captures = pages.selectExpr("page_id", "url", "timestamp_seconds(page_id) AS fetched_at")
+    changes = captures.where("page_id % 2 = 0").selectExpr(
+        "'takedowns' AS list_name",
+        "url AS pattern",
+        "'block' AS action",
+        "fetched_at AS effective_at",
+    )
+    return judge_captures(captures, changes)
+
+
 JOBS = [
     jobs.near_duplicates,
     pytest.param(jobs.document_token_counts, marks=needs_tokenizers),
     jobs.page_texts,
     jobs.nearest_embeddings,
+    judged_pages,
     pytest.param(jobs.document_quality, marks=needs_tokenizers),
     jobs.repeated_passages,
     jobs.language_model_scores,
