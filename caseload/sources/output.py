@@ -9,12 +9,14 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseload.errors import DataError
 from caseload.operators.keyed import keep_greatest, replace_keys
 from caseload.sources import folders
 
@@ -111,7 +113,18 @@ class OutputTable:
                 rows = rows.unionByName(marks, allowMissingColumns=True)
             self._write(rows, number, _BATCH, keys=keys, details=details)
         if number > 0 and number % _BATCHES_PER_SNAPSHOT == 0:
-            self._fold(number, keys)
+            self._fold(self._parts_up_to(number))
+
+    def compact(self) -> None:
+        """Rewrite a stream's many small batches as one snapshot, between two of its runs.
+
+        The snapshot takes the number of the last batch, so the stream carries on after it. It
+        would hide a lower number that came later, so a table with gaps in its numbers is refused.
+        """
+        parts = self._live_parts()
+        if any(later.number > earlier.number + 1 for earlier, later in pairwise(parts)):
+            raise DataError(f"the batches of {self.path} do not follow each other")
+        self._fold(parts)
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer need, for the owner to archive or remove."""
@@ -130,14 +143,16 @@ class OutputTable:
             rows = replace_keys(rows, _latest_rows(batches, keys), keys)
         return rows.where(F.isnull(_DELETED)).drop(_DELETED)
 
-    def _fold(self, number: int, keys: Sequence[str]) -> None:
-        """Write the table as of a batch as a snapshot, starting from the snapshot before it."""
+    def _parts_up_to(self, number: int) -> list[_Part]:
+        """The table as of a batch. Folders before a recent snapshot are not listed."""
         parts = self._live_parts(range(number - _BATCHES_PER_SNAPSHOT, number + 1))
-        if parts[0].kind != _SNAPSHOT:
-            parts = self._live_parts(range(number + 1))
+        return parts if parts[0].kind == _SNAPSHOT else self._live_parts(range(number + 1))
+
+    def _fold(self, parts: list[_Part]) -> None:
         if len(parts) > 1:
-            details = self._manifest(parts)["details"]
-            self._write(self._read(parts), number, _SNAPSHOT, keys=keys, details=details)
+            manifest = self._manifest(parts)
+            keys, details = manifest["keys"], manifest["details"]
+            self._write(self._read(parts), parts[-1].number, _SNAPSHOT, keys=keys, details=details)
 
     def _write(
         self,

@@ -50,6 +50,24 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert values(table.read(), "amount") == [0, 1]
 
 
+def test_appending_carries_on_after_a_compaction(spark, tmp_path):
+    table = OutputTable(spark, tmp_path)
+    table.compact()
+    for number in range(3):
+        table.append(pairs(spark, ("a", number)), number)
+    table.compact()
+    table.compact()
+    assert len(table.superseded_folders()) == 3
+    assert all("/snapshot-" in file for file in table.read().inputFiles())
+    for number in (2, 3):
+        table.append(pairs(spark, ("a", number)), number)
+    assert values(table.read(), "amount") == [0, 1, 2, 3]
+
+    table.append(pairs(spark, ("a", 5)), 5)
+    with pytest.raises(DataError, match="do not follow"):
+        table.compact()
+
+
 def test_upserts_keep_the_last_row_of_a_key_also_when_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("caseload.sources.output._BATCHES_PER_SNAPSHOT", 3)
     table, expected = OutputTable(spark, tmp_path), {}
