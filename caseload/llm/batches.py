@@ -124,6 +124,10 @@ class PerWorker:
             held["built"] = self._build(held["data"])
         return held["built"]
 
+    def release(self) -> None:
+        """Free the broadcast data, once no job will ask for the object again."""
+        self._shared.destroy()
+
 
 class Memo:
     """The results of a costly function of byte strings, kept within a fixed amount of memory.

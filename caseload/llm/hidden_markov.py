@@ -1,22 +1,43 @@
-"""A hidden Markov model of symbol sequences, trained by Baum-Welch over a DataFrame."""
+"""A hidden Markov model of symbol sequences, trained by Baum-Welch over a DataFrame.
+
+The alphabet may be of any size. The emissions of its head are broadcast, and those of its tail stay
+in a table keyed by token. A row of sequences has a unique number `row`, a list with the packed
+`symbols` of each, and the tokens `rest`. A symbol from 0 up is a place in the head. A negative
+symbol `s` stands for the next token of `rest`, or for the head's `~s` if the tail lacks that token.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from caseload.llm.batches import as_bytes, bounds_of, flat_bytes, run_sums, spans
-
-SYMBOL = np.dtype("<u2")
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from caseload.llm.batches import (
+    PerWorker,
+    as_bytes,
+    bounds_of,
+    flat_bytes,
+    list_sizes,
+    run_sums,
+    spans,
+)
+from caseload.sources.folders import partitioned_meanwhile, store
+
+SYMBOL = np.dtype("<i4")
 
 _CELLS_AT_ONCE = 1 << 21
+_ROWS_AT_ONCE = 1 << 15
 _SEGMENT_SYMBOLS = 2048
+_SYMBOLS_AT_ONCE = 1 << 21
+_SYMBOLS_PER_TASK = 1 << 24
 _TENDENCY = 0.9
+_JOINED = "array<struct<token: long, emission: array<double>>>"
 
 
 class _Lanes:
@@ -73,20 +94,6 @@ class HiddenMarkovModel:
     transition: np.ndarray
     emission: np.ndarray
 
-    @classmethod
-    def start(cls, frequencies: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A starting point, in which each state has its own random tilt of the frequencies.
-
-        Half the states tend to persist and the others to follow one another in a ring. So a few
-        passes find both what lasts through a text, such as its language, and the order of words.
-        """
-        tilts = np.random.default_rng(seed).lognormal(size=(len(frequencies), states))
-        lasting, passing = np.split(np.arange(states), [states // 2])
-        successors = np.append(lasting, np.roll(passing, -1))
-        transition = _TENDENCY * np.eye(states)[successors] + (1 - _TENDENCY) / states
-        emission = _normalized(frequencies[:, None] * tilts, axis=0)
-        return cls(np.full(states, 1 / states), transition, emission)
-
     def _transfers(self, lanes: _Lanes) -> np.ndarray:
         """Per lane and up to a factor, the probability of its symbols by [first, last] state."""
         states = len(self.initial)
@@ -175,44 +182,195 @@ class HiddenMarkovModel:
             counts[1] += beliefs[: len(rows)][np.isin(rows, segments.firsts)].sum(axis=0)
             counts[2 : 2 + states] += pairs * self.transition
             cells = (lanes.symbols[:, None] * states + np.arange(states)).ravel()
-            emitted = np.bincount(cells, beliefs.ravel(), self.emission.size)
-            counts[2 + states :] += emitted.reshape(self.emission.shape)
+            np.add.at(counts[2 + states :].ravel(), cells, beliefs.ravel())
         return counts
 
 
+class Unpacked(NamedTuple):
+    """Sequences end to end, with a model of just the symbols that they use.
+
+    Its first symbols stand for these rising `places` in the head, and the others for `tokens`.
+    """
+
+    model: HiddenMarkovModel
+    symbols: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    tokens: np.ndarray
+
+
+def _unpack(
+    head: HiddenMarkovModel, packed: pa.LargeBinaryArray, rest: pa.Array, joined: pa.Array
+) -> Unpacked:
+    data, bounds = flat_bytes(packed)
+    head_symbols, states = head.emission.shape
+    tokens, emissions = joined.flatten().flatten()
+    tokens, firsts = np.unique(tokens.to_numpy(), return_index=True)
+    emissions = emissions.flatten().to_numpy().reshape(-1, states)[firsts]
+    symbols = data.view(SYMBOL).copy()
+    outside, found = symbols < 0, pd.Index(tokens).get_indexer(rest.flatten().to_numpy())
+    symbols[outside] = np.where(found < 0, ~symbols[outside], head_symbols + found)
+
+    used = np.zeros(head_symbols + len(tokens), bool)
+    used[symbols] = True
+    places, symbols = np.flatnonzero(used[:head_symbols]), (used.cumsum(dtype=SYMBOL) - 1)[symbols]
+    model = replace(head, emission=np.concatenate([head.emission[places], emissions]))
+    return Unpacked(model, symbols, bounds // SYMBOL.itemsize, places, tokens)
+
+
+def unpack(
+    head: HiddenMarkovModel, symbols: pa.Array, rest: pa.Array, joined: pa.Array
+) -> Iterator[Unpacked]:
+    """Read these columns of some sequences, in parts of whole rows."""
+    lengths = np.diff(flat_bytes(as_bytes(symbols.flatten()))[1]) // SYMBOL.itemsize
+    for rows in spans(run_sums(lengths, bounds_of(list_sizes(symbols))), _SYMBOLS_AT_ONCE):
+        yield _unpack(head, as_bytes(symbols[rows].flatten()), rest[rows], joined[rows])
+
+
+def _rest_tokens(sequences: DataFrame) -> DataFrame:
+    return sequences.select("row", F.explode(F.array_distinct("rest")).alias("token"))
+
+
+@dataclass(frozen=True)
+class SpreadModel:
+    """A model of the head's symbols, and the `emission` of each `token` in the tail, if any."""
+
+    head: PerWorker
+    tail: DataFrame | None
+
+    def join_tail(
+        self, sequences: DataFrame, wanted: DataFrame | None = None, partitions: int | None = None
+    ) -> DataFrame:
+        """Append to each row, as `joined`, the emissions of its tokens in the tail.
+
+        `wanted` may hold the pairs `(row, token)` that are known to match. Sequences that are
+        already dealt by `row` into so many `partitions` are not moved.
+        """
+        if self.tail is None:
+            return sequences.withColumn("joined", F.lit(None).cast(_JOINED))
+        wanted = _rest_tokens(sequences) if wanted is None else wanted
+        found = wanted.join(self.tail.hint("shuffle_hash"), "token")
+        dealt = found.repartition(partitions, "row") if partitions else found.repartition("row")
+        entries = F.collect_list(F.struct("token", "emission"))
+        joined = dealt.groupBy("row").agg(entries.alias("joined"))
+        return sequences.join(joined.hint("shuffle_hash"), "row", "left")
+
+
+def _state_columns(states: int) -> list[str]:
+    return [f"state{state}" for state in range(states)]
+
+
 def _count_partition(
-    batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel
+    batches: Iterator[pa.RecordBatch], head: PerWorker
 ) -> Iterator[pa.RecordBatch]:
-    counts = 0.0
+    """Expected counts by `token` for the tail, and by their `line` in the matrix for all else."""
+    symbols, states = head.get().emission.shape
+
+    def keyed(key: str, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        filled = np.flatnonzero(counts.any(axis=1))
+        for start in range(0, len(filled), _ROWS_AT_ONCE):
+            rows = filled[start : start + _ROWS_AT_ONCE]
+            no_keys = dict.fromkeys(["line", "token"], pa.nulls(len(rows), pa.int64()))
+            by_state = dict(zip(_state_columns(states), counts[rows].T, strict=True))
+            yield pa.record_batch(no_keys | {key: keys[rows]} | by_state)
+
+    sums = np.zeros((2 + states + symbols, states))
     for batch in batches:
-        data, bounds = flat_bytes(as_bytes(batch["symbols"]))
-        counts += model.expected_counts(data.view(SYMBOL), bounds // SYMBOL.itemsize)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": np.ravel(counts)[cells]})
+        for part in unpack(head.get(), *batch.columns):
+            counts = part.model.expected_counts(part.symbols, part.bounds)
+            lines = np.append(np.arange(2 + states), 2 + states + part.places)
+            sums[lines] += counts[: len(lines)]
+            yield from keyed("token", part.tokens, counts[len(lines) :])
+    yield from keyed("line", np.arange(len(sums)), sums)
+
+
+def _tilted(alphabet: DataFrame, states: int, seed: int) -> DataFrame:
+    """Each state's own lognormal tilt of the frequencies, the same in the head as in the tail."""
+
+    def uniform(draw: int) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64("token", F.lit(seed), F.lit(draw)), 12)
+        return (bits + 0.5) / 2.0**52
+
+    def tilt(state: int) -> Column:
+        radius, angle = F.sqrt(-2 * F.log(uniform(2 * state))), 2 * np.pi * uniform(2 * state + 1)
+        return F.exp(radius * F.cos(angle))
+
+    return _weight_table(alphabet, [F.col("frequency") * tilt(state) for state in range(states)])
+
+
+def _weight_table(alphabet: DataFrame, weights: list[Column]) -> DataFrame:
+    """One weight per state for each symbol, keyed as in `_count_partition`."""
+    line, token = F.col("symbol") + 2 + len(weights), F.when(F.isnull("symbol"), F.col("token"))
+    names = _state_columns(len(weights))
+    return alphabet.select(line, token, *weights).toDF("line", "token", *names)
+
+
+def _first_transition(states: int) -> np.ndarray:
+    """Half the states tend to persist and the others to follow one another in a ring.
+
+    So a few passes find both what lasts through a text, such as its language, and word order.
+    """
+    lasting, passing = np.split(np.arange(states), [states // 2])
+    successors = np.append(lasting, np.roll(passing, -1))
+    return _TENDENCY * np.eye(states)[successors] + (1 - _TENDENCY) / states
+
+
+def _split(
+    weights: DataFrame, head_symbols: int, states: int
+) -> tuple[np.ndarray, np.ndarray, DataFrame | None]:
+    """The lines before the emissions, and the emission probabilities of the head and the tail."""
+    names, matrix = _state_columns(states), np.zeros((2 + states + head_symbols, states))
+    lines, *columns = weights.where("line IS NOT NULL").select("line", *names).toArrow().columns
+    for state, values in enumerate(columns):
+        matrix[lines.to_numpy(), state] = values.to_numpy()
+    leading, head = np.split(matrix, [2 + states])
+
+    tail = weights.where("line IS NULL")
+    tail_symbols, *tail_totals = tail.agg(F.count("*"), *map(F.sum, names)).first()
+    if not tail_symbols:
+        return leading, _normalized(head, axis=0), None
+    totals = head.sum(axis=0) + tail_totals
+    shares = (F.col(name) / total for name, total in zip(names, totals.tolist(), strict=True))
+    return leading, head / totals, tail.select("token", F.array(*shares).alias("emission"))
 
 
 def baum_welch(
-    sequences: DataFrame, symbol_counts: np.ndarray, states: int, iterations: int, seed: int
-) -> tuple[HiddenMarkovModel, list[float]]:
-    """Fit a model to the packed `symbols` of all rows; also return each pass's log10 likelihood.
+    sequences: DataFrame, alphabet: DataFrame, states: int, iterations: int, seed: int
+) -> tuple[SpreadModel, list[float]]:
+    """Fit a model to all sequences; also return each pass's log10 likelihood.
 
-    In a pass, every partition sums the expected counts of its sequences, and Spark adds these up
-    cell by cell. Only one model's worth of numbers is collected. A weak prior, towards the symbol
+    `alphabet` has each `token` with its `count` and its `symbol` in the head, or null in the tail.
+    In a pass, every task finds the expected counts of its sequences, and Spark adds these up in a
+    table with a row per token. Only the head is collected. A weak prior, towards the symbol
     frequencies for emissions, keeps every probability above 0.
     """
-    frequencies = _normalized(symbol_counts + 1.0, axis=0)
-    emission_prior = frequencies[:, None] * len(frequencies) / states
-    model, likelihoods = HiddenMarkovModel.start(frequencies, states, seed), []
-    for _ in range(iterations):
-        count = partial(_count_partition, model=model)
-        partials = sequences.select("symbols").mapInArrow(count, "cell long, count double")
-        cells, sums = partials.groupBy("cell").sum("count").toArrow().columns
-        counts = np.zeros((2 + states + len(frequencies), states))
-        counts.flat[cells.to_numpy()] = sums.to_numpy()
-        likelihoods.append(float(counts[0, 0]))
-        model = HiddenMarkovModel(
-            _normalized(counts[1] + 1 / states, axis=0),
-            _normalized(counts[2 : 2 + states] + 1 / states, axis=1),
-            _normalized(counts[2 + states :] + emission_prior, axis=0),
-        )
+    spark, names = sequences.sparkSession, _state_columns(states)
+    measures = F.count("*"), F.count("symbol"), F.sum("count")
+    size, head_symbols, total = alphabet.agg(*measures).first()
+    alphabet = alphabet.withColumn("frequency", (F.col("count") + 1) / (total + size))
+    prior = _weight_table(alphabet, [F.col("frequency") * size / states] * states)
+    schema = ", ".join(["line long", "token long", *(f"{name} double" for name in names)])
+    # Every task reports on most of the head, so short tasks would mostly shuffle their counts.
+    tasks = max(spark.sparkContext.defaultParallelism, total // _SYMBOLS_PER_TASK)
+
+    def shared(*parts: np.ndarray) -> PerWorker:
+        return PerWorker(spark, parts, lambda held: HiddenMarkovModel(*held))
+
+    _, emission, tail = _split(_tilted(alphabet, states, seed), head_symbols, states)
+    initial, transition = np.full(states, 1 / states), _first_transition(states)
+    model, likelihoods, wanted = SpreadModel(shared(initial, transition, emission), tail), [], None
+    with partitioned_meanwhile(sequences, tasks, "row") as dealt:
+        if tail is not None:
+            wanted = store(_rest_tokens(dealt).join(tail.hint("shuffle_hash"), "token", "semi"))
+        for _ in range(iterations):
+            rows = model.join_tail(dealt, wanted, tasks).select("symbols", "rest", "joined")
+            count = partial(_count_partition, head=model.head)
+            partials = rows.mapInArrow(count, schema).unionByName(prior)
+            sums = store(partials.groupBy("line", "token").sum(*names).toDF(*partials.columns))
+            model.head.release()
+            counts, emission, tail = _split(sums, head_symbols, states)
+            likelihoods.append(float(counts[0, 0]))
+            initial = _normalized(counts[1] + 1 / states, axis=0)
+            transition = _normalized(counts[2:] + 1 / states, axis=1)
+            model = SpreadModel(shared(initial, transition, emission), tail)
     return model, likelihoods

@@ -1,8 +1,8 @@
 """Scores of documents under a hidden Markov language model and under a unigram baseline.
 
 The tokens of a text are its words, with A to Z lower-cased, and one end mark. Latent states emit
-the frequent words themselves. Any other word is emitted as its shape, and then drawn from the
-corpus counts of all words of that shape, so the model spans the whole vocabulary.
+every word seen five times or more, however many there are. A rarer word is emitted as its shape,
+and then drawn from the counts of that shape's words, so the model spans the whole vocabulary.
 
 A token is a 60-bit hash of its word followed by 4 bits of shape. The vocabulary stays a table.
 """
@@ -15,7 +15,7 @@ from string import digits, punctuation
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import (
@@ -28,8 +28,9 @@ from caseload.llm.batches import (
     with_text_columns,
 )
 from caseload.llm.frames import column
-from caseload.llm.hidden_markov import SYMBOL, HiddenMarkovModel, baum_welch
+from caseload.llm.hidden_markov import SYMBOL, SpreadModel, baum_welch, unpack
 from caseload.llm.words import Words
+from caseload.runtime import temporary_settings
 from caseload.sources.folders import store
 
 # A shape is one of four endings (digit, end of sentence, other punctuation, anything else) at one
@@ -40,10 +41,16 @@ _ENDINGS[list(punctuation.encode())] = 1
 _ENDINGS[list(b".!?")] = 2
 _ENDINGS[list(digits.encode())] = 3
 _END_TOKEN = 0
+_SHAPE_TOKENS = _SHAPES + np.arange(_SHAPES)
 
 _MIN_SYMBOL_COUNT = 5
-_SCORED_AT_ONCE = 32 << 20
-_PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rest array<long>"
+_SEQUENCE = "symbols binary, rest array<long>"
+_PARTIAL_SCORES = f"n_tokens long, n_known long, base_score double, score double, {_SEQUENCE}"
+# Each step of the training ends in a stored table, so its shuffle files are not read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FEW_WIDE_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+# A local table would otherwise become part of the query plan, as one object per row.
+_OUTSIDE_THE_PLAN = {"spark.sql.execution.arrow.localRelationThreshold": "0"}
 
 
 def _tokens(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +93,10 @@ class LanguageModel:
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
+    least_for_symbol: int
     shape_totals: np.ndarray
     lexicon: PerWorker
-    states: HiddenMarkovModel
+    states: SpreadModel
     likelihoods: list[float]
 
 
@@ -99,66 +107,96 @@ def _least_count(spectrum: pd.DataFrame, max_words: int) -> int:
     return int(too_many[0]) + 1 if len(too_many) else 1
 
 
-def _encode(texts: pa.LargeBinaryArray, lexicon: PerWorker) -> list[pa.Array]:
-    tokens, bounds = _tokens(texts)
-    symbols = lexicon.get().look_up(tokens)[0]
-    return [binary_array(symbols.view(np.uint8), bounds * SYMBOL.itemsize)]
+def _sequences(
+    tokens: np.ndarray, bounds: np.ndarray, symbols: np.ndarray, counts: np.ndarray
+) -> list[pa.Array]:
+    """The columns of `_SEQUENCE`. The tokens that the lexicon lacks are left to a join."""
+    unlisted = counts == 0
+    packed = np.where(unlisted, ~symbols, symbols).view(np.uint8)
+    rest = list_array(tokens[unlisted], bounds_of(unlisted)[bounds])
+    return [binary_array(packed, bounds * SYMBOL.itemsize), rest]
+
+
+def _encode(batches: Iterator[pa.RecordBatch], lexicon: PerWorker) -> Iterator[pa.RecordBatch]:
+    """One row per slice of texts, which thus asks only once for each token in the tail."""
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            tokens, bounds = _tokens(texts)
+            symbols, rest = _sequences(tokens, bounds, *lexicon.get().look_up(tokens))
+            parts = symbols.cast(pa.binary()), rest.flatten()
+            lists = [list_array(part, np.array([0, len(part)])) for part in parts]
+            yield pa.record_batch(lists, ["symbols", "rest"])
+
+
+def _numbered(encoded: DataFrame) -> DataFrame:
+    return encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
 def fit_language_model(
     docs: DataFrame,
     states: int = 8,
     iterations: int = 5,
-    symbol_words: int = 4096,
+    symbol_words: int | None = None,
     broadcast_words: int = 1 << 19,
     seed: int = 0,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count the tokens of all documents, and train the latent states on all of them in each pass.
 
-    At most `symbol_words` frequent words get emissions of their own. The counts of at most
-    `broadcast_words` are sent to the executors and the others are joined, which changes the cost
-    but no score. The spectrum of counts is collected: at most `32 * sqrt(tokens)` short rows.
+    Every word seen five times or more gets emissions of its own, unless `symbol_words` asks for a
+    smaller model. The counts and emissions of at most `broadcast_words` are sent to the executors
+    and the others are joined, which changes the cost but no score. The spectrum of counts is
+    collected: at most `32 * sqrt(tokens)` short rows.
 
     A null or blank text is just an end mark. Repeated rows all count. Words of equal count are
     treated alike. Without documents the states are uniform and every word is unknown.
     """
-    if states < 1 or not 0 <= symbol_words <= min(broadcast_words, 65_000):
-        raise ValueError("states must be positive, symbol_words within broadcast_words and 65,000")
+    if states < 1 or min(symbol_words or 0, broadcast_words) < 0:
+        raise ValueError("states must be positive, symbol_words and broadcast_words not negative")
+    spark = docs.sparkSession
     texts = docs.select(column(text_col).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token long, count long")
-    vocabulary = store(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        vocabulary = store(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
     words = vocabulary.where(F.col("token") != _END_TOKEN)
     shape = F.col("token").bitwiseAND(_SHAPES - 1).alias("shape")
     spectrum = words.groupBy(shape, "count").agg(F.count("*").alias("words")).toArrow().to_pandas()
-    head = vocabulary.where(
-        (F.col("count") >= _least_count(spectrum, broadcast_words)) | (F.col("token") == _END_TOKEN)
-    )
+    least_for_head = _least_count(spectrum, broadcast_words)
+    head = vocabulary.where((F.col("count") >= least_for_head) | (F.col("token") == _END_TOKEN))
     tokens, counts = (values.to_numpy() for values in head.toArrow().columns)
     ends, is_word = int(counts[tokens == _END_TOKEN].sum()), tokens != _END_TOKEN
     order = np.lexsort((tokens[is_word], -counts[is_word]))
     tokens, counts = tokens[is_word][order], counts[is_word][order]
 
-    least_for_symbol = max(_least_count(spectrum, symbol_words), _MIN_SYMBOL_COUNT)
-    own_counts = np.append(ends, counts[counts >= least_for_symbol])
-    lexicon = PerWorker(
-        docs.sparkSession,
-        (np.append(_END_TOKEN, tokens), np.append(ends, counts), len(own_counts)),
-        _Lexicon,
-    )
+    least_for_symbol = _MIN_SYMBOL_COUNT
+    if symbol_words is not None:
+        least_for_symbol = max(_least_count(spectrum, symbol_words), least_for_symbol)
+    own_symbols = 1 + int((counts >= least_for_symbol).sum())
+    tokens, counts = np.append(_END_TOKEN, tokens), np.append(ends, counts)
+    lexicon = PerWorker(spark, (tokens, counts, own_symbols), _Lexicon)
     rare = spectrum[spectrum["count"] < least_for_symbol]
     shape_words = np.bincount(rare["shape"], rare["words"], _SHAPES)
     shape_tokens = np.bincount(rare["shape"], rare["words"] * rare["count"], _SHAPES)
 
-    encoded = with_text_columns(texts, "text", partial(_encode, lexicon=lexicon), "symbols binary")
-    fitted, likelihoods = baum_welch(
-        store(encoded.drop("text")), np.append(shape_tokens, own_counts), states, iterations, seed
-    )
+    head_symbols = {
+        "token": np.append(_SHAPE_TOKENS, tokens[:own_symbols]),
+        "count": np.append(shape_tokens.astype(np.int64), counts[:own_symbols]),
+        "symbol": np.arange(_SHAPES + own_symbols),
+    }
+    tail = words.where(F.col("count").between(least_for_symbol, least_for_head - 1))
+    with temporary_settings(spark, _OUTSIDE_THE_PLAN):
+        alphabet = spark.createDataFrame(pa.table(head_symbols))
+    alphabet = store(alphabet.unionByName(tail, allowMissingColumns=True))
+    encode = partial(_encode, lexicon=lexicon)
+    rows = _numbered(texts.mapInArrow(encode, "symbols array<binary>, rest array<long>"))
+    with temporary_settings(spark, _FREE_SHUFFLES | _FEW_WIDE_ROWS):
+        fitted, likelihoods = baum_welch(rows, alphabet, states, iterations, seed)
     return LanguageModel(
         vocabulary=vocabulary,
         train_tokens=ends + int(spectrum["words"] @ spectrum["count"]),
         distinct_tokens=(ends > 0) + int(spectrum["words"].sum()),
+        least_for_symbol=least_for_symbol,
         shape_totals=shape_tokens + shape_words + 1,
         lexicon=lexicon,
         states=fitted,
@@ -166,27 +204,27 @@ def fit_language_model(
     )
 
 
-def _score(
-    texts: pa.LargeBinaryArray,
-    lexicon: PerWorker,
-    states: HiddenMarkovModel,
-    shape_totals: np.ndarray,
-) -> list:
-    """The columns of `_PARTIAL_SCORES`: all but the counts of the tokens in `rest`."""
-    shape_costs = np.append(np.log10(shape_totals), 0)
-    sequences, sums, rests = [], [], []
-    for part in text_slices(texts):
-        tokens, bounds = _tokens(part)
-        symbols, counts = lexicon.get().look_up(tokens)
-        weights, unlisted = np.log10(counts + 1), counts == 0
-        within_shape = (weights - shape_costs.take(symbols, mode="clip")) * (symbols < _SHAPES)
-        totals = (run_sums(values, bounds) for values in (~unlisted, weights, within_shape))
-        sequences.append(symbols)
-        sums.append([np.diff(bounds), *totals])
-        rests.append(list_array(tokens[unlisted], bounds_of(unlisted)[bounds]))
-    n_tokens, n_known, weights, within_shape = map(np.concatenate, zip(*sums, strict=True))
-    of_symbols = states.log10_likelihoods(np.concatenate(sequences), bounds_of(n_tokens))
-    return [n_tokens, n_known, weights, of_symbols + within_shape, pa.concat_arrays(rests)]
+def _score_counts(texts: pa.LargeBinaryArray, lexicon: PerWorker) -> list:
+    """The columns of `_PARTIAL_SCORES`: the sequences, and what the lexicon's counts add."""
+    tokens, bounds = _tokens(texts)
+    symbols, counts = lexicon.get().look_up(tokens)
+    weights = np.log10(counts + 1)
+    sums = (run_sums(each, bounds) for each in (counts > 0, weights, weights * (symbols < _SHAPES)))
+    return [np.diff(bounds), *sums, *_sequences(tokens, bounds, symbols, counts)]
+
+
+def _score_states(head: PerWorker, shape_totals: np.ndarray) -> Column:
+    """The log10 probability of a row's symbols, over the total weight of each shape among them."""
+    shape_costs = np.log10(shape_totals)
+
+    def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for states, symbols, bounds, places, _ in unpack(head.get(), *columns):
+                shaped = np.flatnonzero(symbols < np.searchsorted(places, _SHAPES))
+                costs = run_sums(shape_costs[places[symbols[shaped]]], shaped.searchsorted(bounds))
+                yield pa.array(states.log10_likelihoods(symbols, bounds) - costs)
+
+    return F.arrow_udf(score, "double")(F.array("symbols"), "rest", "joined")
 
 
 def score_documents(
@@ -203,26 +241,27 @@ def score_documents(
     Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    score = partial(
-        _score, lexicon=model.lexicon, states=model.states, shape_totals=model.shape_totals
-    )
-    scored = with_text_columns(texts, "text", score, _PARTIAL_SCORES, _SCORED_AT_ONCE)
-    scored = store(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    of_counts = partial(_score_counts, lexicon=model.lexicon)
+    scored = store(_numbered(with_text_columns(texts, "text", of_counts, _PARTIAL_SCORES)))
+    weight, is_rare = F.log10(F.col("count") + 1), F.col("count") < model.least_for_symbol
     rest = (
         scored.select("row", F.explode("rest").alias("token"))
         .join(model.vocabulary.hint("shuffle_hash"), "token")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
+        .agg(F.count("*"), F.sum(weight), F.sum(F.when(is_rare, weight)))
+        .toDF("row", "known", "weight", "rare_weight")
     )
+    of_states = _score_states(model.states.head, model.shape_totals)
     token_cost = float(np.log10(model.train_tokens + model.distinct_tokens + 1))
     return (
-        scored.join(rest, "row", "left")
-        .fillna(0, ["known", "weight"])
+        model.states.join_tail(scored)
+        .join(rest.hint("shuffle_hash"), "row", "left")
+        .fillna(0, ["known", "weight", "rare_weight"])
         .select(
             F.col("id").alias(id_col),
             "n_tokens",
             (F.col("n_known") + F.col("known")).alias("n_known"),
             (F.expr("base_score + weight") - F.col("n_tokens") * token_cost).alias("base_score"),
-            F.expr("score + weight").alias("score"),
+            (F.expr("score + rare_weight") + of_states).alias("score"),
         )
     )

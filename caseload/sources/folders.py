@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.runtime import parallelism
+from caseload.runtime import parallelism, temporary_settings
 
 # What the writers of Spark and Hadoop leave beside their data.
 _COMMIT_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
@@ -109,3 +109,23 @@ def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         file_system, hadoop_path = resolve(rows.sparkSession, own_folder)
         file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def partitioned_meanwhile(rows: DataFrame, partitions: int, key: str) -> Iterator[DataFrame]:
+    """Rows dealt out by a key once, so that joins on it within a block leave them in place.
+
+    The checkpoint made for this is removed afterwards.
+    """
+    spark = rows.sparkSession
+    checkpoint_folder(spark)
+    # Stored keys survive a retry unchanged. An adaptive plan would hide its partitioning.
+    static_plan = {"spark.sql.adaptive.enabled": "false"}
+    with stored_meanwhile(rows) as stored, temporary_settings(spark, static_plan):
+        dealt = stored.repartition(partitions, key).checkpoint()
+    own_folder = dealt._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield dealt
+    finally:
+        file_system, hadoop_path = resolve(spark, own_folder)
+        file_system.delete(hadoop_path, True)

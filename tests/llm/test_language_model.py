@@ -106,6 +106,34 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
         assert (doc_id, *unigram_scores(counts, text)) in [row[:4] for row in joined]
 
 
+def test_every_word_of_a_large_vocabulary_has_emissions_of_its_own(spark):
+    # Two made-up languages of 3,000 words each, all of one shape and one count.
+    draw = random.Random(1)
+    first, second = ([f"{letter}{number:04}" for number in range(3000)] for letter in "ab")
+    texts = [" ".join(draw.sample(words, len(words))) for words in [first, second] * 6]
+    model = fit_language_model(documents(spark, enumerate(texts)).coalesce(2), iterations=1)
+    singles = documents(spark, enumerate(first + second))
+    scores = score_documents(singles, model).collect()
+    assert len({round(row.base_score, 11) for row in scores}) == 1
+    assert len({round(row.score, 11) for row in scores}) == 6000
+
+
+def test_emissions_are_learnt_alike_whether_broadcast_or_joined(spark):
+    rows = [*odd_rows(), *((number, prose(number, 700 * number)) for number in range(7))]
+    docs, unseen = documents(spark, rows).coalesce(2), [(-1, prose(99, 300, vocabulary=6000))]
+    scored = documents(spark, enumerate(text for _, text in rows + unseen))
+    *joined, broadcast = (
+        fit_language_model(docs, iterations=2, broadcast_words=words) for words in (0, 500, 10_000)
+    )
+    expected = dict(score_documents(scored, broadcast).select("doc_id", "score").collect())
+    assert broadcast.states.tail is None
+    for model in joined:
+        assert model.states.tail.count() > 1000
+        assert model.likelihoods == pytest.approx(broadcast.likelihoods, rel=1e-10)
+        scores = dict(score_documents(scored, model).select("doc_id", "score").collect())
+        assert scores == pytest.approx(expected, rel=1e-10)
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     model = fit_language_model(documents(spark, []), iterations=1)
     assert score_documents(documents(spark, []), model).collect() == []
