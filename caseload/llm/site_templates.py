@@ -7,16 +7,18 @@ markup is heeded as well.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import text_slices, to_strings, with_text_columns
-from caseload.llm.frames import column, join_in_lanes, unused_name
+from caseload.llm.batches import PerWorker, text_slices, to_strings, with_text_columns
+from caseload.llm.frames import column, join_in_lanes, row_key, unused_name
 from caseload.llm.html_outline import IN_ARTICLE, IN_MAIN, UNMARKED, Element, Outline
 from caseload.llm.urls import host_of
 from caseload.operators.lookup import MAX_BROADCAST_BYTES
@@ -25,23 +27,33 @@ from caseload.sources.folders import store
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages, and on what share of them, a subtree must stand."""
+    """On how many of a host's distinct pages, and on what share of them, a subtree must stand.
+
+    With `enough` pages the share no longer matters, so that the bar stops rising with the host.
+    """
 
     pages: int
     share: float
+    enough: int | None = None
 
     def __post_init__(self) -> None:
         if self.pages < 2 or not 0 < self.share <= 1:
             raise ValueError("a template needs two pages or more, and a share above 0 and up to 1")
 
     def condition(self) -> str:
-        return f"pages >= {self.pages} AND pages >= {self.share} * host_pages"
+        share = f"{self.share} * host_pages"
+        bar = share if self.enough is None else f"least({share}, {self.enough})"
+        return f"pages >= {self.pages} AND pages >= {bar}"
 
 
 # Sites rotate their teasers and adverts, so each variant stands on only a small share of pages.
-AROUND_CONTENT = Recurrence(pages=3, share=0.01)
+AROUND_CONTENT = Recurrence(pages=3, share=0.01, enough=20)
 WITHIN_CONTENT = Recurrence(pages=5, share=0.8)
 
+_KINDS = ("recurring", "pervasive")
+_HASHED = "story long, subtrees array<long>"
+_EXTRACTED = "text string, n_template_blocks long"
+
 
 def _outlines(pages: pa.LargeBinaryArray) -> Iterator[Outline]:
     return (Outline(html.removeprefix("\N{BYTE ORDER MARK}")) for html in to_strings(pages))
@@ -71,17 +83,15 @@ def learn_templates(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Per `host`, the hashes of its `recurring` subtrees and of its `pervasive` ones.
+    """One row per `host` and template `subtree`, and whether it is `recurring` and `pervasive`.
 
     The first meet `around` and are deleted around the content. The second meet `within` and are
     deleted even inside it, where articles may well share a paragraph. Copies of an article count as
-    one page. Both lists are bounded whatever the size of the host: at most the subtrees of an
-    average page, divided by the share.
+    one page. A host may have any number of templates.
     """
     hosted = pages.select(host_of(column(url_col)).alias("host"), column(html_col).alias("html"))
-    hashed = with_text_columns(
-        hosted.dropna(), "html", _subtrees, "story long, subtrees array<long>"
-    ).where("size(subtrees) > 0")
+    hashed = with_text_columns(hosted.dropna(), "html", _subtrees, _HASHED)
+    hashed = hashed.where("size(subtrees) > 0")
     distinct = store(hashed.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees")))
     host_sizes = store(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
     counts = (
@@ -90,12 +100,10 @@ def learn_templates(
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min(around.pages, within.pages))
         .join(host_sizes, "host")
-        .where(f"({around.condition()}) OR ({within.condition()})")
-    )
-    return counts.groupBy("host").agg(
-        F.expr(f"collect_list(subtree) FILTER (WHERE {around.condition()}) AS recurring"),
-        F.expr(f"collect_list(subtree) FILTER (WHERE {within.condition()}) AS pervasive"),
     )
+    kinds = around.condition(), within.condition()
+    judged = counts.selectExpr("host", "subtree", *kinds).toDF("host", "subtree", *_KINDS)
+    return judged.where(" OR ".join(_KINDS))
 
 
 def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tuple[str, int]:
@@ -133,16 +141,69 @@ def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tu
     return "\n".join(text for at, text in left if at >= scope), len(outline.blocks) - len(own)
 
 
-def _hash_sets(lists: pa.ListArray) -> Iterator[set[int]]:
-    return (set(own.values.to_numpy().tolist()) if own.is_valid else set() for own in lists)
+def _among(digests: np.ndarray, listed: pa.ListScalar | None) -> set[int]:
+    """The digests that stand in a sorted list."""
+    if listed is None or not listed.is_valid or not len(listed):
+        return set()
+    hashes = listed.values.to_numpy()
+    nearest = hashes.take(hashes.searchsorted(digests), mode="clip")
+    return set(digests[nearest == digests].tolist())
+
 
+def _extract(html: pa.Array, templates: Iterator[Iterable]) -> Iterator[pa.Array]:
+    """The fields of `_EXTRACTED`, given for each page a sorted list of hashes per kind."""
+
+    def page_text(outline: Outline, lists: Iterable) -> tuple[str, int]:
+        digests = np.array([element.digest for element in outline.elements], np.int64)
+        return _main_text(outline, *(_among(digests, listed) for listed in lists))
 
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     result = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
-    for html, *templates in batches:
-        recurring, pervasive = map(_hash_sets, templates)
-        for pages in text_slices(html):
-            yield pa.array(list(map(_main_text, _outlines(pages), recurring, pervasive)), result)
+    for pages in text_slices(html):
+        yield pa.array(list(map(page_text, _outlines(pages), templates)), result)
+
+
+def _extract_joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    for html, *lists in batches:
+        yield from _extract(html, zip(*lists, strict=True))
+
+
+def _hash_lists(templates: DataFrame, key: str) -> DataFrame:
+    lists = (f"sort_array(collect_list(subtree) FILTER (WHERE {kind})) {kind}" for kind in _KINDS)
+    return templates.groupBy(key).agg(*map(F.expr, lists))
+
+
+def _extract_by_host(templates: DataFrame, html: Column, host: str) -> Column:
+    """The fields of `_EXTRACTED`, with templates so few that every worker can hold them all."""
+    shared = PerWorker(templates.sparkSession, _hash_lists(templates, "host").toArrow(), pa.table)
+
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, *lists = shared.get().columns
+        for pages, hosts in batches:
+            rows = pc.index_in(hosts, value_set=known).to_pylist()
+            own = ([None if row is None else each[row] for each in lists] for row in rows)
+            yield from _extract(pages, own)
+
+    return F.arrow_udf(extract, _EXTRACTED)(html, host)
+
+
+def _join_templates(
+    hosted: DataFrame, templates: DataFrame, host: str, html_col: str, kinds: list[str]
+) -> DataFrame:
+    """Append the columns `kinds`: the hashes of just those templates that stand on the page."""
+    page = unused_name(hosted, "page")
+    keyed = hosted.withColumn(page, row_key(host, html_col))
+    markup = keyed.select(page, column(html_col).alias("html"))
+    hashed = with_text_columns(markup, "html", _subtrees, _HASHED)
+    distinct = store(
+        hashed.groupBy(page).agg(F.count("*").alias("count"), F.first("subtrees").alias("subtrees"))
+    )
+    pair = F.struct("host", "subtree").alias("pair")
+    each = distinct.selectExpr(page, f"{page}.id AS host", "explode(subtrees) AS subtree")
+    asked = each.select(page, pair)
+    loads = store(asked.groupBy("pair").count())
+    matches = join_in_lanes(asked, templates.select(pair, "subtree", *_KINDS), "pair", loads)
+    table = _hash_lists(matches.where("subtree IS NOT NULL"), page).toDF(page, *kinds)
+    return join_in_lanes(keyed, table, page, distinct, hashed=True).drop(page)
 
 
 def extract_main_text(
@@ -165,20 +226,19 @@ def extract_main_text(
     """
     if templates is None:
         templates = store(learn_templates(pages, url_col=url_col, html_col=html_col))
-    row_bytes = "64 + octet_length(host) + 8 * (size(recurring) + size(pervasive))"
-    size = templates.agg(F.expr(f"coalesce(sum({row_bytes}), 0)")).first()[0]
-    names = [unused_name(pages, name) for name in ("host", "recurring", "pervasive", "found")]
-    host, recurring, pervasive, found = names
-    table = templates.select("host", "recurring", "pervasive").toDF(host, recurring, pervasive)
-    hosted = pages.withColumn(host, F.coalesce(host_of(column(url_col)), F.lit("")))
+    hash_bytes = " + ".join(f"8 * count_if({kind})" for kind in _KINDS)
+    host_bytes = F.expr(f"64 + octet_length(host) + {hash_bytes} AS bytes")
+    size = templates.groupBy("host").agg(host_bytes).agg(F.sum("bytes")).first()[0] or 0
+    names = [unused_name(pages, name) for name in ("host", "found", *_KINDS)]
+    host, found, *kinds = names
+    paired = pages.withColumn(host, F.coalesce(host_of(column(url_col)), F.lit("")))
+    html = column(html_col).cast("string")
     if size <= MAX_BROADCAST_BYTES:
-        paired = hosted.join(F.broadcast(table), host, "left")
+        extracted = _extract_by_host(templates, html, host)
     else:
-        loads = store(hosted.groupBy(host).count())
-        paired = join_in_lanes(hosted, table, host, loads, hashed=True)
+        paired = _join_templates(paired, templates, host, html_col, kinds)
+        extracted = F.arrow_udf(_extract_joined, _EXTRACTED)(html, *kinds)
 
-    extract = F.arrow_udf(_extract, "text string, n_template_blocks long")
-    extracted = extract(column(html_col).cast("string"), recurring, pervasive)
     result = F.col(found)
     return (
         paired.withColumn(found, F.explode(F.array(extracted)))

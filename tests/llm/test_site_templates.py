@@ -59,6 +59,17 @@ def test_what_a_host_repeats_is_deleted_on_that_host_only(spark, monkeypatch, br
     assert found[None].text == found["http://b.test/"].text
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, site_templates.MAX_BROADCAST_BYTES])
+def test_a_box_on_many_pages_is_a_template_whatever_its_share(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(site_templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [
+        (f"http://a.test/{n}", f"{unmarked_page(n)}<div>News of section {n % 120}</div>")
+        for n in range(3000)
+    ]
+    found = dict(rows_of(extract_main_text(pages(spark, rows)), "url", "text"))
+    assert [found[url] for url, _ in rows] == [f"Story {n}\n{prose(n, 40)}" for n in range(3000)]
+
+
 def test_an_article_copied_under_other_titles_is_no_template(spark):
     page = "<title>{}</title><div><article><h1>Short</h1><p>Story</p></article></div>".format
     copies = pages(spark, [(f"http://a.test/{number}", page(number)) for number in range(9)])
