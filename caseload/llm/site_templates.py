@@ -40,18 +40,23 @@ class Recurrence:
         if self.pages < 2 or not 0 < self.share <= 1:
             raise ValueError("a template needs two pages or more, and a share above 0 and up to 1")
 
-    def condition(self) -> str:
-        share = f"{self.share} * host_pages"
+    def condition(self, count: str) -> str:
+        """The rule in SQL, on a subtree's column `count` and its host's column `host_<count>`."""
+        share = f"{self.share} * host_{count}"
         bar = share if self.enough is None else f"least({share}, {self.enough})"
-        return f"pages >= {self.pages} AND pages >= {bar}"
+        return f"({count} >= {self.pages} AND {count} >= {bar})"
 
 
 # Sites rotate their teasers and adverts, so each variant stands on only a small share of pages.
 AROUND_CONTENT = Recurrence(pages=3, share=0.01, enough=20)
 WITHIN_CONTENT = Recurrence(pages=5, share=0.8)
 
-_KINDS = ("recurring", "pervasive")
-_HASHED = "story long, subtrees array<long>"
+# The characters in which copies of an article may differ: a date or a counter, or a whole teaser.
+_STAMP_CHARS = 50
+_TEASER_CHARS = 200
+
+_KINDS = ("recurring", "pervasive", "recurring_by_lead", "pervasive_by_lead")
+_HASHED = "story long, lead long, subtrees array<long>"
 _EXTRACTED = "text string, n_template_blocks long"
 
 
@@ -59,8 +64,26 @@ def _outlines(pages: pa.LargeBinaryArray) -> Iterator[Outline]:
     return (Outline(html.removeprefix("\N{BYTE ORDER MARK}")) for html in to_strings(pages))
 
 
+def _furniture(outline: Outline) -> set[Element]:
+    """The elements that the page's own markup hides or sets apart from its content."""
+    page, furniture = outline.elements[0], set()
+    for element in outline.elements[1:]:
+        # A form or a "sidebar-layout" box may wrap the whole page.
+        wraps_page = element.has_headline and 2 * element.chars > page.chars
+        if element.hidden or (element.furniture and not wraps_page) or element.parent in furniture:
+            furniture.add(element)
+    return furniture
+
+
 def _story(outline: Outline) -> int:
-    """A hash that copies of an article share, whatever stands around them."""
+    """A hash of all the text of a page that could be content."""
+    furniture = _furniture(outline)
+    texts = (text for element, text, _ in outline.blocks if element not in furniture)
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) >> 1
+
+
+def _lead(outline: Outline) -> int:
+    """A hash that copies of an article share, whatever stands around them. Other pages may too."""
     for element in outline.elements:
         if element.scope == IN_ARTICLE and element.has_headline:
             return element.digest
@@ -69,11 +92,13 @@ def _story(outline: Outline) -> int:
 
 
 def _subtrees(pages: pa.LargeBinaryArray) -> list[pa.Array]:
-    stories, subtrees = [], []
+    stories, leads, subtrees = [], [], []
     for outline in _outlines(pages):
         stories.append(_story(outline))
+        leads.append(_lead(outline))
         subtrees.append(sorted({each.digest for each in outline.elements[1:] if each.chars}))
-    return [pa.array(stories, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
+    keys = (pa.array(hashes, pa.int64()) for hashes in (stories, leads))
+    return [*keys, pa.array(subtrees, pa.list_(pa.int64()))]
 
 
 def learn_templates(
@@ -86,22 +111,29 @@ def learn_templates(
     """One row per `host` and template `subtree`, and whether it is `recurring` and `pervasive`.
 
     The first meet `around` and are deleted around the content. The second meet `within` and are
-    deleted even inside it, where articles may well share a paragraph. Copies of an article count as
-    one page. A host may have any number of templates.
+    deleted even inside it, where articles may well share a paragraph. A host may have any number
+    of templates.
+
+    Subtrees are counted on all pages, and pages count as one story only if all their text outside
+    marked furniture agrees. `recurring_by_lead` and `pervasive_by_lead` say what holds even if
+    pages count as one when they share their first article, or their title and longest block.
     """
     hosted = pages.select(host_of(column(url_col)).alias("host"), column(html_col).alias("html"))
     hashed = with_text_columns(hosted.dropna(), "html", _subtrees, _HASHED)
-    hashed = hashed.where("size(subtrees) > 0")
-    distinct = store(hashed.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees")))
-    host_sizes = store(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
+    hashed = store(hashed.drop("html").where("size(subtrees) > 0"))
+    stories = F.count_distinct("story")
+    leads = F.least(F.count_distinct("lead"), stories)
+    host_sizes = hashed.groupBy("host").agg(stories, leads)
     counts = (
-        distinct.select("host", F.explode("subtrees").alias("subtree"))
+        hashed.withColumn("subtree", F.explode("subtrees"))
         .groupBy("host", "subtree")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, within.pages))
-        .join(host_sizes, "host")
+        .agg(stories.alias("stories"), leads.alias("leads"))
+        .where(F.col("stories") >= min(around.pages, within.pages))
+        .join(store(host_sizes.toDF("host", "host_stories", "host_leads")), "host")
     )
-    kinds = around.condition(), within.condition()
+    rules = around, within
+    kinds = [f"{rule.condition('stories')} OR {rule.condition('leads')}" for rule in rules]
+    kinds += [rule.condition("leads") for rule in rules]
     judged = counts.selectExpr("host", "subtree", *kinds).toDF("host", "subtree", *_KINDS)
     return judged.where(" OR ".join(_KINDS))
 
@@ -115,19 +147,14 @@ def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tu
             own_text[element.path] += len(text)
     prose = max(own_text, key=own_text.get, default=None)
 
-    page = outline.elements[0]
     templates: set[Element] = set()
-    furniture: set[Element] = set()
     for element in outline.elements[1:]:
         in_content = element.scope == IN_ARTICLE or element.has_headline or element.path == prose
         recurs = element.digest in pervasive or (element.digest in recurring and not in_content)
         if recurs or element.parent in templates:
             templates.add(element)
-        # A form or a "sidebar-layout" box may wrap the whole page.
-        wraps_page = element.has_headline and 2 * element.chars > page.chars
-        if element.hidden or (element.furniture and not wraps_page) or element.parent in furniture:
-            furniture.add(element)
 
+    furniture = _furniture(outline)
     own = [block for block in outline.blocks if block[0] not in templates]
     left = [
         (element.scope, text)
@@ -141,6 +168,23 @@ def _main_text(outline: Outline, recurring: set[int], pervasive: set[int]) -> tu
     return "\n".join(text for at, text in left if at >= scope), len(outline.blocks) - len(own)
 
 
+def _own_text(
+    outline: Outline, recurring: set[int], pervasive: set[int], *by_lead: set[int]
+) -> tuple[str, int]:
+    """`_main_text`, sparing an article that recurs only because the page is one of its copies.
+
+    What pages of one lead share is a template if a text of the page's own remains without it.
+    If a mere stamp or teaser would remain, it is their article.
+    """
+    found = _main_text(outline, *by_lead)
+    if (recurring, pervasive) != by_lead:
+        for around, least in (by_lead[0] | pervasive, _STAMP_CHARS), (recurring, _TEASER_CHARS):
+            without = _main_text(outline, around, pervasive)
+            if len(without[0]) >= min(least, len(found[0]) / 4):
+                found = without
+    return found
+
+
 def _among(digests: np.ndarray, listed: pa.ListScalar | None) -> set[int]:
     """The digests that stand in a sorted list."""
     if listed is None or not listed.is_valid or not len(listed):
@@ -155,7 +199,7 @@ def _extract(html: pa.Array, templates: Iterator[Iterable]) -> Iterator[pa.Array
 
     def page_text(outline: Outline, lists: Iterable) -> tuple[str, int]:
         digests = np.array([element.digest for element in outline.elements], np.int64)
-        return _main_text(outline, *(_among(digests, listed) for listed in lists))
+        return _own_text(outline, *(_among(digests, listed) for listed in lists))
 
     result = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
     for pages in text_slices(html):

@@ -70,6 +70,38 @@ def test_a_box_on_many_pages_is_a_template_whatever_its_share(spark, monkeypatch
     assert [found[url] for url, _ in rows] == [f"Story {n}\n{prose(n, 40)}" for n in range(3000)]
 
 
+@pytest.mark.parametrize(
+    "shared",
+    [
+        f"<title>Our site</title><div>{prose(-1, 300)}</div>",
+        f"<div>{prose(-1, 300)}</div>",
+        f"<article><h1>Top story</h1><p>{prose(-1, 30)}</article>",
+    ],
+    ids=["one title", "no title", "teaser"],
+)
+def test_pages_that_begin_alike_are_told_apart_by_their_other_text(spark, shared):
+    texts = {f"http://a.test/{n}": prose(n, 20) for n in range(10, 18)}
+    rows = [(url, f"{shared}<section><p>{text}</section>") for url, text in texts.items()]
+    assert dict(rows_of(extract_main_text(pages(spark, rows)), "url", "text")) == texts
+
+
+def test_subtrees_are_counted_on_every_copy_of_a_story(spark):
+    rows = [
+        (f"http://a.test/{n}/{box}", f"<p>{prose(n, 40)}</p><aside>Offer {box}</aside>")
+        for n in range(3)
+        for box in range(4)
+    ]
+    assert rows_of(extract_main_text(pages(spark, rows)), "n_template_blocks") == [(1,)] * 12
+
+
+@pytest.mark.parametrize("other_stories", [0, 1, 10])
+def test_copies_that_differ_in_a_stamp_keep_their_article(spark, other_stories):
+    rows = [(f"http://a.test/{n}", unmarked_page(n)) for n in range(other_stories)]
+    rows += [("http://a.test/", f"{unmarked_page(50)}<div>{n} views</div>") for n in range(9)]
+    copies = extract_main_text(pages(spark, rows)).where("url = 'http://a.test/'").collect()
+    assert [f"Story 50\n{prose(50, 40)}" in row.text for row in copies] == [True] * 9
+
+
 def test_an_article_copied_under_other_titles_is_no_template(spark):
     page = "<title>{}</title><div><article><h1>Short</h1><p>Story</p></article></div>".format
     copies = pages(spark, [(f"http://a.test/{number}", page(number)) for number in range(9)])
