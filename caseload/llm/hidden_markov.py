@@ -34,6 +34,8 @@ SYMBOL = np.dtype("<i4")
 _CELLS_AT_ONCE = 1 << 21
 _ROWS_AT_ONCE = 1 << 15
 _SEGMENT_SYMBOLS = 2048
+# A product of so few probabilities stays far above the smallest double.
+_STEPS_PER_SCALING = 4
 _SYMBOLS_AT_ONCE = 1 << 21
 _SYMBOLS_PER_TASK = 1 << 24
 _TENDENCY = 0.9
@@ -99,12 +101,13 @@ class HiddenMarkovModel:
         states = len(self.initial)
         transfers = np.tile(np.eye(states), (len(lanes.bounds) - 1, 1, 1))
         emitted = self.emission.take(lanes.symbols, axis=0)[:, None]
-        for start, end in lanes.steps:
+        for step, (start, end) in enumerate(lanes.steps, start=1):
             running = transfers[: end - start]
             moved = np.dot(running.reshape(-1, states), self.transition) if start else running
             np.multiply(moved.reshape(running.shape), emitted[start:end], out=running)
-            running /= running.sum(axis=(1, 2), keepdims=True)
-        return transfers
+            if step % _STEPS_PER_SCALING == 0:
+                running *= 1 / running.sum(axis=(1, 2), keepdims=True)
+        return transfers / transfers.sum(axis=(1, 2), keepdims=True)
 
     def _segments(self, symbols: np.ndarray, bounds: np.ndarray) -> _Segments:
         """Cut long sequences without loss: their segments' transfers carry what crosses a cut."""
@@ -127,28 +130,32 @@ class HiddenMarkovModel:
             crossings += pairs / pairs.sum()
         return _Segments(cuts, firsts, priors, futures, crossings)
 
-    def _forward(self, symbols: np.ndarray, segments: _Segments) -> Iterator[tuple]:
-        """Groups of segments with their lanes, `beliefs` and `scales`.
+    def _groups(
+        self, symbols: np.ndarray, segments: _Segments
+    ) -> Iterator[tuple[np.ndarray, _Lanes]]:
+        return _lanes(symbols, segments.bounds, np.arange(len(segments.priors)), len(self.initial))
+
+    def _forward(self, lanes: _Lanes, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `beliefs` and `scales` of some lanes, given the probabilities of their first states.
 
         At each symbol, the beliefs are the probabilities of the states given all so far, and the
         scale is the probability of the symbol given all before it.
         """
-        every_row, ones = np.arange(len(segments.priors)), np.ones((len(self.initial), 1))
-        for rows, lanes in _lanes(symbols, segments.bounds, every_row, len(self.initial)):
-            beliefs = self.emission.take(lanes.symbols, axis=0)
-            scales, prior = np.empty((len(beliefs), 1)), segments.priors[rows]
-            for start, end in lanes.steps:
-                now = beliefs[start:end]
-                now *= prior[: end - start]
-                now /= np.dot(now, ones, out=scales[start:end])
-                prior = np.dot(now, self.transition)
-            yield rows, lanes, beliefs, scales
+        beliefs = self.emission.take(lanes.symbols, axis=0)
+        scales, ones = np.empty((len(beliefs), 1)), np.ones((len(self.initial), 1))
+        for start, end in lanes.steps:
+            now = beliefs[start:end]
+            now *= prior[: end - start]
+            now /= np.dot(now, ones, out=scales[start:end])
+            prior = np.dot(now, self.transition)
+        return beliefs, scales
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, by the scaled forward recursion."""
         segments = self._segments(symbols, bounds)
         scores = np.zeros(len(segments.priors))
-        for rows, lanes, _, scales in self._forward(symbols, segments):
+        for rows, lanes in self._groups(symbols, segments):
+            scales = self._forward(lanes, segments.priors[rows])[1]
             scores[rows] = run_sums(np.log10(scales.ravel())[lanes.places], lanes.bounds)
         return run_sums(scores, segments.firsts)
 
@@ -160,31 +167,40 @@ class HiddenMarkovModel:
         """
         states = len(self.initial)
         counts = np.zeros((2 + states + len(self.emission), states))
-        backwards = np.ascontiguousarray(self.transition.T)
         segments = self._segments(symbols, bounds)
         counts[2 : 2 + states] = segments.crossings
-        for rows, lanes, beliefs, scales in self._forward(symbols, segments):
-            evidence = self.emission.take(lanes.symbols, axis=0)
-            evidence /= scales
-            lasts, future = lanes.places[lanes.bounds[1:] - 1], segments.futures[rows]
-            future /= (beliefs[lasts] * future).sum(axis=1, keepdims=True)
-            beliefs[lasts] *= future
-            evidence[lasts] *= future
-            pairs = np.zeros((states, states))
-            for (start, end), (earlier, _) in pairwise(reversed(lanes.steps)):
-                ahead, continued = evidence[start:end], slice(earlier, earlier + end - start)
-                before = beliefs[continued]
-                pairs += np.dot(before.T, ahead)
-                future = np.dot(ahead, backwards)
-                before *= future
-                evidence[continued] *= future
-            counts[0, 0] += np.log10(scales).sum()
-            counts[1] += beliefs[: len(rows)][np.isin(rows, segments.firsts)].sum(axis=0)
-            counts[2 : 2 + states] += pairs * self.transition
-            cells = (lanes.symbols[:, None] * states + np.arange(states)).ravel()
-            np.add.at(counts[2 + states :].ravel(), cells, beliefs.ravel())
+        for rows, lanes in self._groups(symbols, segments):
+            self._add_counts(counts, segments, rows, lanes)
         return counts
 
+    def _add_counts(
+        self, counts: np.ndarray, segments: _Segments, rows: np.ndarray, lanes: _Lanes
+    ) -> None:
+        """The E-step on one group of segments, whose arrays are freed before the next begins."""
+        states, backwards = len(self.initial), np.ascontiguousarray(self.transition.T)
+        beliefs, scales = self._forward(lanes, segments.priors[rows])
+        evidence = self.emission.take(lanes.symbols, axis=0)
+        evidence /= scales
+        lasts, future = lanes.places[lanes.bounds[1:] - 1], segments.futures[rows]
+        future /= (beliefs[lasts] * future).sum(axis=1, keepdims=True)
+        beliefs[lasts] *= future
+        evidence[lasts] *= future
+        pairs = np.zeros((states, states))
+        for (start, end), (earlier, _) in pairwise(reversed(lanes.steps)):
+            ahead, continued = evidence[start:end], slice(earlier, earlier + end - start)
+            before = beliefs[continued]
+            pairs += np.dot(before.T, ahead)
+            future = np.dot(ahead, backwards)
+            before *= future
+            evidence[continued] *= future
+        counts[0, 0] += np.log10(scales).sum()
+        counts[1] += beliefs[: len(rows)][np.isin(rows, segments.firsts)].sum(axis=0)
+        counts[2 : 2 + states] += pairs * self.transition
+        for start in range(0, len(beliefs), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            cells = (lanes.symbols[some, None] * states + np.arange(states)).ravel()
+            np.add.at(counts[2 + states :].ravel(), cells, beliefs[some].ravel())
+
 
 class Unpacked(NamedTuple):
     """Sequences end to end, with a model of just the symbols that they use.
@@ -274,6 +290,8 @@ def _count_partition(
             by_state = dict(zip(_state_columns(states), counts[rows].T, strict=True))
             yield pa.record_batch(no_keys | {key: keys[rows]} | by_state)
 
+    # Workers are reused, and Arrow keeps memory that earlier tasks needed for their texts.
+    pa.default_memory_pool().release_unused()
     sums = np.zeros((2 + states + symbols, states))
     for batch in batches:
         for part in unpack(head.get(), *batch.columns):
@@ -281,9 +299,19 @@ def _count_partition(
             lines = np.append(np.arange(2 + states), 2 + states + part.places)
             sums[lines] += counts[: len(lines)]
             yield from keyed("token", part.tokens, counts[len(lines) :])
+            del part, counts
     yield from keyed("line", np.arange(len(sums)), sums)
 
 
+def _summed(partials: DataFrame, states: int) -> DataFrame:
+    """The counts of all tasks, added up only after their shuffle.
+
+    A task hardly repeats a key. Summing within it would hold all its counts and spare few rows.
+    """
+    by_key = partials.repartition("line", "token").groupBy("line", "token")
+    return by_key.sum(*_state_columns(states)).toDF(*partials.columns)
+
+
 def _tilted(alphabet: DataFrame, states: int, seed: int) -> DataFrame:
     """Each state's own lognormal tilt of the frequencies, the same in the head as in the tail."""
 
@@ -366,7 +394,7 @@ def baum_welch(
             rows = model.join_tail(dealt, wanted, tasks).select("symbols", "rest", "joined")
             count = partial(_count_partition, head=model.head)
             partials = rows.mapInArrow(count, schema).unionByName(prior)
-            sums = store(partials.groupBy("line", "token").sum(*names).toDF(*partials.columns))
+            sums = store(_summed(partials, states))
             model.head.release()
             counts, emission, tail = _split(sums, head_symbols, states)
             likelihoods.append(float(counts[0, 0]))

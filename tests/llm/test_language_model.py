@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -61,6 +62,22 @@ def test_expected_counts_are_those_over_all_paths(toy_model):
     assert toy_model.expected_counts(*PACKED) == pytest.approx(expected)
 
 
+def test_expected_counts_hold_the_arrays_of_one_group_at_a_time(monkeypatch):
+    cells, draw = 1 << 21, np.random.default_rng(1)
+    monkeypatch.setattr("caseload.llm.hidden_markov._CELLS_AT_ONCE", cells)
+    transition, emission = draw.dirichlet(np.ones(8), 8), draw.dirichlet(np.ones(50), 8).T
+    model = HiddenMarkovModel(transition[0], transition, emission)
+    symbols, bounds = draw.integers(0, 50, 800_000), bounds_of([100] * 8000)
+    tracemalloc.start()
+    try:
+        counts = model.expected_counts(symbols, bounds)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts[2 + 8 :].sum(axis=1) == pytest.approx(np.bincount(symbols))
+    assert peak < 3 * cells * counts.itemsize
+
+
 def test_the_job_has_exact_counts_and_beats_them_on_held_out_documents(spark, study_dir):
     texts = dict(jobs.read_documents(spark, study_dir).select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
